@@ -1,0 +1,20 @@
+"""Plain-SQL restatements of jobs, used to check the Spark plans against an independent engine.
+
+Each ``<job>.sql`` file in this folder computes what the job of that name returns, over views named
+like the input tables.  The SQL is written for DuckDB.
+"""
+
+from __future__ import annotations
+
+import os
+
+HERE = os.path.dirname(__file__)
+
+
+def load(name: str) -> str:
+    with open(os.path.join(HERE, f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()
+
+
+def load_all() -> dict[str, str]:
+    return {f[:-4]: load(f[:-4]) for f in sorted(os.listdir(HERE)) if f.endswith(".sql")}
