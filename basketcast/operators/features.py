@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.functions.columns import CUSTOMER_ORDER
+from basketcast.functions.columns import CUSTOMER_ORDER, exact_mean_rounded
 
 NUMERIC_FEATURES = [
     "age", "cum_orders_so_far", "cum_spent_so_far", "cum_avg_price_so_far", "cum_avg_discount_so_far",
@@ -220,9 +220,11 @@ def snapshot_features(history: DataFrame) -> DataFrame:
         "*",
         F.count(F.lit(1)).over(by_customer()).alias("_n"),
         F.sum("net_amount").over(prior_rows()).alias("_spent"),
-        F.avg("price").over(prior_rows()).alias("_avg_price"),
-        F.avg("discount").over(prior_rows()).alias("_avg_discount"),
-        F.avg("product_rating").over(prior_rows()).alias("_avg_rating"),
+        F.sum("price").over(prior_rows()).alias("_sum_price"), F.count("price").over(prior_rows()).alias("_n_price"),
+        F.sum("discount").over(prior_rows()).alias("_sum_discount"),
+        F.count("discount").over(prior_rows()).alias("_n_discount"),
+        F.sum("product_rating").over(prior_rows()).alias("_sum_rating"),
+        F.count("product_rating").over(prior_rows()).alias("_n_rating"),
         F.datediff("purchase_date", prev_date).alias("_gap"),
         running_mode("category", skip_nulls=True).alias("_mode_category"),
         running_mode("brand", skip_nulls=True).alias("_mode_brand"),
@@ -230,7 +232,7 @@ def snapshot_features(history: DataFrame) -> DataFrame:
         F.lag("subcategory").over(customer_window()).alias("_prev_subcategory"),
         F.lag("brand").over(customer_window()).alias("_prev_brand"),
         running_distinct("category", skip_nulls=True).alias("_distinct"),
-    ).withColumn("_avg_gap", F.avg(F.col("_gap").cast("double")).over(up_to_current()))
+    ).withColumn("_sum_gap", F.sum("_gap").over(up_to_current())).withColumn("_n_gap", F.count("_gap").over(up_to_current()))
     cur = df.where(F.col("_pos") == F.col("_n"))
     first_only = F.col("_n") == 1
 
@@ -238,18 +240,18 @@ def snapshot_features(history: DataFrame) -> DataFrame:
         return F.when(first_only, F.lit(fallback)).otherwise(value)
 
     def rounded_mean(c: str, places: int = 2) -> Column:
-        return F.round(F.col(c), places).cast("double")
+        return exact_mean_rounded(F.col(f"_sum_{c}"), F.col(f"_n_{c}"), places).cast("double")
 
     d = SNAPSHOT_SESSION_DEFAULTS
     return cur.select(
         "customer_id", "age", "gender", "city", "state",
         (F.col("_n") - 1).cast("int").alias("cum_orders_so_far"),
         default(F.round("_spent", 2), 0).cast("decimal(22,2)").alias("cum_spent_so_far"),
-        default(rounded_mean("_avg_price"), 0.0).alias("cum_avg_price_so_far"),
-        default(rounded_mean("_avg_discount"), 0.0).alias("cum_avg_discount_so_far"),
-        default(rounded_mean("_avg_rating"), SNAPSHOT_RATING_DEFAULT).alias("cum_avg_rating_so_far"),
+        default(rounded_mean("price"), 0.0).alias("cum_avg_price_so_far"),
+        default(rounded_mean("discount"), 0.0).alias("cum_avg_discount_so_far"),
+        default(rounded_mean("rating"), SNAPSHOT_RATING_DEFAULT).alias("cum_avg_rating_so_far"),
         default(F.col("_gap"), 0).cast("int").alias("days_since_prev_purchase"),
-        default(F.round("_avg_gap", 1), 0.0).cast("double").alias("avg_gap_between_purchases"),
+        default(rounded_mean("gap", 1), 0.0).alias("avg_gap_between_purchases"),
         F.datediff("purchase_date", "signup_date").alias("days_since_signup"),
         F.month("purchase_date").alias("purchase_month"),
         F.quarter("purchase_date").alias("purchase_quarter"),
