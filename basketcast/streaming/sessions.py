@@ -56,9 +56,12 @@ def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     ev["_v"] = etype.isin(VIEW_TYPES).astype(np.int64)
     ev["_w"] = (etype == "wishlist").astype(np.int64)
     ev["_c"] = (etype == "add_to_cart").astype(np.int64)
-    grouped = ev.groupby("session_no", sort=True)
-    sess = grouped.agg(first_event_id=("event_id", "first"), started_at=("created_at", "first"),
-                       pages_viewed=("_v", "sum"), wishlist_items=("_w", "sum"), cart_items=("_c", "sum")).reset_index()
+    counts = ev.groupby("session_no", sort=True).agg(
+        pages_viewed=("_v", "sum"), wishlist_items=("_w", "sum"), cart_items=("_c", "sum")).reset_index()
+    # the session's first event row as it is (a missing event time stays missing)
+    firsts = ev.drop_duplicates("session_no", keep="first")[["session_no", "event_id", "created_at"]].rename(
+        columns={"event_id": "first_event_id", "created_at": "started_at"})
+    sess = counts.merge(firsts, on="session_no", how="left")
     closers = ev.loc[is_p, ["session_no", "event_id", "created_at"]].rename(
         columns={"event_id": "closing_event_id", "created_at": "session_date"})
     sess = sess.merge(closers, on="session_no", how="left")
