@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketcast.operators import (activity, catalog, coldstart, evaluation, features, pairs, predictions, rfm,
                                   segments, sketches)
 from basketcast.plans.history import history_of
+from basketcast.session import materialize
 from basketcast.sources import Tables
 
 
@@ -75,18 +76,19 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return predictions.category_candidates(predictions.warm_latest(t.prediction_log), catalog_of(t))
+    return predictions.category_candidates(predictions.warm_latest(t.prediction_log), materialize(catalog_of(t)))
 
 
 def top_n_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     t = Tables(spark, data_dir)
-    return predictions.top_n_products(predictions.warm_latest(t.prediction_log), catalog_of(t), n)
+    return predictions.top_n_products(materialize(predictions.warm_latest(t.prediction_log)),
+                                      materialize(catalog_of(t)), n)
 
 
 def prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    warm = predictions.warm_latest(t.prediction_log)
-    return predictions.prediction_rows(warm, predictions.top_n_products(warm, catalog_of(t)))
+    warm = materialize(predictions.warm_latest(t.prediction_log))
+    return predictions.prediction_rows(warm, predictions.top_n_products(warm, materialize(catalog_of(t))))
 
 
 # --- evaluation ------------------------------------------------------------------------------------------------
@@ -122,17 +124,17 @@ def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pairs.hard_negatives(queries_of(t), catalog_of(t))
+    return pairs.hard_negatives(queries_of(t), materialize(catalog_of(t)))
 
 
 def easy_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pairs.easy_negatives(queries_of(t), catalog_of(t))
+    return pairs.easy_negatives(queries_of(t), materialize(catalog_of(t)))
 
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pairs.pair_features(queries_of(t, with_features=True), catalog_of(t))
+    return pairs.pair_features(materialize(queries_of(t, with_features=True)), materialize(catalog_of(t)))
 
 
 def query_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +153,8 @@ def demo_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_recommend(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     t = Tables(spark, data_dir)
     hist = history_of(t)
-    return coldstart.cold_start_recommend(features.latest_state(hist), coldstart.demo_popularity(hist),
-                                          catalog.product_stats_by_name(hist), n)
+    return coldstart.cold_start_recommend(features.latest_state(hist), materialize(coldstart.demo_popularity(hist)),
+                                          materialize(catalog.product_stats_by_name(hist)), n)
 
 
 def route_customers(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
@@ -165,7 +167,7 @@ def global_popular_fallback(spark: SparkSession, data_dir: str, n: int = 5) -> D
     t = Tables(spark, data_dir)
     hist = history_of(t)
     routes = coldstart.route_customers(coldstart.default_requested_ids(t.shopper_dim, t.shopper_events), hist)
-    return coldstart.global_popular_fallback(routes, hist, catalog.product_catalog(hist), n)
+    return coldstart.global_popular_fallback(routes, hist, materialize(catalog.product_catalog(hist)), n)
 
 
 # --- segments --------------------------------------------------------------------------------------------------

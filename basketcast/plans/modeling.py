@@ -180,8 +180,8 @@ PAIR_CARRY = ["product_id", "category", "most_frequent_brand_so_far", "cum_avg_p
 def ranking_pairs(t: Tables) -> DataFrame:
     """Pair features with the query's customer side attached."""
     hist = history_of(t)
-    qs = pairs.queries(evaluated_predictions(t.prediction_log, features.history_features(hist), PAIR_CARRY))
-    cat = catalog.product_catalog(hist)
+    qs = _cut(pairs.queries(evaluated_predictions(t.prediction_log, features.history_features(hist), PAIR_CARRY)))
+    cat = _cut(catalog.product_catalog(hist))
     pf = pairs.pair_features(qs, cat)
     side = qs.select("query_id", encoding.split_side("customer_id").alias("side"))
     return pf.join(side, "query_id")

@@ -56,3 +56,14 @@ def new_work_dir(spark: SparkSession, purpose: str, base: str | None = None) ->
     """A fresh folder for one run of a job, under ``base`` or the shared checkpoint folder."""
     root = base or os.path.join(checkpoint_dir(spark), "basketcast")
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Store ``df`` once in the shared checkpoint folder and continue from the stored copy.
+
+    Used for small derived frames (ranking queries, the catalogue) that a job reads several times, so the
+    plan above does not recompute their joins and windows once per consumer, and a lost executor only
+    loses the stored copy's blocks, not the whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
