@@ -43,6 +43,14 @@ def purchase_history(lines: DataFrame, orders: DataFrame, customers: DataFrame,
     return joined.select(*HISTORY_COLUMNS)
 
 
+def ordered_history(history: DataFrame, limit: int | None = None) -> DataFrame:
+    """The history sorted by customer, date and purchase number (a range-partitioned global sort), with
+    an optional row limit for previews."""
+    ordered = history.orderBy("customer_id", "purchase_date", "purchase_number", "order_id", "order_item_id",
+                              "session_id")
+    return ordered.limit(limit) if limit else ordered
+
+
 def history_for_customers(history: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """History rows of the requested customers (a left-semi join, so repeated or unknown ids are harmless)."""
     ids = customer_ids.select(F.col(customer_ids.columns[0]).alias("customer_id"))

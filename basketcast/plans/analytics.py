@@ -11,6 +11,7 @@ from basketcast.operators import (activity, catalog, coldstart, evaluation, feat
                                   segments, sketches)
 from basketcast.plans.history import history_of
 from basketcast.session import materialize
+from basketcast.sinks.outputs import append_segments
 from basketcast.sources import Tables
 
 
@@ -176,6 +177,14 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(predictions.latest_predictions(t.prediction_log), t.product_dim)
 
 
+def store_customer_segments(spark: SparkSession, data_dir: str, out_path: str, model_version: str,
+                            created_at: dt.datetime) -> DataFrame:
+    """Build the segments and append them to the segment table, stamped and not dispatched."""
+    segs = materialize(customer_segments(spark, data_dir))
+    append_segments(segs, out_path, model_version, created_at)
+    return segs
+
+
 def category_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.category_segments(predictions.warm_latest(Tables(spark, data_dir).prediction_log))
 

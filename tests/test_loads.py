@@ -42,3 +42,30 @@ def test_prediction_sink_json_round_trips(spark, sf001, scratch):
         want = src[r["prediction_id"]]["top3_categories"] or []
         assert [(x["category"], x["prob"]) for x in top3] == [(x["category"], x["prob"]) for x in want]
     assert os.path.isdir(os.path.join(scratch, "predictions_csv")) and os.path.isdir(os.path.join(scratch, "segments_csv"))
+
+
+def test_segments_append_stamped_and_pending(spark, sf001, scratch):
+    from basketcast.plans import analytics
+    path = os.path.join(scratch, "segments")
+    segs = analytics.store_customer_segments(spark, sf001, path, "v-test", dt.datetime(2025, 1, 2))
+    stored = spark.read.parquet(path)
+    assert stored.count() == segs.count()
+    assert stored.where("campaign_dispatched or model_version != 'v-test'").count() == 0
+
+
+def test_export_csv_strict_and_lenient(spark, scratch):
+    from basketcast.sources.export import read_export_csv, with_parsed_dates
+    from basketcast.sources.schemas import SCHEMAS
+    header = ",".join(SCHEMAS["purchase_export"].fieldNames())
+    # made-up export rows: one valid date, one impossible calendar date
+    blank = "," * (len(SCHEMAS["purchase_export"].fieldNames()) - 8)
+    lines = [header, f"C1,30,F,X,Y,2024-01-01,O1,2024-02-28,1{blank}", f"C2,31,M,X,Y,2024-01-01,O2,2024-02-30,1{blank}"]
+    path = os.path.join(scratch, "export.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = read_export_csv(spark, path)
+    lenient = {r["order_id"]: r["purchase_day"] for r in with_parsed_dates(df, strict=False).collect()}
+    assert lenient["O1"] == dt.date(2024, 2, 28) and lenient["O2"] is None
+    import pytest
+    with pytest.raises(Exception):
+        with_parsed_dates(df, strict=True).collect()
