@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.operators import etl, quality, segments
-from basketcast.session import checkpoint_dir, new_work_dir
+from basketcast.session import materialize, new_work_dir
 from basketcast.sinks.outputs import prediction_sink_rows, write_prediction_sink, write_segment_csv
 from basketcast.sinks.store import TableStore
 from basketcast.sources import Tables
@@ -42,13 +42,12 @@ def star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     store = TableStore(spark, data_dir, os.path.join(out_dir, "tables"))
     export = Tables(spark, data_dir).purchase_export
     quality.export_rejections(export).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    checkpoint_dir(spark)
-    valid = etl.valid_export(export).checkpoint(eager=True)
+    valid = materialize(etl.valid_export(export), "valid-export")
     before = {table: store.read(table).count() for _, table in TARGETS}
     inserted = {}
 
     def append(label, table, rows):
-        rows = rows.checkpoint(eager=True)
+        rows = materialize(rows, f"load-{label}")
         inserted[label] = rows.count()
         store.append(table, rows)
 
@@ -61,7 +60,7 @@ def star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         F.concat(F.lit("CMP-"), F.substring(F.md5("campaign_name"), 1, 16)).alias("campaign_id"), "campaign_name",
         "campaign_type", F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
         F.lit(None).cast("string").alias("description"), now.alias("created_at")))
-    orders = etl.load_fact_orders(valid, store.read("order_facts")).checkpoint(eager=True)
+    orders = materialize(etl.load_fact_orders(valid, store.read("order_facts")), "load-orders-all")
     append("orders", "order_facts", orders.where("inserted").withColumn("created_at", now))
     items = etl.load_order_items(valid, orders)
     append("order_items", "order_line_facts", _surrogate_ids(items, store.read("order_line_facts"), "order_item_id"))

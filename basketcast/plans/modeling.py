@@ -22,7 +22,7 @@ from basketcast.modeling import ranker
 from basketcast.operators import catalog, coldstart, encoding, features, pairs, predictions, segments
 from basketcast.operators.evaluation import evaluated_predictions
 from basketcast.plans.history import history_of
-from basketcast.session import checkpoint_dir, new_work_dir
+from basketcast.session import materialize, new_work_dir
 from basketcast.sources import Tables
 
 MODEL_VERSION = "basketcast-rf-pairwise-1"
@@ -31,9 +31,8 @@ IMPUTED_COLUMNS = (["customer_id", "order_item_id", "session_id"] + features.NUM
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` once in the shared checkpoint folder and continue from the stored copy."""
+    return materialize(df, "model-input")
 
 
 @dataclass

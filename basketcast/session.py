@@ -58,12 +58,16 @@ def new_work_dir(spark: SparkSession, purpose: str, base: str | None = None) ->
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Store ``df`` once in the shared checkpoint folder and continue from the stored copy.
+def materialize(df, purpose: str = "materialized"):
+    """Write ``df`` once as parquet into a fresh folder of the shared checkpoint folder and continue from
+    the stored table.
 
-    Used for small derived frames (ranking queries, the catalogue) that a job reads several times, so the
-    plan above does not recompute their joins and windows once per consumer, and a lost executor only
-    loses the stored copy's blocks, not the whole lineage.
+    Used for derived frames that a job reads several times (ranking queries, the catalogue, training
+    frames): the plan above reads the stored copy instead of recomputing joins and windows once per
+    consumer, and a lost executor only costs re-reading files, not the whole lineage.  (A Dataset
+    checkpoint would compute the plan twice: once for the action and once to write the files.)
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
