@@ -102,11 +102,19 @@ def running_distinct(value: str, skip_nulls: bool = False, frame=None) -> Column
 
 
 def _avg_double(c: str, frame) -> Column:
-    return F.avg(F.col(c).cast("double")).over(frame)
+    """Mean over the frame from an exact decimal sum (the same value however the rows are grouped)."""
+    return (F.sum(c).over(frame).cast("double") / F.count(c).over(frame))
 
 
-def history_features(history: DataFrame) -> DataFrame:
-    """All point-in-time features for every history row, plus the next row's targets (``next_*``)."""
+def history_features(history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """All point-in-time features for every history row, plus the next row's targets (``next_*``).
+
+    ``hot`` lists customers too large for one task (see ``chunked_features``).  When it has rows, the
+    chunked computation runs (same result, spread over many tasks); otherwise one window per customer.
+    """
+    if hot is not None and hot.limit(1).count() > 0:
+        from basketcast.operators.chunked_features import history_features as chunked
+        return chunked(history, hot)
     df = with_position(history)
     df = _with_value_counts(df, "category")
     df = _with_value_counts(df, "brand")
@@ -144,30 +152,30 @@ def has_next(df: DataFrame) -> DataFrame:
     return df.where(F.col("next_category").isNotNull() & F.col("next_product_name").isNotNull())
 
 
-def next_targets(history: DataFrame) -> DataFrame:
-    return has_next(history_features(history)).select(
+def next_targets(history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    return has_next(history_features(history, hot)).select(
         *ROW_KEY, "next_category", "next_subcategory", "next_product_name", "next_product_id")
 
 
-def pit_features(history: DataFrame) -> DataFrame:
+def pit_features(history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Training rows: features of every row that has a next purchase, labelled with the next category."""
-    return has_next(history_features(history)).select(*ROW_KEY, *FEATURE_COLUMNS, "next_category")
+    return has_next(history_features(history, hot)).select(*ROW_KEY, *FEATURE_COLUMNS, "next_category")
 
 
-def running_mode_category(history: DataFrame) -> DataFrame:
-    return history_features(history).select(*ROW_KEY, "most_frequent_category_so_far")
+def running_mode_category(history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    return history_features(history, hot).select(*ROW_KEY, "most_frequent_category_so_far")
 
 
-def running_mode_brand(history: DataFrame) -> DataFrame:
-    return history_features(history).select(*ROW_KEY, "most_frequent_brand_so_far")
+def running_mode_brand(history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    return history_features(history, hot).select(*ROW_KEY, "most_frequent_brand_so_far")
 
 
-def running_distinct_categories(history: DataFrame) -> DataFrame:
-    return history_features(history).select(*ROW_KEY, "n_unique_categories_so_far")
+def running_distinct_categories(history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    return history_features(history, hot).select(*ROW_KEY, "n_unique_categories_so_far")
 
 
-def purchase_gaps(history: DataFrame) -> DataFrame:
-    return history_features(history).select(*ROW_KEY, "prev_purchase_date", "days_since_prev_purchase",
+def purchase_gaps(history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    return history_features(history, hot).select(*ROW_KEY, "prev_purchase_date", "days_since_prev_purchase",
                                             "avg_gap_between_purchases")
 
 
@@ -189,12 +197,12 @@ def cold_warm_split(features: DataFrame) -> DataFrame:
         F.coalesce("n_customers", F.lit(0)).cast("bigint").alias("n_customers"))
 
 
-def latest_state(history: DataFrame) -> DataFrame:
+def latest_state(history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Per customer, each feature's last non-null value in customer order, plus the history row count.
 
     The features are partitioned by customer already, so the aggregation adds no shuffle.
     """
-    feats = history_features(history)
+    feats = history_features(history, hot)
     last_non_null = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_pos"))).alias(c)
                      for c in FEATURE_COLUMNS]
     return feats.groupBy("customer_id").agg(*last_non_null, F.count(F.lit(1)).alias("n_rows"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators import (activity, catalog, coldstart, evaluation, features, pairs, predictions, rfm,
                                   segments, sketches)
-from basketcast.plans.history import history_of
+from basketcast.plans.history import history_of, hot_of
 from basketcast.session import materialize
 from basketcast.sinks.outputs import append_segments
 from basketcast.sources import Tables
@@ -94,7 +94,7 @@ def prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- evaluation ------------------------------------------------------------------------------------------------
 def evaluated_of(t: Tables, carry=None) -> DataFrame:
-    hist = history_of(t) if carry is None else features.history_features(history_of(t))
+    hist = history_of(t) if carry is None else features.history_features(history_of(t), hot_of(t))
     return evaluation.evaluated_predictions(t.prediction_log, hist, carry)
 
 
@@ -154,7 +154,7 @@ def demo_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_recommend(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     t = Tables(spark, data_dir)
     hist = history_of(t)
-    return coldstart.cold_start_recommend(features.latest_state(hist), materialize(coldstart.demo_popularity(hist)),
+    return coldstart.cold_start_recommend(features.latest_state(hist, hot_of(t)), materialize(coldstart.demo_popularity(hist)),
                                           materialize(catalog.product_stats_by_name(hist)), n)
 
 
@@ -207,7 +207,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_feature_medians(features.pit_features(history_of(Tables(spark, data_dir))))
+    t = Tables(spark, data_dir)
+    return sketches.approx_feature_medians(features.pit_features(history_of(t), hot_of(t)))
 
 
 def approx_keyword_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.operators import features, history
+from basketcast.operators.chunked_features import hot_customers, hot_threshold
 from basketcast.sources import Tables
 
 
@@ -13,6 +14,11 @@ def history_of(t: Tables) -> DataFrame:
                                     t.session_facts)
 
 
+def hot_of(t: Tables) -> DataFrame:
+    """Customers whose history is split across tasks (more orders than the configured threshold)."""
+    return hot_customers(t.order_facts, hot_threshold(t.spark))
+
+
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_of(Tables(spark, data_dir))
 
@@ -25,7 +31,8 @@ def customer_history_lookup(spark: SparkSession, data_dir: str, ids: DataFrame |
 
 
 def next_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.next_targets(history_of(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return features.next_targets(history_of(t), hot_of(t))
 
 
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,23 +40,28 @@ def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.pit_features(history_of(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return features.pit_features(history_of(t), hot_of(t))
 
 
 def running_mode_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.running_mode_category(history_of(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return features.running_mode_category(history_of(t), hot_of(t))
 
 
 def running_mode_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.running_mode_brand(history_of(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return features.running_mode_brand(history_of(t), hot_of(t))
 
 
 def running_distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.running_distinct_categories(history_of(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return features.running_distinct_categories(history_of(t), hot_of(t))
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.purchase_gaps(history_of(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return features.purchase_gaps(history_of(t), hot_of(t))
 
 
 def cold_warm_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +73,5 @@ def snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.latest_state(history_of(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return features.latest_state(history_of(t), hot_of(t))

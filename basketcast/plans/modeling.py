@@ -21,7 +21,7 @@ from basketcast.modeling import category as cat_model
 from basketcast.modeling import ranker
 from basketcast.operators import catalog, coldstart, encoding, features, pairs, predictions, segments
 from basketcast.operators.evaluation import evaluated_predictions
-from basketcast.plans.history import history_of
+from basketcast.plans.history import history_of, hot_of
 from basketcast.session import materialize, new_work_dir
 from basketcast.sources import Tables
 
@@ -59,7 +59,7 @@ class Prepared:
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     t = Tables(spark, data_dir)
     hist = history_of(t)
-    pit = _cut(features.pit_features(hist))
+    pit = _cut(features.pit_features(hist, hot_of(t)))
     medians = encoding.collect_medians(encoding.feature_medians(pit))
     imputed = encoding.impute(pit, medians).select(*IMPUTED_COLUMNS)
     codes = _cut(encoding.label_codes(imputed))
@@ -71,15 +71,18 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
 
 # --- preparation jobs ------------------------------------------------------------------------------------------
 def group_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.group_split(features.pit_features(history_of(Tables(spark, data_dir))))
+    t = Tables(spark, data_dir)
+    return encoding.group_split(features.pit_features(history_of(t), hot_of(t)))
 
 
 def training_sample(spark: SparkSession, data_dir: str, n: int = 15000, seed: int = 42) -> DataFrame:
-    return encoding.training_sample(features.pit_features(history_of(Tables(spark, data_dir))), n, seed)
+    t = Tables(spark, data_dir)
+    return encoding.training_sample(features.pit_features(history_of(t), hot_of(t)), n, seed)
 
 
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    pit = features.pit_features(history_of(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    pit = features.pit_features(history_of(t), hot_of(t))
     medians = encoding.collect_medians(encoding.feature_medians(pit))
     return encoding.impute(pit, medians).select(*IMPUTED_COLUMNS)
 
@@ -179,7 +182,8 @@ PAIR_CARRY = ["product_id", "category", "most_frequent_brand_so_far", "cum_avg_p
 def ranking_pairs(t: Tables) -> DataFrame:
     """Pair features with the query's customer side attached."""
     hist = history_of(t)
-    qs = _cut(pairs.queries(evaluated_predictions(t.prediction_log, features.history_features(hist), PAIR_CARRY)))
+    qs = _cut(pairs.queries(evaluated_predictions(t.prediction_log, features.history_features(hist, hot_of(t)),
+                                                  PAIR_CARRY)))
     cat = _cut(catalog.product_catalog(hist))
     pf = pairs.pair_features(qs, cat)
     side = qs.select("query_id", encoding.split_side("customer_id").alias("side"))
@@ -340,7 +344,7 @@ def batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None
                   as_of: dt.datetime | None = None) -> DataFrame:
     """Score every customer (no caps); the rows are appended to the prediction output and returned."""
     s = fit_scorer(spark, data_dir)
-    state = features.latest_state(s.prepared.history)
+    state = features.latest_state(s.prepared.history, hot_of(s.prepared.tables))
     run_time = as_of or dt.datetime(2025, 1, 1)
     if skip_recent:
         recent = s.prepared.tables.prediction_log.where(
@@ -375,7 +379,7 @@ def predict_customers(spark: SparkSession, data_dir: str, ids: DataFrame | None
         F.transform("_top", lambda x: F.struct(x["product_id"].alias("product_id"), x["product_name"].alias("product_name"),
                                                x["popularity"].cast("double").alias("rank_score"))).alias("top_products"))
     warm_ids = routes.where(F.col("route") == "warm").select("customer_id")
-    state = features.latest_state(hist).join(warm_ids, "customer_id", "left_semi")
+    state = features.latest_state(hist, hot_of(t)).join(warm_ids, "customer_id", "left_semi")
     scored = _cut(score_warm(s, state))
     top = ranked_products(s, scored.where(F.col("predicted_next_category").isNotNull()), top_n)
     lists = top.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct(
