@@ -219,64 +219,79 @@ def snapshot_features(history: DataFrame) -> DataFrame:
 
     Unlike the training features, modes and distinct counts skip nulls, the average gap includes the
     current gap, sums and means are rounded, and customers with a single row get neutral defaults.
+
+    Built from aggregations only (combined map-side, so a customer with a huge history is never one
+    task): the last row and totals come from one ``max_by`` pass; prior sums are totals minus the last
+    row; the previous row and the prior value counts come from the rows ordered before the last one;
+    the average of all gaps telescopes to (last date - first date) / (rows - 1), purchase dates being
+    always present.
     """
-    df = with_position(history)
-    df = _with_value_counts(df, "category")
-    df = _with_value_counts(df, "brand")
-    prev_date = F.lag("purchase_date").over(customer_window())
-    df = df.select(
-        "*",
-        F.count(F.lit(1)).over(by_customer()).alias("_n"),
-        F.sum("net_amount").over(prior_rows()).alias("_spent"),
-        F.sum("price").over(prior_rows()).alias("_sum_price"), F.count("price").over(prior_rows()).alias("_n_price"),
-        F.sum("discount").over(prior_rows()).alias("_sum_discount"),
-        F.count("discount").over(prior_rows()).alias("_n_discount"),
-        F.sum("product_rating").over(prior_rows()).alias("_sum_rating"),
-        F.count("product_rating").over(prior_rows()).alias("_n_rating"),
-        F.datediff("purchase_date", prev_date).alias("_gap"),
-        running_mode("category", skip_nulls=True).alias("_mode_category"),
-        running_mode("brand", skip_nulls=True).alias("_mode_brand"),
-        F.lag("category").over(customer_window()).alias("_prev_category"),
-        F.lag("subcategory").over(customer_window()).alias("_prev_subcategory"),
-        F.lag("brand").over(customer_window()).alias("_prev_brand"),
-        running_distinct("category", skip_nulls=True).alias("_distinct"),
-    ).withColumn("_sum_gap", F.sum("_gap").over(up_to_current())).withColumn("_n_gap", F.count("_gap").over(up_to_current()))
-    cur = df.where(F.col("_pos") == F.col("_n"))
+    order = F.struct(*CUSTOMER_ORDER)
+    summed = {"net_amount": "spent", "price": "price", "discount": "discount", "product_rating": "rating"}
+    current = ["age", "gender", "city", "state", "purchase_date", "signup_date", "pages_viewed", "wishlist_items",
+               "cart_items", "interaction_score", "device", "traffic_source", "search_keyword"] + list(summed)
+    totals = history.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by(F.struct(*current, order.alias("_order")), order).alias("_cur"),
+        F.min("purchase_date").alias("_first_date"),
+        *[F.sum(c).alias(f"_sum_{t}") for c, t in summed.items()],
+        *[F.count(c).alias(f"_cnt_{t}") for c, t in summed.items()])
+    last_order = totals.select("customer_id", F.col("_cur._order").alias("_last_order"))
+    prior = history.join(last_order, "customer_id").where(order < F.col("_last_order"))
+    prev = prior.groupBy("customer_id").agg(
+        F.max_by(F.struct("category", "subcategory", "brand", "purchase_date"), order).alias("_prev"))
+
+    def mode_of(value: str) -> DataFrame:
+        counts = prior.where(F.col(value).isNotNull()).groupBy("customer_id", value).agg(
+            F.count(F.lit(1)).alias("n"), F.min(order).alias("first"))
+        return counts.groupBy("customer_id").agg(
+            F.min_by(value, F.struct((-F.col("n")).alias("n"), F.col("first"))).alias(f"_mode_{value}"),
+            F.count(F.lit(1)).alias(f"_distinct_{value}"))
+
+    df = (totals.join(prev, "customer_id", "left").join(mode_of("category"), "customer_id", "left")
+          .join(mode_of("brand"), "customer_id", "left"))
+    cur = F.col("_cur")
+    for c, t in summed.items():
+        last_value = cur.getField(c)
+        df = df.withColumn(f"_sum_{t}", F.col(f"_sum_{t}") - F.coalesce(last_value, F.lit(0))) \
+            .withColumn(f"_n_{t}", F.col(f"_cnt_{t}") - F.when(last_value.isNotNull(), 1).otherwise(0))
     first_only = F.col("_n") == 1
 
     def default(value: Column, fallback) -> Column:
         return F.when(first_only, F.lit(fallback)).otherwise(value)
 
-    def rounded_mean(c: str, places: int = 2) -> Column:
-        return exact_mean_rounded(F.col(f"_sum_{c}"), F.col(f"_n_{c}"), places).cast("double")
+    def rounded_mean(t: str, places: int = 2) -> Column:
+        return exact_mean_rounded(F.col(f"_sum_{t}"), F.col(f"_n_{t}"), places).cast("double")
 
+    gap_sum = F.datediff(cur.getField("purchase_date"), F.col("_first_date"))
     d = SNAPSHOT_SESSION_DEFAULTS
-    return cur.select(
-        "customer_id", "age", "gender", "city", "state",
+    return df.select(
+        "customer_id", cur.getField("age").alias("age"), cur.getField("gender").alias("gender"),
+        cur.getField("city").alias("city"), cur.getField("state").alias("state"),
         (F.col("_n") - 1).cast("int").alias("cum_orders_so_far"),
-        default(F.round("_spent", 2), 0).cast("decimal(22,2)").alias("cum_spent_so_far"),
+        default(F.when(F.col("_n_spent") > 0, F.round("_sum_spent", 2)), 0).cast("decimal(22,2)").alias("cum_spent_so_far"),
         default(rounded_mean("price"), 0.0).alias("cum_avg_price_so_far"),
         default(rounded_mean("discount"), 0.0).alias("cum_avg_discount_so_far"),
         default(rounded_mean("rating"), SNAPSHOT_RATING_DEFAULT).alias("cum_avg_rating_so_far"),
-        default(F.col("_gap"), 0).cast("int").alias("days_since_prev_purchase"),
-        default(rounded_mean("gap", 1), 0.0).alias("avg_gap_between_purchases"),
-        F.datediff("purchase_date", "signup_date").alias("days_since_signup"),
-        F.month("purchase_date").alias("purchase_month"),
-        F.quarter("purchase_date").alias("purchase_quarter"),
-        F.weekday("purchase_date").alias("purchase_dayofweek"),
+        default(F.datediff(cur.getField("purchase_date"), F.col("_prev.purchase_date")), 0).cast("int")
+        .alias("days_since_prev_purchase"),
+        default(exact_mean_rounded(gap_sum, F.col("_n") - 1, 1).cast("double"), 0.0).alias("avg_gap_between_purchases"),
+        F.datediff(cur.getField("purchase_date"), cur.getField("signup_date")).alias("days_since_signup"),
+        F.month(cur.getField("purchase_date")).alias("purchase_month"),
+        F.quarter(cur.getField("purchase_date")).alias("purchase_quarter"),
+        F.weekday(cur.getField("purchase_date")).alias("purchase_dayofweek"),
         default(F.col("_mode_category"), "Unknown").alias("most_frequent_category_so_far"),
         default(F.col("_mode_brand"), "Unknown").alias("most_frequent_brand_so_far"),
-        default(F.col("_prev_category"), "Unknown").alias("prev_category"),
-        default(F.col("_prev_subcategory"), "Unknown").alias("prev_subcategory"),
-        default(F.col("_prev_brand"), "Unknown").alias("prev_brand"),
-        default(F.col("_distinct"), 0).cast("int").alias("n_unique_categories_so_far"),
+        default(F.col("_prev.category"), "Unknown").alias("prev_category"),
+        default(F.col("_prev.subcategory"), "Unknown").alias("prev_subcategory"),
+        default(F.col("_prev.brand"), "Unknown").alias("prev_brand"),
+        default(F.coalesce(F.col("_distinct_category"), F.lit(0)), 0).cast("int").alias("n_unique_categories_so_far"),
         first_only.alias("is_cold_start"),
-        F.coalesce("pages_viewed", F.lit(d["pages_viewed"])).cast("int").alias("pages_viewed"),
-        F.coalesce("wishlist_items", F.lit(d["wishlist_items"])).cast("int").alias("wishlist_items"),
-        F.coalesce("cart_items", F.lit(d["cart_items"])).cast("int").alias("cart_items"),
-        F.coalesce("interaction_score", F.lit(d["interaction_score"]).cast("decimal(5,3)"))
+        F.coalesce(cur.getField("pages_viewed"), F.lit(d["pages_viewed"])).cast("int").alias("pages_viewed"),
+        F.coalesce(cur.getField("wishlist_items"), F.lit(d["wishlist_items"])).cast("int").alias("wishlist_items"),
+        F.coalesce(cur.getField("cart_items"), F.lit(d["cart_items"])).cast("int").alias("cart_items"),
+        F.coalesce(cur.getField("interaction_score"), F.lit(d["interaction_score"]).cast("decimal(5,3)"))
          .cast("decimal(5,3)").alias("interaction_score"),
-        F.coalesce("device", F.lit(d["device"])).alias("device"),
-        F.coalesce("traffic_source", F.lit(d["traffic_source"])).alias("traffic_source"),
-        F.coalesce("search_keyword", F.lit(d["search_keyword"])).alias("search_keyword"),
+        F.coalesce(cur.getField("device"), F.lit(d["device"])).alias("device"),
+        F.coalesce(cur.getField("traffic_source"), F.lit(d["traffic_source"])).alias("traffic_source"),
+        F.coalesce(cur.getField("search_keyword"), F.lit(d["search_keyword"])).alias("search_keyword"),
     )
