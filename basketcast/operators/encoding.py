@@ -54,6 +54,51 @@ def feature_medians(features: DataFrame, columns=NUMERIC_FEATURES) -> DataFrame:
     return features.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns])
 
 
+MEDIAN_SKETCH_ACCURACY = 100_000
+
+
+def exact_medians(features: DataFrame, columns=NUMERIC_FEATURES, accuracy: int = MEDIAN_SKETCH_ACCURACY) -> dict:
+    """Exact medians (mean of the two middle values for even counts) without holding a column in one task.
+
+    A quantile sketch brackets the two middle ranks (its rank error is at most n / ``accuracy``); one
+    pass counts the values below each bracket; only the distinct values inside a bracket are counted and
+    brought back (a few per column), and the middle values are read off their cumulative counts.
+    """
+    x = {c: F.col(c).cast("double") for c in columns}
+    n_row = features.agg(*[F.count(x[c]).alias(c) for c in columns]).first()
+    bounds = {}
+    for c in columns:
+        n = int(n_row[c])
+        if n == 0:
+            continue
+        lo_q = max(0.0, ((n - 1) // 2 - 2.0 * n / accuracy) / n)
+        hi_q = min(1.0, (n // 2 + 2.0 * n / accuracy) / n)
+        bounds[c] = (n, lo_q, hi_q)
+    if not bounds:
+        return {c: None for c in columns}
+    qs = features.agg(*[F.percentile_approx(x[c], [lo, hi], accuracy).alias(c)
+                        for c, (_, lo, hi) in bounds.items()]).first()
+    below = features.agg(*[F.count(F.when(x[c] < qs[c][0], 1)).alias(c) for c in bounds]).first()
+    in_band = F.array(*[
+        F.when((x[c] >= qs[c][0]) & (x[c] <= qs[c][1]), F.struct(F.lit(c).alias("column"), x[c].alias("value")))
+        for c in bounds])
+    band = features.select(F.explode(F.filter(in_band, lambda e: e.isNotNull())).alias("_b")).select("_b.*")
+    counts = band.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).collect()
+    by_column: dict = {}
+    for r in counts:
+        by_column.setdefault(r["column"], []).append((r["value"], r["n"]))
+    out = {c: None for c in columns}
+    for c, (n, _, _) in bounds.items():
+        ranks = ((n - 1) // 2 - below[c], n // 2 - below[c])
+        picked, seen = [], 0
+        for value, k in sorted(by_column.get(c, [])):
+            while len(picked) < 2 and ranks[len(picked)] < seen + k:
+                picked.append(value)
+            seen += k
+        out[c] = (picked[0] + picked[1]) / 2.0 if len(picked) == 2 else None
+    return out
+
+
 def collect_medians(medians: DataFrame) -> dict:
     """The fitted medians as plain numbers (one row; they are model parameters, stored with the model)."""
     return medians.first().asDict()

@@ -60,7 +60,7 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     t = Tables(spark, data_dir)
     hist = history_of(t)
     pit = _cut(features.pit_features(hist, hot_of(t)))
-    medians = encoding.collect_medians(encoding.feature_medians(pit))
+    medians = encoding.exact_medians(pit)
     imputed = encoding.impute(pit, medians).select(*IMPUTED_COLUMNS)
     codes = _cut(encoding.label_codes(imputed))
     coded = _cut(encoding.with_side(cat_model.with_codes(imputed, codes)))
@@ -83,7 +83,7 @@ def training_sample(spark: SparkSession, data_dir: str, n: int = 15000, seed: in
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pit = features.pit_features(history_of(t), hot_of(t))
-    medians = encoding.collect_medians(encoding.feature_medians(pit))
+    medians = encoding.exact_medians(pit)
     return encoding.impute(pit, medians).select(*IMPUTED_COLUMNS)
 
 

@@ -43,3 +43,19 @@ def test_heavy_hitters(spark, sf001):
             assert k in hh and abs(hh[k] - c) <= 0.001 * n
         if c < 0.005 * n:
             assert k not in hh
+
+
+def test_exact_medians_match_a_sort(spark):
+    import random
+    from basketcast.operators.encoding import exact_medians
+    rng = random.Random(7)
+    # made-up values: many ties, an even and an odd count, one all-null column
+    rows = [(float(rng.randint(0, 50)), rng.random() * 1000 if i < 999 else None, None) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = exact_medians(df, ["a", "b", "c"], accuracy=50)
+    for name, idx in [("a", 0), ("b", 1)]:
+        vals = sorted(r[idx] for r in rows if r[idx] is not None)
+        n = len(vals)
+        want = (vals[(n - 1) // 2] + vals[n // 2]) / 2
+        assert got[name] == want
+    assert got["c"] is None
