@@ -126,17 +126,27 @@ def label_codes(rows: DataFrame, columns=ENCODED_COLUMNS) -> DataFrame:
     return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def encode_with(df: DataFrame, codes: DataFrame, columns=CATEGORICAL_FEATURES, key: str = "customer_id") -> DataFrame:
-    """Replace each categorical value by its training code; unseen values take the code of 'Unknown' in
-    that column's mapping if present, else 0.
+def code_maps(codes: DataFrame, columns) -> dict:
+    """The fitted vocabulary as plain dictionaries {column: {value: code}} (a few hundred entries, like
+    the labels a string indexer keeps with its model)."""
+    maps = {c: {} for c in columns}
+    for r in codes.where(F.col("column_name").isin(list(columns))).collect():
+        maps[r["column_name"]][r["value"]] = r["code"]
+    return maps
 
-    The rows are turned into (key, column, value) triples, joined once with the mapping, and folded back
-    per key, so any number of columns costs one join and one aggregation.
-    """
-    long = df.select(key, F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-                                              for c in columns])).alias("_p")).select(key, "_p.*")
-    unknown = codes.where(F.col("value") == UNKNOWN).select("column_name", F.col("code").alias("_unknown"))
-    coded = (long.join(codes, ["column_name", "value"], "left").join(unknown, "column_name", "left")
-             .withColumn("code", F.coalesce("code", "_unknown", F.lit(0)).cast("int")))
-    return coded.groupBy(key).agg(*[F.max(F.when(F.col("column_name") == c, F.col("code"))).alias(f"{c}_code")
-                                    for c in columns])
+
+def encoded(value, mapping: dict):
+    """Code of ``value`` in ``mapping``; unseen or null values take the code of 'Unknown' if the mapping
+    has one, else 0.  A literal map lookup: no join, no shuffle."""
+    fallback = mapping.get(UNKNOWN, 0)
+    if not mapping:
+        return F.lit(fallback).cast("int")
+    lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
+    return F.coalesce(F.element_at(lookup, F.coalesce(value, F.lit(UNKNOWN))), F.lit(fallback)).cast("int")
+
+
+def encode_with(df: DataFrame, codes: DataFrame, columns=CATEGORICAL_FEATURES, key: str = "customer_id") -> DataFrame:
+    """Replace each categorical value by its training code (see ``encoded``); returns ``key`` and the
+    ``<column>_code`` columns."""
+    maps = code_maps(codes, columns)
+    return df.select(key, *[encoded(F.col(c), maps[c]).alias(f"{c}_code") for c in columns])

@@ -248,14 +248,13 @@ def fit_scorer(spark: SparkSession, data_dir: str) -> Scorer:
 
 
 def _warm_features(s: Scorer, state: DataFrame) -> DataFrame:
-    """Latest-state rows of warm customers, imputed and encoded like the training rows."""
+    """Latest-state rows of warm customers, imputed and encoded like the training rows; the raw brand
+    preference and average price ride along for the ranker."""
     p = s.prepared
-    imputed = encoding.impute(state.select("customer_id", *features.NUMERIC_FEATURES, *features.CATEGORICAL_FEATURES),
-                              p.medians)
-    coded = encoding.encode_with(imputed, p.codes, features.CATEGORICAL_FEATURES, key="customer_id")
-    raw = state.select("customer_id", F.col("most_frequent_brand_so_far").alias("_brand_pref"),
-                       F.col("cum_avg_price_so_far").alias("_avg_price"))
-    return imputed.join(coded, "customer_id").join(raw, "customer_id")
+    rows = state.select("customer_id", *features.NUMERIC_FEATURES, *features.CATEGORICAL_FEATURES,
+                        F.col("most_frequent_brand_so_far").alias("_brand_pref"),
+                        F.col("cum_avg_price_so_far").alias("_avg_price"))
+    return cat_model.with_codes(encoding.impute(rows, p.medians), p.codes, label=False)
 
 
 def ranked_products(s: Scorer, cust: DataFrame, n: int) -> DataFrame:
