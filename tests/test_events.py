@@ -20,6 +20,7 @@ def ev(i, cust, etype):
 
 
 def test_sessions_follow_purchases(spark):
+    # made-up click events for three made-up customers
     # C1: view, purchase, purchase -> sessions {view, purchase} and {purchase}; C2: only searches; C3: 30 views
     rows = [ev(1, "C1", "product_view"), ev(2, "C1", "purchase"), ev(3, "C1", "purchase"),
             ev(4, "C2", "search"), ev(5, "C2", "ADD_TO_CART")] + [ev(10 + i, "C3", "page_view") for i in range(30)]
