@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
+from pyspark.sql import functions as F
+
 from basketcast.operators import events
+from basketcast.session import materialize, new_work_dir
+from basketcast.sinks.store import TableStore
 from basketcast.sources import Tables
 
 
@@ -22,9 +28,15 @@ def event_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_order_items(t.shopper_events, t.product_dim)
 
 
-def auto_created_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def auto_created_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bare customer rows for ids first seen in the click log, appended to the customer table kept in
+    ``out_dir`` (a re-run with the same folder finds them present and adds nothing)."""
     t = Tables(spark, data_dir)
-    return events.auto_created_customers(t.shopper_events, t.shopper_dim)
+    store = TableStore(spark, data_dir, os.path.join(out_dir or new_work_dir(spark, "customers"), "tables"))
+    new = materialize(events.auto_created_customers(t.shopper_events, store.read("shopper_dim")), "new-customers")
+    stamp = F.to_timestamp_ntz(F.col("signup_date"))
+    store.append("shopper_dim", new.withColumn("created_at", stamp).withColumn("updated_at", stamp))
+    return new
 
 
 def event_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:

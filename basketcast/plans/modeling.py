@@ -80,10 +80,17 @@ def training_sample(spark: SparkSession, data_dir: str, n: int = 15000, seed: in
     return encoding.training_sample(features.pit_features(history_of(t), hot_of(t)), n, seed)
 
 
-def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_medians(spark: SparkSession, medians: dict, path: str) -> None:
+    """Store the medians used for imputation so scoring fills the same values."""
+    spark.createDataFrame([(json.dumps(medians, sort_keys=True),)], "medians string").coalesce(1) \
+        .write.mode("overwrite").text(path)
+
+
+def impute_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     pit = features.pit_features(history_of(t), hot_of(t))
     medians = encoding.exact_medians(pit)
+    write_medians(spark, medians, os.path.join(out_dir or new_work_dir(spark, "imputation"), "medians"))
     return encoding.impute(pit, medians).select(*IMPUTED_COLUMNS)
 
 

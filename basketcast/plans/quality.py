@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
 from basketcast.operators import quality
+from basketcast.session import new_work_dir
 from basketcast.sources import Tables
 
 
@@ -20,8 +23,13 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fk_orphans(Tables(spark, data_dir))
 
 
-def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.fill_default_counts(Tables(spark, data_dir))
+def fill_defaults(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every table with its column defaults applied to ``out_dir/<table>`` and report the fills."""
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or new_work_dir(spark, "defaults")
+    for table, defaults in quality.COLUMN_DEFAULTS.items():
+        quality.with_defaults(t[table], defaults).write.mode("overwrite").parquet(os.path.join(out_dir, table))
+    return quality.fill_default_counts(t)
 
 
 def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:

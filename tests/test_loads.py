@@ -69,3 +69,18 @@ def test_export_csv_strict_and_lenient(spark, scratch):
     import pytest
     with pytest.raises(Exception):
         with_parsed_dates(df, strict=True).collect()
+
+
+def test_auto_created_customers_rerun_adds_nothing(spark, sf001, scratch):
+    from basketcast.plans import events as event_jobs
+    first = event_jobs.auto_created_customers(spark, sf001, scratch).count()
+    again = event_jobs.auto_created_customers(spark, sf001, scratch).count()
+    assert first > 0 and again == 0
+
+
+def test_defaults_written(spark, sf001, scratch):
+    from basketcast.plans import quality as quality_jobs
+    counts = quality_jobs.fill_defaults(spark, sf001, scratch).collect()
+    assert len(counts) == 12
+    events = spark.read.parquet(os.path.join(scratch, "shopper_events"))
+    assert events.where("quantity is null or metadata is null").count() == 0
