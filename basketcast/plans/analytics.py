@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from basketcast.operators import (activity, catalog, coldstart, evaluation, features, pairs, predictions, rfm,
                                   segments, sketches)
 from basketcast.plans.history import history_of, hot_of
-from basketcast.session import materialize
+import os
+
+from basketcast.session import materialize, new_work_dir
 from basketcast.sinks.outputs import append_segments
 from basketcast.sources import Tables
 
@@ -172,15 +174,25 @@ def global_popular_fallback(spark: SparkSession, data_dir: str, n: int = 5) -> D
 
 
 # --- segments --------------------------------------------------------------------------------------------------
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
+def segments_of(t: Tables) -> DataFrame:
     return segments.customer_segments(predictions.latest_predictions(t.prediction_log), t.product_dim)
 
 
+SEGMENT_MODEL_VERSION = "basketcast-segments-1"
+
+
+def customer_segments(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                      created_at: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Campaign segments of the latest predictions, appended to the segment table (stamped with the
+    model version and creation time, not dispatched) and returned."""
+    path = out_path or os.path.join(new_work_dir(spark, "segments"), "segment_log")
+    return store_customer_segments(spark, data_dir, path, SEGMENT_MODEL_VERSION, created_at)
+
+
 def store_customer_segments(spark: SparkSession, data_dir: str, out_path: str, model_version: str,
                             created_at: dt.datetime) -> DataFrame:
     """Build the segments and append them to the segment table, stamped and not dispatched."""
-    segs = materialize(customer_segments(spark, data_dir))
+    segs = materialize(segments_of(Tables(spark, data_dir)), "segments")
     append_segments(segs, out_path, model_version, created_at)
     return segs
 
@@ -198,7 +210,7 @@ def campaign_queue_preview(spark: SparkSession, data_dir: str, top: int = 10) ->
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_summary(customer_segments(spark, data_dir))
+    return segments.segment_summary(segments_of(Tables(spark, data_dir)))
 
 
 # --- sketches --------------------------------------------------------------------------------------------------

@@ -18,14 +18,23 @@ def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_sessions(Tables(spark, data_dir).shopper_events)
 
 
-def event_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One order per purchase event, appended (with its event-derived order id) to ``out_dir/orders``."""
     t = Tables(spark, data_dir)
-    return events.event_orders(t.shopper_events, t.order_facts)
+    rows = materialize(events.event_orders(t.shopper_events, t.order_facts)
+                       .withColumn("order_id", events.order_id_for_event("event_id")), "event-orders")
+    rows.write.mode("append").parquet(os.path.join(out_dir or new_work_dir(spark, "event-orders"), "orders"))
+    return rows.drop("order_id")
 
 
-def event_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One priced item per purchase event, appended to ``out_dir/order_items``; unknown products are
+    flagged, never rejected."""
     t = Tables(spark, data_dir)
-    return events.event_order_items(t.shopper_events, t.product_dim)
+    rows = materialize(events.event_order_items(t.shopper_events, t.product_dim), "event-items")
+    rows.withColumn("order_id", events.order_id_for_event("event_id")).write.mode("append") \
+        .parquet(os.path.join(out_dir or new_work_dir(spark, "event-items"), "order_items"))
+    return rows
 
 
 def auto_created_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
