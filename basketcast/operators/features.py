@@ -214,13 +214,8 @@ SNAPSHOT_SESSION_DEFAULTS = {"pages_viewed": 5, "wishlist_items": 0, "cart_items
 SNAPSHOT_RATING_DEFAULT = 3.5
 
 
-def snapshot_features(history: DataFrame) -> DataFrame:
-    """Scoring snapshot per customer: the last row is current, all earlier rows are prior.
-
-    Unlike the training features, modes and distinct counts skip nulls, the average gap includes the
-    current gap, sums and means are rounded, and customers with a single row get neutral defaults.
-
-    Built from aggregations only (combined map-side, so a customer with a huge history is never one
+def _snapshot_by_aggregation(history: DataFrame) -> DataFrame:
+    """The snapshot from aggregations only (combined map-side, so a customer with a huge history is never one
     task): the last row and totals come from one ``max_by`` pass; prior sums are totals minus the last
     row; the previous row and the prior value counts come from the rows ordered before the last one;
     the average of all gaps telescopes to (last date - first date) / (rows - 1), purchase dates being
@@ -295,3 +290,80 @@ def snapshot_features(history: DataFrame) -> DataFrame:
         F.coalesce(cur.getField("traffic_source"), F.lit(d["traffic_source"])).alias("traffic_source"),
         F.coalesce(cur.getField("search_keyword"), F.lit(d["search_keyword"])).alias("search_keyword"),
     )
+
+
+def _snapshot_by_window(history: DataFrame) -> DataFrame:
+    """The snapshot from one window per customer (the plan when no customer is too large for a task)."""
+    df = with_position(history)
+    df = _with_value_counts(df, "category")
+    df = _with_value_counts(df, "brand")
+    prev_date = F.lag("purchase_date").over(customer_window())
+    df = df.select(
+        "*",
+        F.count(F.lit(1)).over(by_customer()).alias("_n"),
+        F.sum("net_amount").over(prior_rows()).alias("_spent"),
+        F.sum("price").over(prior_rows()).alias("_sum_price"), F.count("price").over(prior_rows()).alias("_n_price"),
+        F.sum("discount").over(prior_rows()).alias("_sum_discount"),
+        F.count("discount").over(prior_rows()).alias("_n_discount"),
+        F.sum("product_rating").over(prior_rows()).alias("_sum_rating"),
+        F.count("product_rating").over(prior_rows()).alias("_n_rating"),
+        F.datediff("purchase_date", prev_date).alias("_gap"),
+        running_mode("category", skip_nulls=True).alias("_mode_category"),
+        running_mode("brand", skip_nulls=True).alias("_mode_brand"),
+        F.lag("category").over(customer_window()).alias("_prev_category"),
+        F.lag("subcategory").over(customer_window()).alias("_prev_subcategory"),
+        F.lag("brand").over(customer_window()).alias("_prev_brand"),
+        running_distinct("category", skip_nulls=True).alias("_distinct"),
+    ).withColumn("_sum_gap", F.sum("_gap").over(up_to_current())).withColumn("_n_gap", F.count("_gap").over(up_to_current()))
+    cur = df.where(F.col("_pos") == F.col("_n"))
+    first_only = F.col("_n") == 1
+
+    def default(value: Column, fallback) -> Column:
+        return F.when(first_only, F.lit(fallback)).otherwise(value)
+
+    def rounded_mean(c: str, places: int = 2) -> Column:
+        return exact_mean_rounded(F.col(f"_sum_{c}"), F.col(f"_n_{c}"), places).cast("double")
+
+    d = SNAPSHOT_SESSION_DEFAULTS
+    return cur.select(
+        "customer_id", "age", "gender", "city", "state",
+        (F.col("_n") - 1).cast("int").alias("cum_orders_so_far"),
+        default(F.round("_spent", 2), 0).cast("decimal(22,2)").alias("cum_spent_so_far"),
+        default(rounded_mean("price"), 0.0).alias("cum_avg_price_so_far"),
+        default(rounded_mean("discount"), 0.0).alias("cum_avg_discount_so_far"),
+        default(rounded_mean("rating"), SNAPSHOT_RATING_DEFAULT).alias("cum_avg_rating_so_far"),
+        default(F.col("_gap"), 0).cast("int").alias("days_since_prev_purchase"),
+        default(rounded_mean("gap", 1), 0.0).alias("avg_gap_between_purchases"),
+        F.datediff("purchase_date", "signup_date").alias("days_since_signup"),
+        F.month("purchase_date").alias("purchase_month"),
+        F.quarter("purchase_date").alias("purchase_quarter"),
+        F.weekday("purchase_date").alias("purchase_dayofweek"),
+        default(F.col("_mode_category"), "Unknown").alias("most_frequent_category_so_far"),
+        default(F.col("_mode_brand"), "Unknown").alias("most_frequent_brand_so_far"),
+        default(F.col("_prev_category"), "Unknown").alias("prev_category"),
+        default(F.col("_prev_subcategory"), "Unknown").alias("prev_subcategory"),
+        default(F.col("_prev_brand"), "Unknown").alias("prev_brand"),
+        default(F.col("_distinct"), 0).cast("int").alias("n_unique_categories_so_far"),
+        first_only.alias("is_cold_start"),
+        F.coalesce("pages_viewed", F.lit(d["pages_viewed"])).cast("int").alias("pages_viewed"),
+        F.coalesce("wishlist_items", F.lit(d["wishlist_items"])).cast("int").alias("wishlist_items"),
+        F.coalesce("cart_items", F.lit(d["cart_items"])).cast("int").alias("cart_items"),
+        F.coalesce("interaction_score", F.lit(d["interaction_score"]).cast("decimal(5,3)"))
+         .cast("decimal(5,3)").alias("interaction_score"),
+        F.coalesce("device", F.lit(d["device"])).alias("device"),
+        F.coalesce("traffic_source", F.lit(d["traffic_source"])).alias("traffic_source"),
+        F.coalesce("search_keyword", F.lit(d["search_keyword"])).alias("search_keyword"),
+    )
+
+
+def snapshot_features(history: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Scoring snapshot per customer: the last row is current, all earlier rows are prior.
+
+    Unlike the training features, modes and distinct counts skip nulls, the average gap includes the
+    current gap, sums and means are rounded, and customers with a single row get neutral defaults.
+    When ``hot`` lists customers too large for one task, the snapshot is built from aggregations (combined
+    map-side); otherwise from one window per customer, which needs fewer stages.
+    """
+    if hot is not None and hot.limit(1).count() > 0:
+        return _snapshot_by_aggregation(history)
+    return _snapshot_by_window(history)

@@ -69,7 +69,8 @@ def cold_warm_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.snapshot_features(history_of(Tables(spark, data_dir)))
+    t = Tables(spark, data_dir)
+    return features.snapshot_features(history_of(t), hot_of(t))
 
 
 def latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

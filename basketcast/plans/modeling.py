@@ -101,7 +101,7 @@ def label_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = history_of(Tables(spark, data_dir))
     codes = _cut(encoding.label_codes(impute_features(spark, data_dir)))
-    return encoding.encode_with(features.snapshot_features(hist), codes)
+    return encoding.encode_with(features.snapshot_features(hist, hot_of(Tables(spark, data_dir))), codes)
 
 
 # --- category model --------------------------------------------------------------------------------------------

@@ -34,3 +34,11 @@ def test_jobs_switch_to_chunks_for_hot_customers(spark, sf001):
         spark.conf.unset(chunked_features.HOT_ORDERS_SETTING)
     plain = history_jobs.pit_features(spark, sf001)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_snapshot_by_aggregation_equals_window(spark, sf001, odd_dir):
+    for path in (sf001, odd_dir):
+        h = history_of(Tables(spark, path))
+        a = features._snapshot_by_aggregation(h)
+        w = features._snapshot_by_window(h)
+        assert a.exceptAll(w).count() == 0 and w.exceptAll(a).count() == 0
