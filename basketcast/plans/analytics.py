@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketcast.operators import (activity, catalog, coldstart, evaluation, features, pairs, predictions, rfm,
                                   segments, sketches)
