@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import CUSTOMER_ORDER
+from basketcast.session import materialize
 
 KEY = ["customer_id", "_chunk"]
 # Summed in exact decimals, so chunk sums add up to exactly the whole-customer sums.
@@ -101,6 +102,8 @@ def history_features(history: DataFrame, hot: DataFrame | None = None) -> DataFr
     for value in MODE_VALUES:
         df = df.withColumn(f"_lc_{value}", F.row_number().over(
             Window.partitionBy("customer_id", "_chunk", value).orderBy("_lpos")))
+    # the chunk-local rows feed the chunk table, both value tables and the final join: store them once
+    df = materialize(df, "chunked-rows")
 
     summary = [F.count(F.lit(1)).alias("_n"),
                F.max_by(F.struct("purchase_date", "category", "subcategory", "brand"), "_lpos").alias("_last"),
