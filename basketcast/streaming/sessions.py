@@ -10,10 +10,12 @@ state in its fault-tolerant state store.
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -100,8 +102,10 @@ def session_updates(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Stateful per-customer replay of a click-event stream into session snapshots and order rows.
 
     ``orders`` (static) supplies each customer's largest stored purchase number; a stream-static join
-    attaches it to the events before the state step.
+    attaches it to the events before the state step.  The state function is shipped by value, so
+    executors need only pandas and numpy, not this package.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     last = orders.groupBy("customer_id").agg(F.max("purchase_number").alias("_last_order_no"))
     keyed = events.join(last, "customer_id", "left").select(*INPUT_COLUMNS)
     return keyed.groupBy("customer_id").applyInPandasWithState(
