@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -104,6 +105,15 @@ def encode_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.encode_with(features.snapshot_features(hist, hot_of(Tables(spark, data_dir))), codes)
 
 
+TRIAL_THREADS = 4
+
+
+def run_trials(fn, items, threads: int = TRIAL_THREADS) -> list:
+    """Run independent, seeded fits as concurrent Spark jobs (results in input order)."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return list(pool.map(fn, items))
+
+
 # --- category model --------------------------------------------------------------------------------------------
 def _test_output(p: Prepared, model: PipelineModel) -> DataFrame:
     keep = ["customer_id", "order_item_id", "session_id", "next_category"]
@@ -142,10 +152,12 @@ def category_model_train(spark: SparkSession, data_dir: str, model_dir: str | No
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
-    rows = []
-    for spec in cat_model.CONTENDERS:
+
+    def trial(spec):
         acc = cat_model.accuracy(_test_output(p, cat_model.fit(p.train, spec))).first()
-        rows.append((spec.name, float(acc["top1_accuracy"] or 0.0), float(acc["top3_accuracy"] or 0.0)))
+        return spec.name, float(acc["top1_accuracy"] or 0.0), float(acc["top3_accuracy"] or 0.0)
+
+    rows = run_trials(trial, cat_model.CONTENDERS)
     df = spark.createDataFrame(rows, "model_name string, top1_accuracy double, top3_accuracy double")
     w = Window.orderBy(F.col("top1_accuracy").desc(), F.col("model_name"))
     return df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("is_best", F.col("rank") == 1)
@@ -158,11 +170,13 @@ def category_tuning(spark: SparkSession, data_dir: str, trials: int = 10, seed:
     inner = p.train.withColumn("_fold", encoding.split_side("customer_id", seed + 1, 25))
     fit_part, val_part = inner.where(F.col("_fold") == "train"), inner.where(F.col("_fold") == "test")
     keep = ["customer_id", "order_item_id", "session_id", "next_category"]
-    rows = []
-    for spec in cat_model.random_forest_grid(trials, seed):
+
+    def trial(spec):
         model = cat_model.fit(fit_part, spec)
         acc = cat_model.accuracy(cat_model.score(model, val_part, p.classes, p.trained, keep)).first()
-        rows.append((spec.name, json.dumps(spec.params, sort_keys=True), float(acc["top1_accuracy"] or 0.0)))
+        return spec.name, json.dumps(spec.params, sort_keys=True), float(acc["top1_accuracy"] or 0.0)
+
+    rows = run_trials(trial, cat_model.random_forest_grid(trials, seed))
     best = max(rows, key=lambda r: (r[2], -int(r[0].split("_")[1])))
     best_spec = cat_model.CandidateSpec(best[0], "forest", json.loads(best[1]))
     test_acc = cat_model.accuracy(_test_output(p, cat_model.fit(p.train, best_spec))).first()
@@ -217,11 +231,13 @@ def ranker_tuning(spark: SparkSession, data_dir: str, trials: int = 8, seed: int
     train = pf.where(F.col("side") == "train").withColumn(
         "_fold", encoding.split_side(F.col("query_id").cast("string"), seed + 1, 25))
     fit_part, val_part = train.where(F.col("_fold") == "train"), train.where(F.col("_fold") == "test")
-    rows = []
-    for i, params in enumerate(ranker.ranker_grid(trials, seed)):
+    def trial(numbered):
+        i, params = numbered
         w = ranker.fit(fit_part, **params)
         m = ranker.ranked_metrics(ranker.rank_queries(val_part, w)).where("k = 5").first()
-        rows.append((f"trial_{i + 1}", json.dumps(params, sort_keys=True), float(m["ndcg"]) if m else 0.0))
+        return f"trial_{i + 1}", json.dumps(params, sort_keys=True), float(m["ndcg"]) if m else 0.0
+
+    rows = run_trials(trial, list(enumerate(ranker.ranker_grid(trials, seed))))
     best = max(rows, key=lambda r: (r[2], -int(r[0].split("_")[1])))
     w_best = ranker.fit(train, **json.loads(best[1]))
     m = ranker.ranked_metrics(ranker.rank_queries(pf.where(F.col("side") == "test"), w_best)).where("k = 5").first()
