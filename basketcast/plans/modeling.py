@@ -301,7 +301,11 @@ def ranked_products(s: Scorer, cust: DataFrame, n: int) -> DataFrame:
 
 
 def drawn_products(s: Scorer, cust: DataFrame, draws: int = 5) -> DataFrame:
-    """For customers whose category has no products: the best of ``draws`` md5-drawn catalogue products."""
+    """For customers whose category has no products: the best of ``draws`` md5-drawn catalogue products.
+
+    The catalogue (sold products, at most the fixed-size product table) is one scalar array; each such
+    customer ranks it inside an array expression, so no customer x product rows are materialised.
+    """
     w = dict(zip(ranker.RANK_FEATURES, s.weights))
     lists = s.catalog.select("category").distinct().withColumnRenamed("category", "predicted_next_category")
     lost = cust.join(lists, "predicted_next_category", "left_anti")
