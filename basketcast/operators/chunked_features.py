@@ -127,7 +127,7 @@ def history_features(history: DataFrame, hot: DataFrame | None = None) -> DataFr
     offsets += [F.coalesce(F.sum(f"{tag}_c").over(earlier), F.lit(0)).alias(f"{tag}_ec") for tag in SUMMED.values()]
     offsets += [F.coalesce(F.sum("_gap_s").over(earlier), F.lit(0)).alias("_gap_es"),
                 F.coalesce(F.sum("_gap_c").over(earlier), F.lit(0)).alias("_gap_ec")]
-    chunks = chunks.select("*", *offsets)
+    chunks = materialize(chunks.select("*", *offsets), "chunk-offsets")
     for value, tag in MODE_VALUES.items():
         chunks = chunks.join(_value_tables(df, value, tag, chunks), KEY)
         chunks = chunks.withColumn(f"{tag}_best_before", F.max(f"{tag}_chunk_best").over(earlier)) \
