@@ -13,6 +13,7 @@ from basketcast.llm.mixing import mix_summary
 from basketcast.llm.near_duplicates import near_duplicates
 from basketcast.llm.personal_data import personal_data_report
 from basketcast.llm.quality import judge_documents
+from basketcast.llm.repeated_passages import repeat_report
 from basketcast.llm.token_files import token_index
 from basketcast.llm.url_rules import judge_addresses
 from basketcast.llm.warc_files import archive_pages
@@ -81,3 +82,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     known = _with_document(pages.select("page_id", "url")).orderBy(F.xxhash64("page_id")).limit(LABELLED_PAGES)
     labelled = pages.select("page_id", "html").join(known, "page_id").join(docs.select("doc_id", "text"), "doc_id")
     return extract_texts(pages, labelled)
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take out of every document what documents of smaller id have already said."""
+    return repeat_report(read_table(spark, data_dir, "documents"))

@@ -6,8 +6,8 @@ starting points, give 16 sorted orders.  Documents that stand together in an ord
 alike form a region; the regions of longer common prefixes lie inside those of shorter ones.  In each region every
 document is compared with one common partner, and those with the most regions in common come first.  Documents
 that are already connected need no further comparison, so a region of very many near copies takes about one
-comparison per document.  After a few rounds with other partners, all pairs that are still unconnected and share a
-region are compared.
+comparison per document.  Small regions then have all their unconnected pairs compared; large ones see a few rounds
+with other partners, and what is still unconnected is compared block by block.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ TREES = 16
 DEPTHS = (4, 8)
 HASHES = TREES * DEPTHS[0]
 ROUNDS = 3
+SALTS = 3
+SMALL_REGION = 16
 BLOCK = 500
+COLUMNS = 8192
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -121,11 +124,100 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _unconnected(crowds: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members (region, doc, root) of the regions whose documents are not all connected yet."""
+    """Members (region, doc, root, small) of the regions whose documents are not all connected yet."""
     known = (crowds.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
              .select("region", "doc", F.coalesce("root", "doc").alias("root")))
-    mixed = known.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return known.join(mixed.select("region"), "region", "left_semi")
+    mixed = known.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    return known.join(mixed.where("low < high").select("region", (F.col("n") <= SMALL_REGION).alias("small")), "region")
+
+
+def _with_common_partner(crowds: DataFrame, turn: int) -> DataFrame:
+    """Pairs (doc, partner): every document with up to ``SALTS`` partners that its regions name for all their members."""
+    picks = F.array(*(F.struct(F.lit(salt).alias("salt"), F.min_by(F.struct("doc", "root"), F.xxhash64("doc", F.lit(
+        SALTS * turn + salt))).alias("p")) for salt in range(SALTS if turn else 1)))
+    named = crowds.groupBy("region").agg(picks.alias("picks"))
+    met = (crowds.join(named, "region").select("doc", "root", F.explode("picks").alias("pick")).where("root <> pick.p.root")
+           .groupBy("doc", "pick.salt", F.col("pick.p.doc").alias("partner")).count())
+    return (met.groupBy("doc", "salt").agg(F.max_by("partner", F.struct("count", "partner")).alias("partner"))
+            .select("doc", "partner").distinct())
+
+
+def _all_unconnected(crowds: DataFrame) -> DataFrame:
+    """All pairs (doc, partner) that share a region and are not connected.
+
+    One of the two is always outside the region's largest component, and only such documents are paired with the others.
+    """
+    sizes = crowds.groupBy("region", "root").count()
+    main = sizes.groupBy("region").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    minor = crowds.join(main, "region").where("root <> main").select(
+        "region", F.col("doc").alias("partner"), F.col("root").alias("other"), "main")
+    return (crowds.join(minor, "region").where("root <> other and (root = main or doc < partner)")
+            .select("doc", "partner").distinct())
+
+
+def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of common elements of every set on the left with every set on the right."""
+    known = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    places = [[np.searchsorted(known, s[np.isin(s, known, assume_unique=True)]) for s in side] for side in (left, right)]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(known), COLUMNS):
+        tables = []
+        for side in places:
+            table = np.zeros((len(side), COLUMNS), np.float32)
+            for row, at in zip(table, side):
+                row[at[(at >= start) & (at < start + COLUMNS)] - start] = 1
+            tables.append(table)
+        total += tables[0] @ tables[1].T
+    return total.astype(np.int64)
+
+
+def _compare_crowds(crowds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between documents of large regions that are not connected yet.
+
+    Regions with common documents form one crowd.  Its documents outside the largest component are held in blocks of about
+    ``BLOCK``, and all documents of the crowd pass by each block.  Of a document's links within a block only as many are
+    returned as connect the same documents.
+    """
+    heads = crowds.groupBy("region").agg(F.min("doc").alias("head"))
+    joined = connect(crowds.join(heads, "region").select(F.col("doc").alias("a"), F.col("head").alias("b")))
+    members = (crowds.select("doc", "root").distinct().join(joined.select(F.col("node").alias("doc"), F.col("root").alias("crowd")), "doc"))
+    members = materialize(members, "crowds")
+    main = members.groupBy("crowd", "root").count().groupBy("crowd").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.sum("count").alias("n"))
+    minor = members.join(main, "crowd").where("root <> main")
+    blocks = minor.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
+    held = minor.join(blocks, "crowd").select("crowd", F.pmod(F.xxhash64("doc"), "n_blocks").alias("block"), F.lit(0).alias("role"), "doc")
+    passing = members.join(blocks, "crowd").select(
+        "crowd", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block"), F.lit(1).alias("role"), "doc")
+    rows = (held.unionByName(passing).withColumnRenamed("doc", "doc_id").join(texts, "doc_id")
+            .select("crowd", "block", "role", "doc_id", "text")
+            .repartition("crowd", "block").sortWithinPartitions("crowd", "block", "role"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, sets = None, [], []
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(start, BLOCK)
+                own = shingle_sets(split_words(part.column("text"), lower=True))
+                crowd, block, role, doc = (part.column(name).to_numpy() for name in ("crowd", "block", "role", "doc_id"))
+                edges = np.flatnonzero((np.diff(crowd) != 0) | (np.diff(block) != 0) | (np.diff(role) != 0)) + 1
+                links = set()
+                for low, high in zip([0, *edges], [*edges, len(doc)]):
+                    if role[low] == 0:
+                        if group != (crowd[low], block[low]):
+                            group, ids, sets = (crowd[low], block[low]), [], []
+                        ids += doc[low:high].tolist()
+                        sets += own[low:high]
+                        continue
+                    shared = _shared_counts(own[low:high], sets)
+                    sizes = np.array([len(s) for s in own[low:high]])[:, None] + np.array([len(s) for s in sets])
+                    for row, similar in zip(doc[low:high].tolist(), 100 * shared >= SHARED_PERCENT * (sizes - shared)):
+                        chain = [row, *(ids[k] for k in np.flatnonzero(similar))]
+                        links.update((a, b) for a, b in zip(chain, chain[1:]) if a != b)
+                yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()),
+                                                  "b": pa.array([b for _, b in links], pa.int64())})
+
+    return rows.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -145,30 +237,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(crowds.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
         "compared-texts")
 
-    links = tested = None
+    links = None
     roots = crowds.select(F.col("doc").alias("node"), F.col("doc").alias("root")).limit(0)
     for turn in range(ROUNDS + 1):
         crowds = materialize(_unconnected(crowds, roots), "open-regions")
         if crowds.isEmpty():
             break
         if turn < ROUNDS:
-            partner = F.min_by(F.struct("doc", "root"), F.xxhash64("doc", F.lit(turn)))
-            met = (crowds.join(crowds.groupBy("region").agg(partner.alias("p")), "region").where("root <> p.root")
-                   .groupBy("doc", F.col("p.doc").alias("partner")).count())
-            pairs = met.groupBy("doc").agg(F.max_by("partner", F.struct("count", "partner")).alias("partner"))
+            pairs = _with_common_partner(crowds if turn == 0 else crowds.where("not small"), turn)
+            if turn > 0:
+                pairs = pairs.unionByName(_all_unconnected(crowds.where("small"))).distinct()
+                crowds = crowds.where("not small")
+            found = materialize(_confirm(materialize(pairs, "compared-pairs"), texts), "links")
         else:
-            sizes = crowds.groupBy("region", "root").count()
-            main = sizes.groupBy("region").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-            minor = crowds.join(main, "region").where("root <> main").select(
-                "region", F.col("doc").alias("partner"), F.col("root").alias("other"), "main")
-            pairs = (crowds.join(minor, "region").where("root <> other and (root = main or doc < partner)")
-                     .select("doc", "partner").distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["doc", "partner"], "left_anti")
-        pairs = materialize(pairs, "compared-pairs")
-        both = pairs.unionByName(pairs.select(F.col("partner").alias("doc"), F.col("doc").alias("partner")))
-        tested = both if tested is None else tested.unionByName(both)
-        found = materialize(_confirm(pairs, texts), "links")
+            found = materialize(_compare_crowds(crowds, texts), "links")
         links = found if links is None else links.unionByName(found)
         roots = connect(links)
         crowds = crowds.select("region", "doc")
