@@ -24,7 +24,7 @@ LENGTH = 50
 ANCHOR = 24
 SHARDS = 1024
 FILTER_BITS = 18
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
