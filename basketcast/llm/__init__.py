@@ -1 +1,8 @@
 """Corpus preparation for language-model training: filtering, extraction, deduplication, mixing and token files."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

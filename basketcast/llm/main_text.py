@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELLED_PAGES = 2000
+UNKNOWN_TAG = -0.2
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"'])*+)>|<[!?/a-zA-Z][^>]*+(?:>|\Z)""", re.S)
 ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"}
@@ -57,6 +58,7 @@ def read_page(page: str) -> Iterator[tuple[str, str]]:
         if not found[1] and name not in EMPTY and name not in ("html", "body", "main", "article") and (
                 name in PASSED_OVER or BOILERPLATE.search(marks)):
             skipped, depth = name, 1
+            continue
         yield f"{found[1]}{name}", ""
     if not skipped and at < len(page):
         yield "", html.unescape(page[at:])
@@ -67,7 +69,7 @@ def best_stretch(parts: list[tuple[str, str]], weights: dict[str, float]) -> tup
     best = total = 0.0
     start, stretch = 0, (0, 0)
     for k, (tag, text) in enumerate(parts):
-        total += weights.get(tag, weights.get("", -1.0)) if tag else len(text.split())
+        total += weights.get(tag, weights[""]) if tag else len(text.split())
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best and not tag:
@@ -90,7 +92,8 @@ def page_text(page: str | None, weights: dict[str, float]) -> str:
 def learn_weights(labelled: DataFrame) -> dict[str, float]:
     """Tag weights from pages with known text: rows (html, text), of which at most ``LABELLED_PAGES`` are used.
 
-    The text of a page reaches from the first to the last part that the known text contains.  A tag's weight is a multiple of
+    The text of a page reaches from the first to the last longer part that the known text contains, and over its neighbours as
+    far as the known text contains them too.  Tags for single words, such as ``b``, cost nothing.  Another tag's weight is a multiple of
     the logarithm of how often it stands inside against outside, and never positive.  ``""`` has the weight of unknown tags.
     """
 
@@ -99,10 +102,18 @@ def learn_weights(labelled: DataFrame) -> dict[str, float]:
         for batch in batches:
             for row in batch.to_pylist():
                 known, parts = " ".join(row["text"].split()), list(read_page(row["html"]))
-                hits = [k for k, (tag, text) in enumerate(parts) if len(text) > 20 and " ".join(text.split())[:60] in known]
+                texts = [(k, " ".join(text.split())[:60] in known, len(text) > 20) for k, (_, text) in enumerate(parts) if text.split()]
+                sure = [n for n, (_, found, long) in enumerate(texts) if found and long]
+                if not sure:
+                    continue
+                low, high = sure[0], sure[-1]
+                while low and texts[low - 1][1]:
+                    low -= 1
+                while high + 1 < len(texts) and texts[high + 1][1]:
+                    high += 1
                 for k, (tag, _) in enumerate(parts):
-                    if tag and hits:
-                        (inside if hits[0] <= k <= hits[-1] else outside)[tag] += 1
+                    if tag and tag.lstrip("/") not in INLINE:
+                        (inside if texts[low][0] <= k <= texts[high][0] else outside)[tag] += 1
         tags = sorted(inside | outside)
         yield pa.RecordBatch.from_pydict({"tag": pa.array(tags, pa.string()), "inside": pa.array([inside[t] for t in tags], pa.int64()),
                                           "outside": pa.array([outside[t] for t in tags], pa.int64())})
@@ -112,7 +123,8 @@ def learn_weights(labelled: DataFrame) -> dict[str, float]:
     counts = sample.mapInArrow(count, "tag string, inside long, outside long").groupBy("tag").agg(
         F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).orderBy(
         F.desc(F.expr("inside + outside")), "tag").limit(LABELLED_PAGES).collect()
-    return {"": -1.0} | {row["tag"]: min(-0.01, 3 * log((row["inside"] + 0.5) / (row["outside"] + 0.5))) for row in counts}
+    free = {f"{slash}{name}": 0.0 for name in INLINE for slash in ("", "/")}
+    return {"": UNKNOWN_TAG} | free | {row["tag"]: min(-0.01, 3 * log((row["inside"] + 0.5) / (row["outside"] + 0.5))) for row in counts}
 
 
 def extract_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ from basketcast.session import materialize
 
 LENGTH = 50
 ANCHOR = 24
-SHARDS = 1024
-FILTER_BITS = 18
+SHARD_BITS = 12
+SHARDS = 1 << SHARD_BITS
+FILTER_BITS = 16
 BATCH_BYTES = 2 << 20
 
 
@@ -72,8 +73,8 @@ def _shared_anchors(docs: DataFrame) -> np.ndarray:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, ends in _batches(batches):
             _, _, anchors, owners = find_anchors(data, ends)
-            once = np.unique((owners.astype(np.uint64) << np.uint64(42)) | (anchors >> np.uint64(22)))
-            values = np.sort(once & np.uint64((1 << 42) - 1))
+            once = np.unique((owners.astype(np.uint64) << np.uint64(32 + SHARD_BITS)) | (anchors >> np.uint64(32 - SHARD_BITS)))
+            values = np.sort(once & np.uint64((1 << (32 + SHARD_BITS)) - 1))
             cuts = np.searchsorted(values >> np.uint64(32), np.arange(SHARDS + 1, dtype=np.uint64))
             yield pa.RecordBatch.from_pydict({"shard": np.arange(SHARDS), "anchors": [
                 values[a:b].astype("<u4").tobytes() for a, b in zip(cuts, cuts[1:])]})
@@ -203,8 +204,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, ends in _batches(batches):
             first, last, anchors, owners = find_anchors(data, ends)
-            shard = (anchors >> np.uint64(54)).astype(np.int64)
-            bit = ((anchors >> np.uint64(54 - FILTER_BITS)) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+            shard = (anchors >> np.uint64(64 - SHARD_BITS)).astype(np.int64)
+            bit = ((anchors >> np.uint64(64 - SHARD_BITS - FILTER_BITS)) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
             used = np.flatnonzero((marked[shard, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1)
             used = used[np.argsort(shard[used], kind="stable")]
             sizes = last[used] - first[used] + LENGTH
