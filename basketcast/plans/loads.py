@@ -93,6 +93,6 @@ def prediction_sink_export(spark: SparkSession, data_dir: str, out_dir: str | No
     """Prediction records in the sink format, appended as a table and as CSV, with a flat segment CSV."""
     t = Tables(spark, data_dir)
     out_dir = out_dir or new_work_dir(spark, "prediction-sink")
-    write_prediction_sink(prediction_sink_rows(t.prediction_log), out_dir)
+    run_dir = write_prediction_sink(prediction_sink_rows(t.prediction_log), out_dir)
     write_segment_csv(t.segment_log, out_dir)
-    return spark.read.parquet(os.path.join(out_dir, "predictions"))
+    return spark.read.parquet(run_dir)

@@ -23,7 +23,7 @@ from basketcast.modeling import ranker
 from basketcast.operators import catalog, coldstart, encoding, features, pairs, predictions, segments
 from basketcast.operators.evaluation import evaluated_predictions
 from basketcast.plans.history import history_of, hot_of
-from basketcast.session import materialize, new_work_dir
+from basketcast.session import materialize, new_run_dir, new_work_dir
 from basketcast.sources import Tables
 
 MODEL_VERSION = "basketcast-rf-pairwise-1"
@@ -346,7 +346,7 @@ def batch_scores(s: Scorer, state: DataFrame) -> DataFrame:
         F.col("brand").alias("product_brand"), F.round("price", 2).alias("product_price"),
         F.round("rank_score", 4).alias("rank_score"), F.lit(None).cast("string").alias("cold_start_strategy"))
     recs = coldstart.cold_start_recommend(cold_state, coldstart.demo_popularity(p.history),
-                                          catalog.product_stats_by_name(p.history), 5)
+                                          catalog.product_stats_by_name(p.history), 1)
     first = recs.groupBy("customer_id").agg(F.min_by(F.struct("predicted_category", "recommended_product"),
                                                      "position").alias("_c"))
     empty_top3 = F.array().cast(warm.schema["top3_categories"].dataType)
@@ -377,7 +377,7 @@ def batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None
             F.col("predicted_at") >= F.lit(run_time - dt.timedelta(hours=24)).cast("timestamp_ntz")).select("customer_id")
         state = state.join(recent, "customer_id", "left_anti")
     out_dir = out_dir or new_work_dir(spark, "batch-predict")
-    path = os.path.join(out_dir, "predictions")
+    path = new_run_dir(os.path.join(out_dir, "predictions"))
     append_predictions(batch_scores(s, state), path, run_time)
     return spark.read.parquet(path).select(*BATCH_COLUMNS)
 
@@ -429,9 +429,10 @@ def predict_customers(spark: SparkSession, data_dir: str, ids: DataFrame | None
                         F.element_at("top_products", 1)["product_name"].alias("recommended_product_name"),
                         F.element_at("top_products", 1)["rank_score"].alias("rank_score"),
                         F.col("top_products").alias("top5_products"))
-    append_predictions(records, os.path.join(out_dir, "predictions"), dt.datetime.now().replace(microsecond=0))
+    run_dir = new_run_dir(os.path.join(out_dir, "predictions"))
+    append_predictions(records, run_dir, dt.datetime.now().replace(microsecond=0))
     if ok.limit(2).count() > 1:
-        stored_preds = spark.read.parquet(os.path.join(out_dir, "predictions"))
+        stored_preds = spark.read.parquet(run_dir)
         warm_rows = stored_preds.where(~F.col("is_cold_start"))
         segments.category_segments(warm_rows).write.mode("append").parquet(os.path.join(out_dir, "segments"))
     return result

@@ -58,6 +58,11 @@ def new_work_dir(spark: SparkSession, purpose: str, base: str | None = None) ->
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def new_run_dir(table_dir: str) -> str:
+    """A folder for the rows that one run adds to a table: part of the table, yet readable alone."""
+    return os.path.join(table_dir, f"run={uuid.uuid4().hex[:12]}")
+
+
 def materialize(df, purpose: str = "materialized"):
     """Write ``df`` once as parquet into a fresh folder of the shared checkpoint folder and continue from
     the stored table.

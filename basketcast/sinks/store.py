@@ -22,11 +22,10 @@ class TableStore:
         return os.path.join(self.delta_dir, name)
 
     def read(self, name: str) -> DataFrame:
-        base = read_table(self.spark, self.base_dir, name)
+        """The base table and all rows appended so far; the first use creates the folder of appended rows, empty."""
         path = self.delta_path(name)
-        if os.path.isdir(path) and any(f.endswith(".parquet") for f in os.listdir(path)):
-            base = base.unionByName(self.spark.read.schema(SCHEMAS[name]).parquet(path))
-        return base
+        self.spark.createDataFrame([], SCHEMAS[name]).write.mode("ignore").parquet(path)
+        return read_table(self.spark, self.base_dir, name).unionByName(self.spark.read.schema(SCHEMAS[name]).parquet(path))
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").parquet(self.delta_path(name))

@@ -112,10 +112,8 @@ def run_event_processing(spark: SparkSession, data_dir: str, out_dir: str, max_f
     def write(df: DataFrame, batch_id: int) -> None:
         batch = ev.with_default_fields(df).persist()
         write_batch(batch, log_dir, batch_id)
-        known = customers
-        earlier = read_batches(spark, cust_dir)
-        if earlier is not None:
-            known = known.unionByName(earlier.where(F.col(BATCH_COLUMN) < batch_id).select("customer_id"))
+        earlier = read_batches(spark, cust_dir, ev.auto_created_customers(batch, customers).schema)
+        known = customers.unionByName(earlier.where(F.col(BATCH_COLUMN) < batch_id).select("customer_id"))
         write_batch(ev.auto_created_customers(batch, known), cust_dir, batch_id)
         write_batch(ev.event_order_items(batch, products), items_dir, batch_id)
         batch.unpersist()
