@@ -4,7 +4,8 @@ Strings that occur in several documents are found by suffix arrays of shards.  A
 50-byte window has an anchor, its 24-byte piece of lowest hash, and all windows with equal anchors meet in one shard.
 Windows are only sent there if their anchor occurs in another document, which a first pass over the texts finds out.  In
 a shard, equal pieces of text are held once, with the smallest doc_id; Larsson-Sadakane refinement sorts their suffixes, and
-Kasai's scan gives the common prefixes of neighbours.
+Kasai's scan gives the common prefixes of neighbours.  Exact copies of an earlier document repeat it as a whole and take no
+part in the search.
 """
 
 from __future__ import annotations
@@ -193,12 +194,28 @@ def _repeats(doc_ids: np.ndarray, places: np.ndarray, pieces: pa.Array) -> pa.Ta
                      "stop": places[row[close]] + step[close] + LENGTH})
 
 
+def exact_copies(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text a document of smaller id has too, as passages (doc_id, start, stop).
+
+    A doc_id with several texts only counts if that holds for each of them.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    digest = F.when(size >= LENGTH, F.sha2("text", 256)).otherwise(F.col("doc_id").cast("string"))  # short texts repeat nothing
+    hashed = materialize(docs.select("doc_id", size.cast("long").alias("size"), digest.alias("digest")), "text-hashes")
+    firsts = hashed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    return (hashed.join(firsts.where("n > 1"), "digest", "left").groupBy("doc_id")
+            .agg(F.min(F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))).alias("copied"), F.max("size").alias("stop"))
+            .where("copied").select("doc_id", F.lit(0).cast("long").alias("start"), "stop"))
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Passages of ``docs`` (doc_id, text), in bytes, that documents of smaller id have too: doc_id, start, stop.
 
-    Passages of one document may overlap; together they cover all that is repeated.
+    Passages of one document may overlap; together they cover all that is repeated.  Rows without a doc_id are left out.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    copies = materialize(exact_copies(rows), "copies")
+    rows = rows.join(copies, "doc_id", "left_anti")
     marked = _shared_anchors(rows)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,17 +234,17 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             full = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_pydict({"shard": full} | {name: pa.array(
                 [values[a:b].tobytes() for a, b in zip(bounds[full], bounds[full + 1])], pa.binary()) for name, values, bounds in (
-                    ("ids", ids[owners[used]].astype("<i8"), cuts), ("places", places.astype("<i8"), cuts),
-                    ("sizes", sizes.astype("<i4"), cuts), ("pieces", text, upto[cuts]))})
+                    ("ids", ids[owners[used]].astype("<i8"), cuts), ("places", places.astype("<i4"), cuts),
+                    ("sizes", sizes.astype("u1"), cuts), ("pieces", text, upto[cuts]))})
 
     def merge(table: pa.Table) -> pa.Table:
         joined = {name: b"".join(table.column(name).to_pylist()) for name in ("ids", "places", "sizes", "pieces")}
-        offsets = np.append(0, np.cumsum(np.frombuffer(joined["sizes"], "<i4"), dtype=np.int64)).astype(np.int32)
+        offsets = np.append(0, np.cumsum(np.frombuffer(joined["sizes"], "u1"), dtype=np.int64)).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined["pieces"])])
-        return _repeats(np.frombuffer(joined["ids"], "<i8"), np.frombuffer(joined["places"], "<i8"), pieces)
+        return _repeats(np.frombuffer(joined["ids"], "<i8"), np.frombuffer(joined["places"], "<i4").astype(np.int64), pieces)
 
     return (rows.mapInArrow(cut, "shard long, ids binary, places binary, sizes binary, pieces binary")
-            .groupBy("shard").applyInArrow(merge, "doc_id long, start long, stop long"))
+            .groupBy("shard").applyInArrow(merge, "doc_id long, start long, stop long").unionByName(copies))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

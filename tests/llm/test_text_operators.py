@@ -19,7 +19,7 @@ from basketcast.llm.mixing import mix_summary, mixed_documents, split_quotas
 from basketcast.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from basketcast.llm.personal_data import labeler_likelihoods, personal_data_report
 from basketcast.llm.quality import judge_documents
-from basketcast.llm.repeated_passages import repeat_report
+from basketcast.llm.repeated_passages import exact_copies, repeat_report
 from basketcast.llm.token_files import BLOCK, decode_blocks, encode_blocks, token_index
 from basketcast.llm.url_rules import judge_addresses
 from basketcast.llm.warc_files import archive_pages
@@ -69,6 +69,15 @@ def test_repeats_match_brute_force(docs, rows):
         assert got[doc_id] == (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_copies_need_every_text_of_a_document(spark):
+    long, other = "some words that are long enough to be a passage " * 2, "quite another text with as many words as it needs " * 2
+    docs = spark.createDataFrame([(1, long), (1, long), (2, long), (3, long), (3, other), (4, "short"), (5, "short"), (6, None),
+                                  (None, long)], "doc_id int, text string")
+    assert [tuple(r) for r in exact_copies(docs.where("doc_id is not null")).collect()] == [(2, 0, len(long))]
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in repeat_report(docs.where("doc_id is null or doc_id <> 3")).collect()}
+    assert got == {1: (0, 0), 2: (len(long), 1), 4: (0, 0), 5: (0, 0), 6: (0, 0), None: (0, 0)}
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     sets = {}
     for doc_id, text, *_ in rows:
