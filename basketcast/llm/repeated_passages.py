@@ -62,7 +62,8 @@ def find_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     change = np.append(True, (lowest[1:] != lowest[:-1]) | (owners[1:] != owners[:-1]))
     first = np.flatnonzero(whole & change)
     last = np.flatnonzero(whole & np.append(change[1:] | ~whole[1:], True))
-    return first, last, full[(lowest[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)], owners[first]
+    anchors = full[(lowest[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+    return first, last, scramble(anchors), owners[first]  # lowest hashes are small numbers: spread them over all shards
 
 
 def _shared_anchors(docs: DataFrame) -> np.ndarray:
