@@ -23,6 +23,7 @@ from basketcast.session import materialize
 
 LENGTH = 50
 ANCHOR = 24
+STRIDE = 8  # values compared at once when a common prefix grows
 SHARD_BITS = 12
 SHARDS = 1 << SHARD_BITS
 FILTER_BITS = 16
@@ -139,8 +140,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, end
     n = len(text)
     before = np.full(n, n)
     before[order[1:]] = order[:-1]
-    padded = np.append(text, np.full(LENGTH + 1, 0xFFFF, text.dtype)).astype(np.int32)
-    padded[n + 1:] = -1
+    padded = np.append(text, np.full(LENGTH + STRIDE, 0xFFFF, text.dtype))  # equals no value of the text
+    ahead = np.arange(STRIDE)
     lengths = np.zeros(n, np.int64)
     pieces = np.argsort(starts - ends, kind="stable")
     starts, sizes = starts[pieces], (ends - starts)[pieces]
@@ -154,8 +155,11 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, starts: np.ndarray, end
         own[other >= n] = 0
         while len(open_):
             a, b = at[open_] + own[open_], other[open_] + own[open_]
-            open_ = open_[(own[open_] < LENGTH) & (np.maximum(a, b) < n) & (padded[np.minimum(a, n)] == padded[np.minimum(b, n)])]
-            own[open_] += 1
+            same = padded[a[:, None] + ahead] == padded[b[:, None] + ahead]
+            more = np.where(same.all(axis=1), STRIDE, same.argmin(axis=1))
+            own[open_] += more
+            open_ = open_[(more == STRIDE) & (own[open_] < LENGTH)]
+        own = np.minimum(own, LENGTH)
         shared[:active] = own
         lengths[at] = own
     return lengths[order]
