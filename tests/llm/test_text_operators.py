@@ -178,6 +178,19 @@ def test_quality_counts_and_verdict(spark):
     assert not got[45].kept and got[45].n_words == 0
 
 
+def test_few_insults_in_a_long_text_are_enough(spark):
+    # invented texts; labels and insults are made up for the test
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choices("abcdeiourst", k=5)) for _ in range(100)]
+    texts = [draw.choices(vocabulary, k=300) for _ in range(120)]
+    for k in range(0, 120, 3):
+        texts[k][draw.randrange(300)] = draw.choice(["Nitwit!", "nitwit,", "nitwit"])
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id int, text string")
+    labels = spark.createDataFrame([(k, 1, int(k % 3 == 0)) for k in range(90)], "doc_id int, quality int, toxic int")
+    got = judge_documents(docs, labels).where("not base_failed").collect()
+    assert {r.doc_id for r in got if r.kept} == {k for k in range(120) if k % 3}
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/x y", "<p>é</p>"), (2, None, None), (3, "u", ""), (4, "u", "<p>é</p>"), (5, "u", "a\r\n\r\nb" * 9000)]
     got = {r.page_id: tuple(r)[1:] for r in archive_pages(spark.createDataFrame(pages, "page_id int, url string, html string"), scratch).collect()}
