@@ -7,12 +7,15 @@ alike form a region; the regions of longer common prefixes lie inside those of s
 document is compared with one common partner, and those with the most regions in common come first.  Documents
 that are already connected need no further comparison, so a region of very many near copies takes about one
 comparison per document.  Small regions then have all their unconnected pairs compared; large ones see a few rounds
-with other partners, and what is still unconnected is compared block by block.
+with other partners.  Where a region stays crowded, as with documents that share one long passage, its documents are
+sorted anew by longer prefixes, which part them, in so many more trees that similar documents still meet.  Only what is
+crowded and unconnected at the greatest depth is compared block by block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ SHARED_PERCENT = 80
 TREES = 16
 DEPTHS = (4, 8)
 HASHES = TREES * DEPTHS[0]
+DEEPER = (8, 12, 16)
+MISSED = 0.0002  # chance that two documents at SHARED_PERCENT share no region
 ROUNDS = 3
 SALTS = 3
 SMALL_REGION = 16
@@ -46,16 +51,16 @@ def shingle_sets(words: Words) -> list[np.ndarray]:
     return sets
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+def signatures(sets: list[np.ndarray], hashes: int = HASHES) -> np.ndarray:
     """Min-hash signatures, one row per set; an empty set gets zeros."""
-    out = np.zeros((len(sets), HASHES), np.uint64)
+    out = np.zeros((len(sets), hashes), np.uint64)
     filled = [i for i, s in enumerate(sets) if len(s)]
     if filled:
         values = np.concatenate([sets[i] for i in filled])
         starts = np.append(0, np.cumsum([len(sets[i]) for i in filled])[:-1])
-        factors = scramble(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-        for k in range(HASHES):
-            out[filled, k] = np.minimum.reduceat((values ^ factors[k]) * factors[HASHES + k], starts)
+        factors = scramble(np.arange(1, 2 * hashes + 1, dtype=np.uint64)) | np.uint64(1)
+        for k in range(hashes):
+            out[filled, k] = np.minimum.reduceat((values ^ factors[k]) * factors[hashes + k], starts)
     return out
 
 
@@ -155,6 +160,29 @@ def _all_unconnected(crowds: DataFrame) -> DataFrame:
             .select("doc", "partner").distinct())
 
 
+def _deeper_regions(crowds: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
+    """Members (region, doc) of the regions in which the documents of ``crowds`` have signatures with ``depth`` equal first values.
+
+    Longer prefixes are equal less often, so there are as many trees as it takes to miss similar documents no more than ``MISSED``.
+    """
+    trees = ceil(log(MISSED) / log(1 - (SHARED_PERCENT / 100) ** depth))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                values = signatures(shingle_sets(split_words(part.column(1), lower=True)), trees * depth).reshape(-1, trees, depth)
+                keys = np.broadcast_to(np.arange(trees, dtype=np.uint64) + np.uint64(100_000 * depth), values.shape[:2])
+                for k in range(depth):
+                    keys = scramble(keys + values[:, :, k])
+                yield pa.RecordBatch.from_pydict({
+                    "region": keys.ravel().view(np.int64), "doc": np.repeat(part.column(0).to_numpy(), trees)})
+
+    members = materialize(texts.join(crowds.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                          .select("doc_id", "text").mapInArrow(place, "region long, doc long"), "deeper-regions")
+    return members.join(members.groupBy("region").count().where("count > 1").select("region"), "region")
+
+
 def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Number of common elements of every set on the left with every set on the right."""
     known = np.intersect1d(np.concatenate(left), np.concatenate(right))
@@ -239,11 +267,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     links = None
     roots = crowds.select(F.col("doc").alias("node"), F.col("doc").alias("root")).limit(0)
-    for turn in range(ROUNDS + 1):
+    for turn in range(ROUNDS + len(DEEPER) + 1):
         crowds = materialize(_unconnected(crowds, roots), "open-regions")
+        if ROUNDS <= turn < ROUNDS + len(DEEPER) and not crowds.isEmpty():
+            crowds = materialize(_unconnected(_deeper_regions(crowds, texts, DEEPER[turn - ROUNDS]), roots), "open-regions")
         if crowds.isEmpty():
             break
-        if turn < ROUNDS:
+        if turn < ROUNDS + len(DEEPER):
             pairs = _with_common_partner(crowds if turn == 0 else crowds.where("not small"), turn)
             if turn > 0:
                 pairs = pairs.unionByName(_all_unconnected(crowds.where("small"))).distinct()

@@ -94,6 +94,19 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(root.values())
 
 
+def test_documents_with_a_common_passage_are_parted_by_longer_prefixes(spark, monkeypatch):
+    # invented texts: all share half of their words, and each has one near copy
+    def compare_all(crowds, texts):
+        raise AssertionError("a crowd is compared with itself")
+
+    monkeypatch.setattr("basketcast.llm.near_duplicates._compare_crowds", compare_all)
+    draw = random.Random(11)
+    passage = " ".join(f"p{k}" for k in range(60))
+    texts = [f"{passage} {' '.join(f'w{draw.randrange(10**6)}' for _ in range(60))}" for _ in range(400)]
+    docs = spark.createDataFrame([(k, texts[k % 400] + " end" * (k // 400)) for k in range(800)], "doc_id int, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {k: k % 400 for k in range(800)}
+
+
 def test_token_files_round_trip(docs, rows, scratch):
     from tokenizers import Tokenizer
 
