@@ -3,7 +3,8 @@
 A page is read as a sequence of words and tags.  Words score positive and tags negative; how much a tag costs is learned
 from pages whose text is known: a tag that mostly stands outside the text costs much, one inside it little.  One scan
 finds the stretch with the largest sum.  Elements that never hold an article's text, such as menus, forms, adverts or reader
-comments, are passed over wherever they stand.
+comments, are passed over wherever they stand.  An element that is only named like one in part, or that holds nearly all words of
+the page, stays and costs its stretch some words.
 """
 
 from __future__ import annotations
@@ -24,43 +25,81 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'
 ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title"}
 PASSED_OVER = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"} | RAW
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|masthead|sidebar|widget|"
-    r"related|share|sharing|social|comments?|commentlist|replies|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|"
-    r"newsletter|subscribe|signup|login|search|copyright|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+NAMES = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|masthead|sidebar|widget|"
+         r"related|share|sharing|social|comments?|commentlist|replies|disqus|cookies?|consent|gdpr|notice|alert|popup|modal|"
+         r"newsletter|subscribe|signup|login|search|copyright|complementary|contentinfo|navigation)")
+BOILERPLATE = re.compile(rf"(?:^|\s){NAMES}(?:$|\s)", re.I)
+PARTLY = re.compile(rf"(?:^|[\s_-]){NAMES}(?:$|[\s_-])", re.I)
+MARKED, MARKED_WEIGHT = "!marked", -10.0
+WRAPPER_PERCENT = 80
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
-          "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", MARKED}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "details", "dialog", "div", "dl", "dd", "dt", "fieldset", "figcaption",
+          "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section",
+          "table", "tbody", "td", "th", "tr", "ul"}
+#: Elements without a needed end tag: the tags that end them, and the elements inside which these tags do not.
+ENDED_BY = {"p": (BLOCKS, ()), "li": ({"li"}, ("ul", "ol", "menu")), "dt": ({"dt", "dd"}, ("dl",)), "dd": ({"dt", "dd"}, ("dl",)),
+            "tr": ({"tr", "thead", "tbody", "tfoot"}, ("table",)), "td": ({"td", "th", "tr", "thead", "tbody", "tfoot"}, ("table",)),
+            "th": ({"td", "th", "tr", "thead", "tbody", "tfoot"}, ("table",))}
+
+
+def _after_raw(page: str, at: int, name: str) -> int:
+    close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+    return close.end() if close else len(page)
+
+
+def _element(page: str, at: int, name: str) -> tuple[int, int]:
+    """Where the element ``name`` ends whose content starts at ``at``, and its number of words; without a name, the whole rest."""
+    depth, words = 1, 0
+    enders, scopes = ENDED_BY.get(name, ((), ()))
+    for found in MARKUP.finditer(page, at):
+        if found.start() < at:
+            continue
+        words += len(page[at:found.start()].split())
+        at, tag, closes = found.end(), (found[2] or "").lower(), bool(found[1])
+        if tag in RAW and tag != name and not closes:
+            at = _after_raw(page, at, tag)
+        elif tag in scopes:
+            depth += -1 if closes else 1
+            if not depth:
+                return found.start(), words
+        elif tag and enders and depth == 1 and (tag in enders or tag == name):
+            return (at if closes and tag == name else found.start()), words
+        elif tag and tag == name and not enders:
+            depth += -1 if closes else 1
+            if not depth:
+                return at, words
+    return len(page), words + len(page[at:].split())
 
 
 def read_page(page: str) -> Iterator[tuple[str, str]]:
     """(tag, text) parts of a page outside the elements that are passed over: text has the tag ``""``."""
-    at, skipped, depth = 0, "", 0
+    at, n_words = 0, None
     for found in MARKUP.finditer(page):
         if found.start() < at:
             continue
-        if not skipped and found.start() > at:
+        if found.start() > at:
             yield "", html.unescape(page[at:found.start()])
         at = found.end()
         name = (found[2] or "").lower()
         if not name:
             continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if found[1] else 1
-                skipped = skipped if depth else ""
-            continue
         if not found[1] and name in RAW:
-            close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
-            continue
-        marks = "" if found[1] else " ".join(a or b or c for a, b, c in ATTRIBUTES.findall(found[3]))
-        if not found[1] and name not in EMPTY and name not in ("html", "body", "main", "article") and (
-                name in PASSED_OVER or BOILERPLATE.search(marks)):
-            skipped, depth = name, 1
+            at = _after_raw(page, at, name)
             continue
+        if not found[1] and name not in EMPTY and name not in ("html", "body", "main", "article"):
+            marks = " ".join(a or b or c for a, b, c in ATTRIBUTES.findall(found[3]))
+            if name in PASSED_OVER or BOILERPLATE.search(marks):
+                end, inside = _element(page, at, name)
+                n_words = _element(page, 0, "")[1] if n_words is None else n_words
+                if name in PASSED_OVER or 100 * inside < WRAPPER_PERCENT * n_words:
+                    at = end
+                    continue
+            if PARTLY.search(marks):
+                yield MARKED, ""
         yield f"{found[1]}{name}", ""
-    if not skipped and at < len(page):
+    if at < len(page):
         yield "", html.unescape(page[at:])
 
 
@@ -124,7 +163,8 @@ def learn_weights(labelled: DataFrame) -> dict[str, float]:
         F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).orderBy(
         F.desc(F.expr("inside + outside")), "tag").limit(LABELLED_PAGES).collect()
     free = {f"{slash}{name}": 0.0 for name in INLINE for slash in ("", "/")}
-    return {"": UNKNOWN_TAG} | free | {row["tag"]: min(-0.01, 3 * log((row["inside"] + 0.5) / (row["outside"] + 0.5))) for row in counts}
+    return {"": UNKNOWN_TAG} | free | {row["tag"]: min(-0.01, 3 * log((row["inside"] + 0.5) / (row["outside"] + 0.5))) for row in counts} | {
+        MARKED: MARKED_WEIGHT}
 
 
 def extract_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:

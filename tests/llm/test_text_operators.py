@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from basketcast.llm.decontamination import find_passages
-from basketcast.llm.main_text import extract_texts
+from basketcast.llm.main_text import MARKED, MARKED_WEIGHT, extract_texts, page_text
 from basketcast.llm.mixing import mix_summary, mixed_documents, split_quotas
 from basketcast.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from basketcast.llm.personal_data import labeler_likelihoods, personal_data_report
@@ -226,6 +226,16 @@ def test_main_text_leaves_out_the_surroundings(spark):
         assert got == {1: text, 2: "", 3: "", 4: "", 5: "plain words"}
 
 
+@pytest.mark.parametrize("page", [
+    "<p class=notice>Please note<p>{0}</p><p>{0}</p>", "<ul><li class=share>Send<li>{0}</ul><p>{0}</p>",
+    "<table><tr><td class=menu>Home<td>{0}</table><p>{0}</p>", "<div class='content has-sidebar'><p>{0}</p><p>{0}</p></div>",
+    "<div class=widget><p>{0}</p><p>{0}</p></div>"])
+def test_marked_elements_do_not_swallow_the_article(page):
+    text = "words of an article that is long enough to be found " * 3
+    weights = {"": -0.2, MARKED: MARKED_WEIGHT}
+    assert page_text(page.format(text), weights) == "\n".join([text.strip()] * 2)
+
+
 def test_addresses_follow_lists_and_mined_rules(spark):
     labelled = [(f"http://{'bad' if k % 2 else 'good'}.org/{'spam' if k % 2 else 'news'}/{k}", bool(k % 2)) for k in range(200)]
     pages = [(1, "https://WWW.Example.com/en/1"), (2, "http://a.example.com/en/"), (3, "http://x.net/es/?q#f"), (4, "http://bad.org/spam/7"),
