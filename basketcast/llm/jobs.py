@@ -48,8 +48,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all documents that are near duplicates of each other."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    """Group all documents that are near duplicates of each other by their four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), size=4)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by an LSH forest, confirmed on full shingle sets.
 
-A document is the set of its distinct four-word shingles; two documents are linked if their sets share at least
+A document is the set of its distinct shingles, five words long by default; two documents are linked if their sets share at least
 80 % of their union.  Documents with equal sets are one from the start.  Min-hash signatures, read from 16
 starting points, give 16 sorted orders.  Documents that stand together in an order because their signatures begin
 alike form a region; the regions of longer common prefixes lie inside those of shorter ones.  In each region every
@@ -26,7 +26,7 @@ from basketcast.llm.components import connect
 from basketcast.llm.words import MIXERS, Words, scramble, shingles, split_words
 from basketcast.session import materialize
 
-SHINGLE = 4
+SHINGLE = 5
 SHARED_PERCENT = 80
 TREES = 16
 DEPTHS = (4, 8)
@@ -40,12 +40,12 @@ BLOCK = 500
 COLUMNS = 8192
 
 
-def shingle_sets(words: Words) -> list[np.ndarray]:
+def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text of fewer words has its whole sequence as one shingle."""
     hashes = words.hashes()
-    values, ends = shingles(hashes, words.ends, SHINGLE)
+    values, ends = shingles(hashes, words.ends, size)
     sets = [np.unique(part) for part in np.split(values, ends[:-1])] if len(ends) else []
-    for i in np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE)):
+    for i in np.flatnonzero((words.counts > 0) & (words.counts < size)):
         own = hashes[words.starts[i]:words.ends[i]]
         sets[i] = scramble(np.array([(own * MIXERS[:len(own)]).sum() + np.uint64(len(own))], np.uint64))
     return sets
@@ -77,14 +77,14 @@ def _regions(signature: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def describe(docs: DataFrame) -> DataFrame:
+def describe(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, digest of the shingle set (null if empty) and regions of every row of ``docs``."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                sets = shingle_sets(split_words(part.column(1), lower=True))
+                sets = shingle_sets(split_words(part.column(1), lower=True), size)
                 keys = _regions(signatures(sets)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -97,7 +97,7 @@ def describe(docs: DataFrame) -> DataFrame:
         features, "doc_id long, n_shingles long, digest string, regions array<long>")
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """Those ``pairs`` (doc, partner) whose full sets are similar enough, as (a, b).
 
     A partner's text goes once to every ``BLOCK`` or so of the documents it is compared with.
@@ -115,7 +115,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                sets = shingle_sets(split_words(part.column("text"), lower=True))
+                sets = shingle_sets(split_words(part.column("text"), lower=True), size)
                 similar = []
                 for role, own in zip(part.column("role").to_pylist(), sets):
                     if role == 0:
@@ -160,7 +160,7 @@ def _all_unconnected(crowds: DataFrame) -> DataFrame:
             .select("doc", "partner").distinct())
 
 
-def _deeper_regions(crowds: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
+def _deeper_regions(crowds: DataFrame, texts: DataFrame, depth: int, size: int) -> DataFrame:
     """Members (region, doc) of the regions in which the documents of ``crowds`` have signatures with ``depth`` equal first values.
 
     Longer prefixes are equal less often, so there are as many trees as it takes to miss similar documents no more than ``MISSED``.
@@ -171,7 +171,7 @@ def _deeper_regions(crowds: DataFrame, texts: DataFrame, depth: int) -> DataFram
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
-                values = signatures(shingle_sets(split_words(part.column(1), lower=True)), trees * depth).reshape(-1, trees, depth)
+                values = signatures(shingle_sets(split_words(part.column(1), lower=True), size), trees * depth).reshape(-1, trees, depth)
                 keys = np.broadcast_to(np.arange(trees, dtype=np.uint64) + np.uint64(100_000 * depth), values.shape[:2])
                 for k in range(depth):
                     keys = scramble(keys + values[:, :, k])
@@ -199,7 +199,7 @@ def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     return total.astype(np.int64)
 
 
-def _compare_crowds(crowds: DataFrame, texts: DataFrame) -> DataFrame:
+def _compare_crowds(crowds: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """Links (a, b) between documents of large regions that are not connected yet.
 
     Regions with common documents form one crowd.  Its documents outside the largest component are held in blocks of about
@@ -226,7 +226,7 @@ def _compare_crowds(crowds: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(start, BLOCK)
-                own = shingle_sets(split_words(part.column("text"), lower=True))
+                own = shingle_sets(split_words(part.column("text"), lower=True), size)
                 crowd, block, role, doc = (part.column(name).to_numpy() for name in ("crowd", "block", "role", "doc_id"))
                 edges = np.flatnonzero((np.diff(crowd) != 0) | (np.diff(block) != 0) | (np.diff(role) != 0)) + 1
                 links = set()
@@ -248,13 +248,15 @@ def _compare_crowds(crowds: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """Group ``docs`` (doc_id, text): doc_id, n_shingles, component_id and kept, one row per row of ``docs``.
 
+    Texts are compared by their shingles of ``size`` words, at most five.
+
     ``component_id`` is the smallest doc_id that links lead to, and only that document is kept.  A text without
     words is linked with nothing and kept.  Rows that repeat a doc_id count as versions of one document.
     """
-    described = materialize(describe(docs), "shingle-regions")
+    described = materialize(describe(docs, size), "shingle-regions")
     firsts = described.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     own = described.join(firsts, "digest").where("doc_id = first").select("doc_id", "regions").dropDuplicates(["doc_id"])
     members = own.select(F.explode("regions").alias("region"), F.col("doc_id").alias("doc"))
@@ -270,7 +272,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for turn in range(ROUNDS + len(DEEPER) + 1):
         crowds = materialize(_unconnected(crowds, roots), "open-regions")
         if ROUNDS <= turn < ROUNDS + len(DEEPER) and not crowds.isEmpty():
-            crowds = materialize(_unconnected(_deeper_regions(crowds, texts, DEEPER[turn - ROUNDS]), roots), "open-regions")
+            crowds = materialize(_unconnected(_deeper_regions(crowds, texts, DEEPER[turn - ROUNDS], size), roots), "open-regions")
         if crowds.isEmpty():
             break
         if turn < ROUNDS + len(DEEPER):
@@ -278,9 +280,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             if turn > 0:
                 pairs = pairs.unionByName(_all_unconnected(crowds.where("small"))).distinct()
                 crowds = crowds.where("not small")
-            found = materialize(_confirm(materialize(pairs, "compared-pairs"), texts), "links")
+            found = materialize(_confirm(materialize(pairs, "compared-pairs"), texts, size), "links")
         else:
-            found = materialize(_compare_crowds(crowds, texts), "links")
+            found = materialize(_compare_crowds(crowds, texts, size), "links")
         links = found if links is None else links.unionByName(found)
         roots = connect(links)
         crowds = crowds.select("region", "doc")
@@ -292,7 +294,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """Keep one document of every group of near duplicates, with all columns of ``docs``."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicates(docs, size).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")

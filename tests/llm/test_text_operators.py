@@ -78,25 +78,26 @@ def test_copies_need_every_text_of_a_document(spark):
     assert got == {1: (0, 0), 2: (len(long), 1), 4: (0, 0), 5: (0, 0), 6: (0, 0), None: (0, 0)}
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates_match_all_pairs(docs, rows, size):
     sets = {}
     for doc_id, text, *_ in rows:
         own = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[doc_id] = {tuple(own[i:i + 4]) for i in range(max(1, len(own) - 3))} if own else set()
+        sets[doc_id] = {tuple(own[i:i + size]) for i in range(max(1, len(own) - size + 1))} if own else set()
     root = {d: d for d in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((root[a], root[b]))
             root = {d: low if r == high else r for d, r in root.items()}
-    got = {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs).collect()}
+    got = {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs, size).collect()}
     assert got == {d: (len(sets[d]), root[d], root[d] == d) for d in sets}
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, size)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(root.values())
 
 
 def test_documents_with_a_common_passage_are_parted_by_longer_prefixes(spark, monkeypatch):
     # invented texts: all share half of their words, and each has one near copy
-    def compare_all(crowds, texts):
+    def compare_all(crowds, texts, size):
         raise AssertionError("a crowd is compared with itself")
 
     monkeypatch.setattr("basketcast.llm.near_duplicates._compare_crowds", compare_all)
