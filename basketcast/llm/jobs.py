@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm.decontamination import find_passages
+from basketcast.llm.fill_in_middle import fill_in_middle_digests
 from basketcast.llm.main_text import LABELLED_PAGES, extract_texts
 from basketcast.llm.mixing import mix_summary
 from basketcast.llm.near_duplicates import near_duplicates
+from basketcast.llm.nearest_neighbours import nearest_neighbours
 from basketcast.llm.personal_data import personal_data_report
 from basketcast.llm.quality import judge_documents
 from basketcast.llm.repeated_passages import repeat_report
@@ -87,3 +89,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take out of every document what documents of smaller id have already said."""
     return repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 nearest neighbours of every twentieth vector among all vectors."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every document into a text that trains a model to fill in its middle."""
+    return fill_in_middle_digests(read_table(spark, data_dir, "documents"))
