@@ -24,17 +24,7 @@ CATEGORICAL_FEATURES = [
     "gender", "city", "state", "most_frequent_category_so_far", "most_frequent_brand_so_far",
     "prev_category", "prev_subcategory", "prev_brand", "device", "traffic_source", "search_keyword",
 ]
-# Model inputs in their published grouping: 4 static, 12 history, 5 affinity, 7 session.
-STATIC_FEATURES = ["age", "gender", "city", "state"]
-HISTORY_FEATURES = ["cum_orders_so_far", "cum_spent_so_far", "cum_avg_price_so_far", "cum_avg_discount_so_far",
-                    "cum_avg_rating_so_far", "days_since_prev_purchase", "avg_gap_between_purchases",
-                    "days_since_signup", "purchase_month", "purchase_quarter", "purchase_dayofweek",
-                    "n_unique_categories_so_far"]
-AFFINITY_FEATURES = ["most_frequent_category_so_far", "most_frequent_brand_so_far", "prev_category",
-                     "prev_subcategory", "prev_brand"]
-SESSION_FEATURES = ["pages_viewed", "wishlist_items", "cart_items", "interaction_score", "device",
-                    "traffic_source", "search_keyword"]
-MODEL_FEATURES = STATIC_FEATURES + HISTORY_FEATURES + AFFINITY_FEATURES + SESSION_FEATURES
+MODEL_FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
 FEATURE_COLUMNS = [
     "age", "gender", "city", "state", "cum_orders_so_far", "cum_spent_so_far", "cum_avg_price_so_far",
@@ -47,7 +37,6 @@ FEATURE_COLUMNS = [
 ROW_KEY = ["customer_id", "order_item_id", "session_id"]
 
 
-
 def by_customer():
     return Window.partitionBy("customer_id")
 

@@ -150,6 +150,22 @@ def category_model_train(spark: SparkSession, data_dir: str, model_dir: str | No
     return out
 
 
+def boosted_category_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit boosted trees on train-side customers and give every held-out row its probability per category.
+
+    The model goes to ``model_dir`` with its encoders, medians and test accuracy.
+    """
+    p = prepare(spark, data_dir)
+    model = cat_model.fit(p.train, cat_model.BOOSTED_MODEL)
+    ranked = cat_model.class_probabilities(model, p.test, p.classes, p.trained).withColumn("top3", F.slice(cat_model.most_probable(), 1, 3))
+    out = _cut(ranked.select("customer_id", "order_item_id", "session_id", "next_category",
+                             F.element_at("top3", 1)["category"].alias("predicted_category"), "probabilities", "top3"))
+    model_dir = model_dir or new_work_dir(spark, "boosted-model")
+    save_category_artifacts(p, model, model_dir)
+    cat_model.accuracy(out).write.mode("overwrite").json(os.path.join(model_dir, "test_accuracy"))
+    return out.drop("top3")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepare(spark, data_dir)
 
