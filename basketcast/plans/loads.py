@@ -8,10 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.operators import etl, quality, segments
-from basketcast.session import materialize, new_work_dir
-from basketcast.sinks.outputs import prediction_sink_rows, write_prediction_sink, write_segment_csv
-from basketcast.sinks.store import TableStore
+from basketcast.operators import etl, predictions, purchases, quality, segments
+from basketcast.session import materialize, new_run_dir, new_work_dir
+from basketcast.sinks.outputs import prediction_sink_rows, segment_records, write_prediction_sink, write_segment_csv
+from basketcast.sinks.store import TableStore, VersionedTable
 from basketcast.sources import Tables
 
 TARGETS = [("customers", "shopper_dim"), ("products", "product_dim"), ("campaigns", "campaign_dim"),
@@ -66,16 +66,72 @@ def star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     append("order_items", "order_line_facts", _surrogate_ids(items, store.read("order_line_facts"), "order_item_id"))
     new_sessions = etl.load_sessions(valid, store.read("session_facts")).where("inserted")
     append("sessions", "session_facts", new_sessions)
-    campaign_ids = store.read("campaign_dim").groupBy("campaign_name").agg(F.min("campaign_id").alias("campaign_id"))
-    sends = etl.load_campaign_interactions(valid).join(campaign_ids, "campaign_name").drop("campaign_name")
-    content = ["customer_id", "campaign_id", "sent_at", "opened_at", "clicked_at", "coupon_used", "coupon_code"]
-    fresh = _null_safe_anti(sends, store.read("campaign_touches"), content)
+    campaigns = store.read("campaign_dim")
+    stored = store.read("campaign_touches").join(campaigns.select("campaign_id", "campaign_name"), "campaign_id")
+    content = ["customer_id", "campaign_name", "sent_at", "opened_at", "clicked_at", "coupon_used", "coupon_code"]
+    fresh = _null_safe_anti(etl.load_campaign_interactions(valid), stored, content).join(
+        campaigns.groupBy("campaign_name").agg(F.min("campaign_id").alias("campaign_id")), "campaign_name")
     append("campaign_interactions", "campaign_touches",
            _surrogate_ids(fresh, store.read("campaign_touches"), "interaction_id").withColumn("created_at", now))
     rows = [(label, before[table], inserted[label], before[table] + inserted[label]) for label, table in TARGETS]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint")
 
 
+def record_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
+    """Store the purchases of the export with their customers, orders and sessions, and return a receipt for each.
+
+    The tables are kept in ``out_dir``; a second run with the same folder finds every line there and stores nothing.  Receipts
+    of conflicting records are also listed in ``out_dir/conflicts``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "purchases")
+    now = F.lit(run_time or dt.datetime.now()).cast("timestamp_ntz")
+    store = TableStore(spark, data_dir, os.path.join(out_dir, "tables"))
+    records = materialize(etl.valid_export(Tables(spark, data_dir).purchase_export).withColumn(
+        "record", F.monotonically_increasing_id()), "purchase-records")
+    decided = materialize(purchases.receipts(records, *[store.read(name) for name in (
+        "shopper_dim", "order_facts", "order_line_facts", "session_facts")]), "purchase-receipts")
+    accepted = decided.where("status <> 'conflict'").select(*records.columns).drop("record")
+    new = {"shopper_dim": etl.load_dim_customers(accepted, store.read("shopper_dim")).withColumn("updated_at", now),
+           "order_facts": etl.load_fact_orders(accepted, store.read("order_facts")),
+           "session_facts": etl.load_sessions(accepted, store.read("session_facts"))}
+    for table, rows in new.items():
+        store.append(table, materialize(rows.where("inserted").withColumn("created_at", now), table))
+    lines = purchases.receipt_rows(decided.where("status = 'stored'"))
+    store.append("order_line_facts", materialize(_surrogate_ids(lines, store.read("order_line_facts"), "order_item_id"), "order-lines"))
+    purchases.receipt_rows(decided.where("status = 'conflict'")).write.parquet(new_run_dir(os.path.join(out_dir, "conflicts")))
+    return purchases.receipt_rows(decided)
+
+
+def campaign_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None, campaign_id: str | None = None,
+                   model_version: str | None = None, run_time: dt.datetime | None = None) -> DataFrame:
+    """Store segments of the latest predictions, dispatch all waiting segments to one campaign and list who is sent what.
+
+    Each step reads the version of the segment table that the one before stored in ``out_dir/segment_log``; sends are added to the
+    campaign interactions in ``out_dir/tables``.  ``campaign_id`` is the smallest there is unless given, and ``model_version`` the
+    latest among the predictions.
+    """
+    out_dir = out_dir or new_work_dir(spark, "campaign-cycle")
+    now = run_time or dt.datetime.now()
+    t, store = Tables(spark, data_dir), TableStore(spark, data_dir, os.path.join(out_dir, "tables"))
+    log = VersionedTable(t.segment_log, os.path.join(out_dir, "segment_log"))
+    campaign_id = campaign_id or store.read("campaign_dim").agg(F.min("campaign_id")).first()[0]
+    latest = materialize(predictions.latest_predictions(t.prediction_log), "latest-predictions")
+    model_version = model_version or latest.agg(F.max_by("model_version", "predicted_at")).first()[0]
+    new = segment_records(segments.customer_segments(latest, t.product_dim), model_version, now)
+    known = log.read()
+    last_known = known.agg(F.coalesce(F.max("segment_id"), F.lit(0))).first()[0]
+    log.write(known.unionByName(_surrogate_ids(new, known, "segment_id")))
+    stored = log.read()
+    log.write(segments.dispatch_waiting(stored, campaign_id, now))
+    sends = materialize(segments.sends(segments.waiting(stored), campaign_id, t.shopper_dim).withColumn(
+        "is_new", F.col("segment_id") > last_known), "campaign-sends")
+    touches = _surrogate_ids(sends, store.read("campaign_touches"), "interaction_id").withColumns({
+        "sent_at": F.lit(now).cast("timestamp_ntz"), "created_at": F.lit(now).cast("timestamp_ntz"), "coupon_used": F.lit(False),
+        **{c: F.lit(None).cast("timestamp_ntz") for c in ("opened_at", "clicked_at")}, "coupon_code": F.lit(None).cast("string")})
+    store.append("campaign_touches", touches)
+    return sends.select("segment_id", "segment_label", "is_new", "customer_id", "campaign_id", "email", "phone")
+
+
 def segment_dispatch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply dispatch requests and write the segment table as a new version (and the unknown requests)."""
     t = Tables(spark, data_dir)

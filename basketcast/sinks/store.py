@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketcast.sources.schemas import SCHEMAS
 from basketcast.sources.tables import read_table
@@ -29,3 +30,25 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.select(*SCHEMAS[name].fieldNames()).write.mode("append").parquet(self.delta_path(name))
+
+    def append_new(self, name: str, rows: DataFrame, key: str) -> None:
+        """Append those ``rows`` whose ``key`` the table lacks."""
+        self.append(name, rows.join(self.read(name).select(key), key, "left_anti"))
+
+
+class VersionedTable:
+    """A table that changes as a whole: every write is a new version, and readers see the latest one."""
+
+    def __init__(self, base: DataFrame, path: str):
+        self.base, self.path = base, path
+
+    def _latest(self) -> int:
+        self.base.write.mode("ignore").parquet(os.path.join(self.path, "version=0"))
+        return self.base.sparkSession.read.parquet(self.path).agg(F.max("version")).first()[0]
+
+    def read(self) -> DataFrame:
+        return self.base.sparkSession.read.schema(self.base.schema).parquet(os.path.join(self.path, f"version={self._latest()}"))
+
+    def write(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the next version; fails if another writer has stored one in the meantime."""
+        rows.select(*self.base.columns).write.parquet(os.path.join(self.path, f"version={self._latest() + 1}"))

@@ -38,3 +38,36 @@ def test_prefix_count_splits_hot_keys_exactly(spark):
     w = Window.partitionBy("customer_id").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
     plain = df.withColumn("n", F.coalesce(F.sum("flag").over(w), F.lit(0)).cast("bigint"))
     assert sorted(split.collect()) == sorted(plain.select(*split.columns).collect())
+
+
+def test_purchases_in_the_log_count_as_history(spark, sf001):
+    # made-up events: a customer with stored orders buys one catalogue product and one unknown one, a new customer buys once,
+    # and a third only looks
+    from basketcast.operators import event_purchases, features
+    from basketcast.plans.history import history_of
+    from basketcast.sources import Tables
+    t = Tables(spark, sf001)
+    before = features.snapshot_features(history_of(t)).where("cum_orders_so_far > 3").orderBy("customer_id").first()
+    product = t.product_dim.orderBy("product_id").first()
+    bought = [list(ev(7, before.customer_id, "purchase")), list(ev(8, before.customer_id, "purchase")), list(ev(9, "NEW", "purchase"))]
+    bought[0][3] = bought[2][3] = product.product_id
+    bought[1][3] = "no such product"
+    looked = [ev(3, before.customer_id, "product_view"), ev(4, before.customer_id, "add_to_cart"), ev(5, "C-OTHER", "product_view")]
+    log = spark.createDataFrame([*looked, *[tuple(b) for b in bought]], EVENT_SCHEMA)
+    after = {r.customer_id: r for r in event_purchases.features_after_events(log, t).collect()}
+    assert set(after) == {before.customer_id, "NEW"}
+    assert after["NEW"].is_cold_start and after["NEW"].cum_orders_so_far == 0
+    assert after[before.customer_id].cum_orders_so_far == before.cum_orders_so_far + 1
+    closed = event_purchases.session_rows(log).orderBy("session_id").collect()
+    assert [(r.order_id, r.pages_viewed, r.cart_items) for r in closed] == [
+        ("EO000000000007", 1, 1), ("EO000000000008", 0, 0), ("EO000000000009", 0, 0)]
+
+
+def test_second_run_stores_no_event_purchase_again(spark, sf001, scratch):
+    from basketcast.plans import events as jobs
+    sizes = []
+    for _ in range(2):
+        orders = jobs.event_orders(spark, sf001, out_dir=scratch).count()
+        jobs.event_order_items(spark, sf001, out_dir=scratch)
+        sizes.append([spark.read.parquet(f"{scratch}/tables/{name}").count() for name in ("order_facts", "order_line_facts", "session_facts")])
+    assert sizes == [[orders] * 3] * 2

@@ -84,3 +84,76 @@ def test_defaults_written(spark, sf001, scratch):
     assert len(counts) == 12
     events = spark.read.parquet(os.path.join(scratch, "shopper_events"))
     assert events.where("quantity is null or metadata is null").count() == 0
+
+
+def test_recorded_purchases_are_stored_once(spark, sf001, scratch):
+    first = loads.record_purchases(spark, sf001, out_dir=scratch).collect()
+    names = ("shopper_dim", "order_facts", "order_line_facts", "session_facts")
+    sizes = [spark.read.parquet(f"{scratch}/tables/{name}").count() for name in names]
+    assert sizes == [sum(r.new_customer for r in first), sum(r.new_order for r in first), sum(r.status == "stored" for r in first),
+                     sum(r.new_session for r in first)]
+    again = loads.record_purchases(spark, sf001, out_dir=scratch)
+    assert again.where("status = 'stored' or new_customer or new_order or new_session").count() == 0
+    assert [spark.read.parquet(f"{scratch}/tables/{name}").count() for name in names] == sizes
+    assert again.where("status = 'conflict'").count() == sum(r.status == "conflict" for r in first)
+
+
+def test_receipts_of_conflicts_repeats_and_first_records(spark):
+    # made-up records: a known line again, the known order by another customer, a new line for it, then a new order named by two customers
+    from decimal import Decimal
+    from basketcast.operators.purchases import receipts
+    from basketcast.sources.schemas import SCHEMAS
+
+    def frame(table, *rows):
+        names = SCHEMAS[table].fieldNames()
+        return spark.createDataFrame([tuple(row.get(n) for n in names) for row in rows], SCHEMAS[table])
+
+    def record(customer, order, product, day, session=None):
+        return {"customer_id": customer, "order_id": order, "product_id": product, "purchase_date": f"2024-01-0{day}",
+                "session_id": session, "price": 5.0, "quantity": None}
+
+    records = frame("purchase_export", record("A", "O1", "P1", 1), record("B", "O1", "P2", 1), record("A", "O1", "P3", 1, "S1"),
+                    record("B", "O2", "P1", 2, "S2"), record("C", "O2", "P1", 3, "S3"), record("B", "O2", "P2", 4, "S2"))
+    known = {"order_id": "O1", "product_id": "P1", "quantity": 1, "unit_price": Decimal("5.00"), "discount_pct": Decimal("0.00")}
+    from pyspark.sql import functions as F
+    decided = receipts(records.withColumn("record", F.monotonically_increasing_id()), frame("shopper_dim", {"customer_id": "A"}),
+                       frame("order_facts", {"order_id": "O1", "customer_id": "A"}), frame("order_line_facts", known), frame("session_facts"))
+    got = {(r.customer_id, r.order_id, r.product_id): (r.status, r.new_customer, r.new_order, r.new_session) for r in decided.collect()}
+    assert got == {("A", "O1", "P1"): ("repeat", False, False, False), ("B", "O1", "P2"): ("conflict", False, False, False),
+                   ("A", "O1", "P3"): ("stored", False, False, True), ("B", "O2", "P1"): ("stored", True, True, True),
+                   ("C", "O2", "P1"): ("conflict", False, False, False), ("B", "O2", "P2"): ("stored", False, False, False)}
+
+
+def test_campaign_cycle_leaves_no_segment_waiting(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+    from basketcast.operators import segments
+    from basketcast.plans import analytics
+    sent = loads.campaign_cycle(spark, sf001, out_dir=scratch)
+    table = spark.read.parquet(f"{scratch}/segment_log/version=2")
+    assert segments.waiting(table).count() == 0
+    assert table.select("segment_id").distinct().count() == table.count()
+    assert sent.where("is_new").count() == analytics.segment_summary(spark, sf001).first().total_customers
+    before = loads.Tables(spark, sf001).segment_log
+    dispatched = before.where("campaign_dispatched")
+    assert dispatched.join(table, [dispatched[c].eqNullSafe(table[c]) for c in before.columns], "left_anti").count() == 0
+    members = segments.waiting(before).select(F.sum(F.size(F.array_distinct("customer_ids")))).first()[0]
+    assert sent.where("not is_new").count() == members
+    touches = spark.read.parquet(f"{scratch}/tables/campaign_touches")
+    assert touches.count() == touches.select("interaction_id").distinct().count() == sent.count()
+    again = loads.campaign_cycle(spark, sf001, out_dir=scratch)
+    assert again.where("not is_new").count() == 0
+
+
+def test_sends_are_known_by_the_name_of_their_campaign(spark, sf001, scratch):
+    # made-up send, stored under the second of two campaigns that share a name: the load must not store it again
+    from pyspark.sql import functions as F
+    from basketcast.operators import etl
+    from basketcast.sinks.store import TableStore
+    t = loads.Tables(spark, sf001)
+    shared = t.campaign_dim.groupBy("campaign_name").agg(F.count("*").alias("n"), F.max("campaign_id").alias("campaign_id")).where("n > 1")
+    send = etl.load_campaign_interactions(etl.valid_export(t.purchase_export)).join(shared, "campaign_name").orderBy("customer_id", "sent_at").limit(1)
+    plain = {r.table_name: r.rows_inserted for r in loads.star_load(spark, sf001, out_dir=f"{scratch}/plain").collect()}
+    TableStore(spark, sf001, f"{scratch}/known/tables").append("campaign_touches", send.withColumns({
+        "interaction_id": F.lit(-1).cast("long"), "created_at": F.col("sent_at")}))
+    known = {r.table_name: r.rows_inserted for r in loads.star_load(spark, sf001, out_dir=f"{scratch}/known").collect()}
+    assert known["campaign_interactions"] < plain["campaign_interactions"]
