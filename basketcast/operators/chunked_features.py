@@ -21,7 +21,7 @@ KEY = ["customer_id", "_chunk"]
 # Summed in exact decimals, so chunk sums add up to exactly the whole-customer sums.
 SUMMED = {"net_amount": "_net", "price": "_price", "discount": "_disc", "product_rating": "_rate"}
 MODE_VALUES = {"category": "_cat", "brand": "_brand"}
-NEXT_FIELDS = ["category", "subcategory", "product_name", "product_id"]
+NEXT_FIELDS = ["category", "subcategory", "product_name", "product_id", "purchase_date"]
 
 
 HOT_ORDERS_SETTING = "spark.basketcast.hotCustomerOrders"
@@ -177,6 +177,7 @@ def _finish(df: DataFrame) -> DataFrame:
         ((F.col("_rows_before") + F.col("_lpos")) == 1).alias("is_cold_start"),
         nxt.getField("category").alias("next_category"), nxt.getField("subcategory").alias("next_subcategory"),
         nxt.getField("product_name").alias("next_product_name"), nxt.getField("product_id").alias("next_product_id"),
+        nxt.getField("purchase_date").alias("next_purchase_date"),
         ((F.coalesce(F.col("_gap_ls"), F.lit(0)) + carried_gap + F.col("_gap_es"))
          / F.when((F.col("_gap_lc") + carried_n + F.col("_gap_ec")) > 0,
                   F.col("_gap_lc") + carried_n + F.col("_gap_ec"))).alias("avg_gap_between_purchases"))

@@ -7,12 +7,12 @@ run and engine.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import md5_bucket
 from basketcast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from basketcast.session import materialize
 
 UNKNOWN = "Unknown"
 TARGET = "next_category"
@@ -48,59 +48,38 @@ def training_sample(features: DataFrame, n: int = 15000, seed: int = 42) -> Data
         .select("customer_id", "order_item_id", "session_id", "next_category")
 
 
-def feature_medians(features: DataFrame, columns=NUMERIC_FEATURES) -> DataFrame:
-    """Exact median of every numeric feature (mean of the two middle values for even counts), one row."""
-    return features.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns])
-
-
-MEDIAN_SKETCH_ACCURACY = 100_000
+MEDIAN_PARTS = 1000
 
 
-def exact_medians(features: DataFrame, columns=NUMERIC_FEATURES, accuracy: int = MEDIAN_SKETCH_ACCURACY) -> dict:
-    """Exact medians (mean of the two middle values for even counts) without holding a column in one task.
+def exact_medians(features: DataFrame, columns=NUMERIC_FEATURES, parts: int = MEDIAN_PARTS) -> dict:
+    """Exact median of every column (mean of the two middle values for even counts, None without values).
 
-    A quantile sketch brackets the two middle ranks (its rank error is at most n / ``accuracy``); one
-    pass counts the values below each bracket; only the distinct values inside a bracket are counted and
-    brought back (a few per column), and the middle values are read off their cumulative counts.
+    Each pass cuts the range that holds a middle value into ``parts`` equal parts, counts the values in each and goes on with the
+    part that the middle value lies in, until only one value is left.  A pass brings back ``parts`` counts for each middle value at most,
+    however many rows and different values there are.
     """
     x = {c: F.col(c).cast("double") for c in columns}
-    n_row = features.agg(*[F.count(x[c]).alias(c) for c in columns]).first()
-    bounds = {}
-    for c in columns:
-        n = int(n_row[c])
-        if n == 0:
-            continue
-        lo_q = max(0.0, ((n - 1) // 2 - 2.0 * n / accuracy) / n)
-        hi_q = min(1.0, (n // 2 + 2.0 * n / accuracy) / n)
-        bounds[c] = (n, lo_q, hi_q)
-    if not bounds:
-        return {c: None for c in columns}
-    qs = features.agg(*[F.percentile_approx(x[c], [lo, hi], accuracy).alias(c)
-                        for c, (_, lo, hi) in bounds.items()]).first()
-    below = features.agg(*[F.count(F.when(x[c] < qs[c][0], 1)).alias(c) for c in bounds]).first()
-    in_band = F.array(*[
-        F.when((x[c] >= qs[c][0]) & (x[c] <= qs[c][1]), F.struct(F.lit(c).alias("column"), x[c].alias("value")))
-        for c in bounds])
-    band = features.select(F.explode(F.filter(in_band, lambda e: e.isNotNull())).alias("_b")).select("_b.*")
-    counts = band.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).collect()
-    by_column: dict = {}
-    for r in counts:
-        by_column.setdefault(r["column"], []).append((r["value"], r["n"]))
-    out = {c: None for c in columns}
-    for c, (n, _, _) in bounds.items():
-        ranks = ((n - 1) // 2 - below[c], n // 2 - below[c])
-        picked, seen = [], 0
-        for value, k in sorted(by_column.get(c, [])):
-            while len(picked) < 2 and ranks[len(picked)] < seen + k:
-                picked.append(value)
-            seen += k
-        out[c] = (picked[0] + picked[1]) / 2.0 if len(picked) == 2 else None
-    return out
-
-
-def collect_medians(medians: DataFrame) -> dict:
-    """The fitted medians as plain numbers (one row; they are model parameters, stored with the model)."""
-    return medians.first().asDict()
+    first = features.agg(*[F.struct(F.count(x[c]).alias("n"), F.min(x[c]).alias("low"), F.max(x[c]).alias("high")).alias(c)
+                           for c in columns]).first()
+    # a middle value is known by its column and its rank among all values of the column, counted from 0
+    ranges = {(c, rank): (first[c]["low"], first[c]["high"], 0) for c in columns if first[c]["n"]
+              for rank in {(first[c]["n"] - 1) // 2, first[c]["n"] // 2}}
+    while any(low < high for low, high, _ in ranges.values()):
+        open_ranges = {k: v for k, v in ranges.items() if v[0] < v[1]}
+        placed = [F.when(x[c].between(low, high), F.struct(
+            F.lit(c).alias("column"), F.lit(rank).alias("rank"), x[c].alias("value"),
+            F.least(F.floor((x[c] - low) / (high - low) * parts), F.lit(parts - 1)).alias("part")))
+            for (c, rank), (low, high, _) in open_ranges.items()]
+        counts = features.select(F.explode(F.array_compact(F.array(*placed))).alias("v")).groupBy("v.column", "v.rank", "v.part").agg(
+            F.count("*").alias("n"), F.min("v.value").alias("low"), F.max("v.value").alias("high")).collect()
+        for key, (_, _, before) in open_ranges.items():
+            for part in sorted((r for r in counts if (r["column"], r["rank"]) == key), key=lambda r: r["part"]):
+                if key[1] < before + part["n"]:
+                    ranges[key] = part["low"], part["high"], before
+                    break
+                before += part["n"]
+    found = {c: [low for (name, _), (low, _, _) in ranges.items() if name == c] for c in columns}
+    return {c: sum(values) / len(values) if values else None for c, values in found.items()}
 
 
 def impute(features: DataFrame, medians: dict, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES) -> DataFrame:
@@ -117,35 +96,34 @@ def impute(features: DataFrame, medians: dict, numeric=NUMERIC_FEATURES, categor
 
 
 def label_codes(rows: DataFrame, columns=ENCODED_COLUMNS) -> DataFrame:
-    """Codes 0, 1, ... for the distinct values of each column, in binary (code point) order."""
+    """Codes 0, 1, ... for the distinct values of each column, in binary (code point) order.
+
+    The values are sorted over many tasks; each task numbers its own from where the tasks before it end.
+    """
     pairs = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
                                             for c in columns])).alias("_p")).select("_p.*")
-    distinct = pairs.where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
-
+    values = materialize(pairs.where(F.col("value").isNotNull()).distinct().repartitionByRange("column_name", "value").withColumn(
+        "_part", F.spark_partition_id()), "label-values")
+    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = values.groupBy("column_name", "_part").agg(F.count("*").alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    own = F.row_number().over(Window.partitionBy("column_name", "_part").orderBy("value"))
+    return values.join(before, ["column_name", "_part"]).select(
+        "column_name", "value", (F.col("_before") + own - 1).cast("int").alias("code"))
 
-def code_maps(codes: DataFrame, columns) -> dict:
-    """The fitted vocabulary as plain dictionaries {column: {value: code}} (a few hundred entries, like
-    the labels a string indexer keeps with its model)."""
-    maps = {c: {} for c in columns}
-    for r in codes.where(F.col("column_name").isin(list(columns))).collect():
-        maps[r["column_name"]][r["value"]] = r["code"]
-    return maps
 
+def with_codes(df: DataFrame, codes: DataFrame, columns=CATEGORICAL_FEATURES) -> DataFrame:
+    """Add ``<column>_code``: the code of each value.
 
-def encoded(value, mapping: dict):
-    """Code of ``value`` in ``mapping``; unseen or null values take the code of 'Unknown' if the mapping
-    has one, else 0.  A literal map lookup: no join, no shuffle."""
-    fallback = mapping.get(UNKNOWN, 0)
-    if not mapping:
-        return F.lit(fallback).cast("int")
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
-    return F.coalesce(F.element_at(lookup, F.coalesce(value, F.lit(UNKNOWN))), F.lit(fallback)).cast("int")
+    Values without a code, and nulls, take that of 'Unknown' if the column has one, else 0.
+    """
+    unknown = {r["column_name"]: r["code"] for r in codes.where(F.col("value") == UNKNOWN).collect()}
+    for c in columns:
+        own = codes.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
+        df = df.join(own, c, "left").withColumn(f"{c}_code", F.coalesce(f"{c}_code", F.lit(unknown.get(c, 0))).cast("int"))
+    return df
 
 
 def encode_with(df: DataFrame, codes: DataFrame, columns=CATEGORICAL_FEATURES, key: str = "customer_id") -> DataFrame:
-    """Replace each categorical value by its training code (see ``encoded``); returns ``key`` and the
-    ``<column>_code`` columns."""
-    maps = code_maps(codes, columns)
-    return df.select(key, *[encoded(F.col(c), maps[c]).alias(f"{c}_code") for c in columns])
+    """Only ``key`` and the code columns of ``with_codes``."""
+    return with_codes(df, codes, columns).select(key, *[f"{c}_code" for c in columns])

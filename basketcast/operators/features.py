@@ -132,6 +132,7 @@ def history_features(history: DataFrame, hot: DataFrame | None = None) -> DataFr
         F.lead("subcategory").over(customer_window()).alias("next_subcategory"),
         F.lead("product_name").over(customer_window()).alias("next_product_name"),
         F.lead("product_id").over(customer_window()).alias("next_product_id"),
+        F.lead("purchase_date").over(customer_window()).alias("next_purchase_date"),
     )
     return df.withColumn("avg_gap_between_purchases", _avg_double("days_since_prev_purchase", prior_rows()))
 

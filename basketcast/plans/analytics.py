@@ -12,7 +12,8 @@ from basketcast.plans.history import history_of, hot_of
 import os
 
 from basketcast.session import materialize, new_work_dir
-from basketcast.sinks.outputs import append_segments
+from basketcast.sinks.outputs import segment_records
+from basketcast.sinks.store import TableStore, with_new_ids
 from basketcast.sources import Tables
 
 
@@ -180,19 +181,13 @@ def segments_of(t: Tables) -> DataFrame:
 SEGMENT_MODEL_VERSION = "basketcast-segments-1"
 
 
-def customer_segments(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                      created_at: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
-    """Campaign segments of the latest predictions, appended to the segment table (stamped with the
-    model version and creation time, not dispatched) and returned."""
-    path = out_path or os.path.join(new_work_dir(spark, "segments"), "segment_log")
-    return store_customer_segments(spark, data_dir, path, SEGMENT_MODEL_VERSION, created_at)
-
-
-def store_customer_segments(spark: SparkSession, data_dir: str, out_path: str, model_version: str,
-                            created_at: dt.datetime) -> DataFrame:
-    """Build the segments and append them to the segment table, stamped and not dispatched."""
+def customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      created_at: dt.datetime | None = None) -> DataFrame:
+    """Campaign segments of the latest predictions; they join the segment table in ``out_dir``, with ids and not dispatched."""
     segs = materialize(segments_of(Tables(spark, data_dir)), "segments")
-    append_segments(segs, out_path, model_version, created_at)
+    store = TableStore(spark, data_dir, os.path.join(out_dir or new_work_dir(spark, "segments"), "tables"))
+    store.append("segment_log", with_new_ids(segment_records(segs, SEGMENT_MODEL_VERSION, created_at or dt.datetime.now()),
+                                             store.read("segment_log"), "segment_id"))
     return segs
 
 

@@ -11,36 +11,40 @@ from pyspark.sql import functions as F
 from basketcast.operators import etl, predictions, purchases, quality, segments
 from basketcast.session import materialize, new_run_dir, new_work_dir
 from basketcast.sinks.outputs import prediction_sink_rows, segment_records, write_prediction_sink, write_segment_csv
-from basketcast.sinks.store import TableStore, VersionedTable
+from basketcast.sinks.store import TableStore, VersionedTable, with_new_ids
 from basketcast.sources import Tables
+from basketcast.sources.export import BROKEN_LINE, read_export_csv, with_dates, write_export_csv
 
 TARGETS = [("customers", "shopper_dim"), ("products", "product_dim"), ("campaigns", "campaign_dim"),
            ("orders", "order_facts"), ("order_items", "order_line_facts"), ("sessions", "session_facts"),
            ("campaign_interactions", "campaign_touches")]
 
 
-def _surrogate_ids(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """Fresh unique ids above the current maximum (not contiguous; written once, never recomputed)."""
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top")).first()["_top"]
-    return rows.withColumn(key, F.lit(top) + 1 + F.monotonically_increasing_id())
-
-
-def _null_safe_anti(rows: DataFrame, existing: DataFrame, cols: list[str]) -> DataFrame:
-    cond = [rows[c].eqNullSafe(existing[c]) for c in cols]
-    return rows.join(existing.select(*cols), cond, "left_anti")
+def csv_export_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the purchase export as CSV files and read it back from them, with its dates as dates."""
+    path = os.path.join(out_dir or new_work_dir(spark, "csv-export"), "purchase_export")
+    write_export_csv(Tables(spark, data_dir).purchase_export, path)
+    return with_dates(read_export_csv(spark, path).drop(BROKEN_LINE))
 
 
 def star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-              load_time: dt.datetime | None = None) -> DataFrame:
+              load_time: dt.datetime | None = None, csv_path: str | None = None) -> DataFrame:
     """Load the flat export into the star schema, dimensions before facts, appending only new keys.
 
+    With ``csv_path`` the export is read from the CSV files there; lines that do not fit its schema go to ``out_dir/broken_lines``.
+
     Rejected export rows go to ``out_dir/quarantine`` with their reason; appended rows go to
     ``out_dir/tables/<table>``.  Running the load again with the same ``out_dir`` inserts nothing.
     """
     out_dir = out_dir or new_work_dir(spark, "star-load")
-    now = F.lit(load_time or dt.datetime(2025, 1, 1)).cast("timestamp_ntz")
+    now = F.lit(load_time or dt.datetime.now()).cast("timestamp_ntz")
     store = TableStore(spark, data_dir, os.path.join(out_dir, "tables"))
-    export = Tables(spark, data_dir).purchase_export
+    if csv_path:
+        lines = materialize(read_export_csv(spark, csv_path), "csv-export")
+        lines.where(F.col(BROKEN_LINE).isNotNull()).select(BROKEN_LINE).write.mode("overwrite").parquet(os.path.join(out_dir, "broken_lines"))
+        export = lines.where(F.col(BROKEN_LINE).isNull()).drop(BROKEN_LINE)
+    else:
+        export = Tables(spark, data_dir).purchase_export
     quality.export_rejections(export).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     valid = materialize(etl.valid_export(export), "valid-export")
     before = {table: store.read(table).count() for _, table in TARGETS}
@@ -51,28 +55,21 @@ def star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         inserted[label] = rows.count()
         store.append(table, rows)
 
-    new_customers = etl.load_dim_customers(valid, store.read("shopper_dim")).where("inserted")
-    append("customers", "shopper_dim", new_customers.withColumn("created_at", now).withColumn("updated_at", now))
-    new_products = etl.load_dim_products(valid, store.read("product_dim")).where("inserted")
-    append("products", "product_dim", new_products.withColumn("created_at", now).withColumn("updated_at", now))
-    new_campaigns = etl.load_dim_campaigns(valid, store.read("campaign_dim")).where("inserted")
-    append("campaigns", "campaign_dim", new_campaigns.select(
-        F.concat(F.lit("CMP-"), F.substring(F.md5("campaign_name"), 1, 16)).alias("campaign_id"), "campaign_name",
-        "campaign_type", F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
-        F.lit(None).cast("string").alias("description"), now.alias("created_at")))
+    def append_inserted(label, table, rows):
+        append(label, table, etl.stored_form(rows.where("inserted"), table, now))
+
+    append_inserted("customers", "shopper_dim", etl.load_dim_customers(valid, store.read("shopper_dim")))
+    append_inserted("products", "product_dim", etl.load_dim_products(valid, store.read("product_dim")))
+    append_inserted("campaigns", "campaign_dim", etl.load_dim_campaigns(valid, store.read("campaign_dim")))
     orders = materialize(etl.load_fact_orders(valid, store.read("order_facts")), "load-orders-all")
-    append("orders", "order_facts", orders.where("inserted").withColumn("created_at", now))
+    append_inserted("orders", "order_facts", orders)
     items = etl.load_order_items(valid, orders)
-    append("order_items", "order_line_facts", _surrogate_ids(items, store.read("order_line_facts"), "order_item_id"))
-    new_sessions = etl.load_sessions(valid, store.read("session_facts")).where("inserted")
-    append("sessions", "session_facts", new_sessions)
-    campaigns = store.read("campaign_dim")
-    stored = store.read("campaign_touches").join(campaigns.select("campaign_id", "campaign_name"), "campaign_id")
-    content = ["customer_id", "campaign_name", "sent_at", "opened_at", "clicked_at", "coupon_used", "coupon_code"]
-    fresh = _null_safe_anti(etl.load_campaign_interactions(valid), stored, content).join(
-        campaigns.groupBy("campaign_name").agg(F.min("campaign_id").alias("campaign_id")), "campaign_name")
-    append("campaign_interactions", "campaign_touches",
-           _surrogate_ids(fresh, store.read("campaign_touches"), "interaction_id").withColumn("created_at", now))
+    append("order_items", "order_line_facts", with_new_ids(items, store.read("order_line_facts"), "order_item_id"))
+    append_inserted("sessions", "session_facts", etl.load_sessions(valid, store.read("session_facts")))
+    touches = store.read("campaign_touches")
+    sends = etl.unstored_sends(etl.load_campaign_interactions(valid), touches, store.read("campaign_dim"))
+    append("campaign_interactions", "campaign_touches", with_new_ids(
+        etl.stored_form(sends, "campaign_touches", now).drop("interaction_id"), touches, "interaction_id"))
     rows = [(label, before[table], inserted[label], before[table] + inserted[label]) for label, table in TARGETS]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint")
 
@@ -97,7 +94,7 @@ def record_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = N
     for table, rows in new.items():
         store.append(table, materialize(rows.where("inserted").withColumn("created_at", now), table))
     lines = purchases.receipt_rows(decided.where("status = 'stored'"))
-    store.append("order_line_facts", materialize(_surrogate_ids(lines, store.read("order_line_facts"), "order_item_id"), "order-lines"))
+    store.append("order_line_facts", materialize(with_new_ids(lines, store.read("order_line_facts"), "order_item_id"), "order-lines"))
     purchases.receipt_rows(decided.where("status = 'conflict'")).write.parquet(new_run_dir(os.path.join(out_dir, "conflicts")))
     return purchases.receipt_rows(decided)
 
@@ -120,12 +117,12 @@ def campaign_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     new = segment_records(segments.customer_segments(latest, t.product_dim), model_version, now)
     known = log.read()
     last_known = known.agg(F.coalesce(F.max("segment_id"), F.lit(0))).first()[0]
-    log.write(known.unionByName(_surrogate_ids(new, known, "segment_id")))
+    log.write(known.unionByName(with_new_ids(new, known, "segment_id")))
     stored = log.read()
     log.write(segments.dispatch_waiting(stored, campaign_id, now))
     sends = materialize(segments.sends(segments.waiting(stored), campaign_id, t.shopper_dim).withColumn(
         "is_new", F.col("segment_id") > last_known), "campaign-sends")
-    touches = _surrogate_ids(sends, store.read("campaign_touches"), "interaction_id").withColumns({
+    touches = with_new_ids(sends, store.read("campaign_touches"), "interaction_id").withColumns({
         "sent_at": F.lit(now).cast("timestamp_ntz"), "created_at": F.lit(now).cast("timestamp_ntz"), "coupon_used": F.lit(False),
         **{c: F.lit(None).cast("timestamp_ntz") for c in ("opened_at", "clicked_at")}, "coupon_code": F.lit(None).cast("string")})
     store.append("campaign_touches", touches)

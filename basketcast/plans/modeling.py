@@ -12,6 +12,7 @@ import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 from basketcast.functions.columns import md5_bucket
 from basketcast.modeling import category as cat_model
 from basketcast.modeling import ranker
+from basketcast.modeling.category import CategoryModel
 from basketcast.operators import catalog, coldstart, encoding, features, pairs, predictions, segments
 from basketcast.operators.evaluation import evaluated_predictions
 from basketcast.plans.history import history_of, hot_of
 from basketcast.session import materialize, new_run_dir, new_work_dir
+from basketcast.sinks.outputs import segment_records
+from basketcast.sinks.store import TableStore, with_new_ids
 from basketcast.sources import Tables
 
 MODEL_VERSION = "basketcast-rf-pairwise-1"
@@ -48,6 +52,9 @@ class Prepared:
     classes: list
     trained: list
 
+    def model(self, pipeline: PipelineModel) -> CategoryModel:
+        return CategoryModel(pipeline, self.codes, self.medians, self.classes, self.trained, MODEL_VERSION)
+
     @property
     def train(self) -> DataFrame:
         return self.coded.where(F.col("side") == "train")
@@ -64,7 +71,7 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     medians = encoding.exact_medians(pit)
     imputed = encoding.impute(pit, medians).select(*IMPUTED_COLUMNS)
     codes = _cut(encoding.label_codes(imputed))
-    coded = _cut(encoding.with_side(cat_model.with_codes(imputed, codes)))
+    coded = _cut(encoding.with_side(cat_model.with_label(imputed, codes)))
     classes = cat_model.class_names(codes)
     trained = cat_model.trained_classes(coded.where(F.col("side") == "train"))
     return Prepared(t, hist, pit, medians, imputed, codes, coded, classes, trained)
@@ -120,32 +127,13 @@ def _test_output(p: Prepared, model: PipelineModel) -> DataFrame:
     return cat_model.score(model, p.test, p.classes, p.trained, keep)
 
 
-def save_category_artifacts(p: Prepared, model: PipelineModel, model_dir: str) -> None:
-    """Persist the fitted model with its encoders, medians, feature lists and class names."""
-    spark = p.coded.sparkSession
-    model.write().overwrite().save(os.path.join(model_dir, "category_model"))
-    p.codes.write.mode("overwrite").parquet(os.path.join(model_dir, "label_codes"))
-    meta = {"medians": p.medians, "numeric_features": features.NUMERIC_FEATURES,
-            "categorical_features": features.CATEGORICAL_FEATURES, "model_features": features.MODEL_FEATURES,
-            "classes": p.classes, "trained_classes": p.trained, "model_version": MODEL_VERSION}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite") \
-        .text(os.path.join(model_dir, "metadata"))
-
-
-def load_category_artifacts(spark: SparkSession, model_dir: str):
-    model = PipelineModel.load(os.path.join(model_dir, "category_model"))
-    codes = spark.read.parquet(os.path.join(model_dir, "label_codes"))
-    meta = json.loads(spark.read.text(os.path.join(model_dir, "metadata")).first()[0])
-    return model, codes, meta
-
-
 def category_model_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit on train-side customers, score the held-out rows, persist artifacts and the test accuracy."""
     p = prepare(spark, data_dir)
     model = cat_model.fit(p.train)
     out = _cut(_test_output(p, model))
     model_dir = model_dir or new_work_dir(spark, "category-model")
-    save_category_artifacts(p, model, model_dir)
+    p.model(model).save(model_dir)
     cat_model.accuracy(out).write.mode("overwrite").json(os.path.join(model_dir, "test_accuracy"))
     return out
 
@@ -161,7 +149,7 @@ def boosted_category_model(spark: SparkSession, data_dir: str, model_dir: str |
     out = _cut(ranked.select("customer_id", "order_item_id", "session_id", "next_category",
                              F.element_at("top3", 1)["category"].alias("predicted_category"), "probabilities", "top3"))
     model_dir = model_dir or new_work_dir(spark, "boosted-model")
-    save_category_artifacts(p, model, model_dir)
+    p.model(model).save(model_dir)
     cat_model.accuracy(out).write.mode("overwrite").json(os.path.join(model_dir, "test_accuracy"))
     return out.drop("top3")
 
@@ -179,6 +167,42 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("is_best", F.col("rank") == 1)
 
 
+def training_window(rows: DataFrame, end: str, months: int = 12) -> DataFrame:
+    """Rows whose purchase and next purchase both fall in the ``months`` before ``end``."""
+    end = F.lit(end).cast("date")
+    return rows.where((F.col("purchase_date") >= F.add_months(end, -months)) & (F.col("purchase_date") < end)
+                      & (F.col("next_purchase_date") < end))
+
+
+def retraining_run(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01", model_dir: str | None = None,
+                   tolerance: float = 0.05) -> DataFrame:
+    """Train on the twelve months before ``cutoff``, watch the saved model's accuracy month by month, and retrain if it drops.
+
+    Every model is a folder of its own in ``model_dir``, named after the day that its training rows end before.  All months are scored
+    by the stored copy.  If the last month is more than ``tolerance`` below the first one, the latest twelve months give a new version.
+    """
+    t = Tables(spark, data_dir)
+    dated = features.has_next(features.history_features(history_of(t), hot_of(t)))
+    rows = _cut(dated.select("customer_id", *features.FEATURE_COLUMNS, "next_category", "purchase_date", "next_purchase_date"))
+    model_dir = model_dir or new_work_dir(spark, "retraining")
+
+    def train_until(end: str) -> str:
+        path = os.path.join(model_dir, f"until-{end}")
+        CategoryModel.fit(training_window(rows, end), f"{MODEL_VERSION}-until-{end}").save(path)
+        return path
+
+    model = CategoryModel.load(spark, train_until(cutoff))
+    later = rows.where(F.col("purchase_date") >= F.lit(cutoff).cast("date"))
+    scored = model.score(model.encode(later), ["purchase_date", "next_category"])
+    months = _cut(cat_model.accuracy(scored.groupBy(F.trunc("purchase_date", "month").alias("month")), F.count("*").alias("n_rows")))
+    drop = F.first("top1_accuracy").over(Window.orderBy("month")) - F.col("top1_accuracy") > tolerance
+    result = _cut(months.select("month", "n_rows", "top1_accuracy", "top3_accuracy", drop.alias("retrain")))
+    last = result.orderBy(F.col("month").desc()).first()
+    if last and last["retrain"]:
+        train_until(str(rows.agg(F.date_add(F.max("next_purchase_date"), 1)).first()[0]))
+    return result
+
+
 def category_tuning(spark: SparkSession, data_dir: str, trials: int = 10, seed: int = 42) -> DataFrame:
     """Random search on a validation split of the train customers; the best setting is refit on all train
     rows and scored once on the test side (the test side never chooses the setting)."""
@@ -217,26 +241,69 @@ PAIR_CARRY = ["product_id", "category", "most_frequent_brand_so_far", "cum_avg_p
 
 
 def ranking_pairs(t: Tables) -> DataFrame:
-    """Pair features with the query's customer side attached."""
+    """Pair features with the query's customer and the customer's side attached."""
     hist = history_of(t)
     qs = _cut(pairs.queries(evaluated_predictions(t.prediction_log, features.history_features(hist, hot_of(t)),
                                                   PAIR_CARRY)))
     cat = _cut(catalog.product_catalog(hist))
     pf = pairs.pair_features(qs, cat)
-    side = qs.select("query_id", encoding.split_side("customer_id").alias("side"))
+    side = qs.select("query_id", "customer_id", encoding.split_side("customer_id").alias("side"))
     return pf.join(side, "query_id")
 
 
-def product_ranker_train(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                         reg: float = 0.01, elastic: float = 0.0) -> DataFrame:
+CATALOG_NUMBERS = ["price", "avg_rating", "popularity", "total_orders", "avg_discount", "avg_qty"]
+CATALOG_TEXTS = ["category", "subcategory", "brand"]
+MATCHES = ["brand_match", "category_match", "price_diff_from_avg"]
+
+
+def ranker_training_table(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every candidate pair with all features of its customer and its product, filled and coded.
+
+    Missing numbers take the median of their side, texts become codes; medians and codes go to ``model_dir``.
+    """
     t = Tables(spark, data_dir)
-    pf = _cut(ranking_pairs(t))
-    weights = ranker.fit(pf.where(F.col("side") == "train"), reg, elastic)
-    test = pf.where(F.col("side") == "test")
-    ranked = _cut(ranker.rank_queries(test, weights))
+    hist = history_of(t)
+    own = features.NUMERIC_FEATURES + features.CATEGORICAL_FEATURES
+    qs = _cut(pairs.queries(evaluated_predictions(t.prediction_log, features.history_features(hist, hot_of(t)),
+                                                  ["product_id", "category", *own])))
+    products = {c: f"prod_{c}" for c in CATALOG_NUMBERS + CATALOG_TEXTS}
+    of_customer = qs.select("query_id", encoding.split_side("customer_id").alias("side"), *[F.col(f"outcome.{c}").alias(c) for c in own])
+    rows = _cut(pairs.pair_features(qs, _cut(catalog.product_catalog(hist))).withColumnsRenamed(products).join(of_customer, "query_id"))
+    numbers = features.NUMERIC_FEATURES + [products[c] for c in CATALOG_NUMBERS] + MATCHES
+    texts = features.CATEGORICAL_FEATURES + [products[c] for c in CATALOG_TEXTS]
+    sides = {side: rows.where(F.col("side") == side) for side in ("train", "test")}
+    medians = {side: encoding.exact_medians(part, numbers) for side, part in sides.items()}
+    filled = _cut(reduce(DataFrame.unionByName, [encoding.impute(part, medians[side], numbers, texts) for side, part in sides.items()]))
+    codes = _cut(encoding.label_codes(filled, texts))
+    model_dir = model_dir or new_work_dir(spark, "ranker-table")
+    write_medians(spark, medians, os.path.join(model_dir, "medians"))
+    codes.write.parquet(os.path.join(model_dir, "label_codes"))
+    return encoding.with_codes(filled, codes, texts).select(
+        "query_id", "product_id", "draw", "label", "side", *numbers, *[F.col(f"{c}_code").alias(c) for c in texts])
+
+
+def _validation_parts(train: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Train-side pairs for fitting and for validation; a customer is in one part only."""
+    fold = encoding.split_side("customer_id", seed + 1, 25)
+    return train.where(fold == "train"), train.where(fold == "test")
+
+
+def fit_ranker(train: DataFrame) -> list[float]:
+    """Ranker weights with the best NDCG at 5 on validation customers, over several penalties and rounds."""
+    fit_part, validation = (_cut(part) for part in _validation_parts(train))
+    return max(run_trials(lambda reg: ranker.fit_for_ndcg(fit_part, validation, reg=reg), ranker.PENALTIES), key=lambda found: found[0])[1]
+
+
+def product_ranker_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the ranker on train-side customers and rank the candidates of all other queries.
+
+    The ranker and its metrics on those queries go to ``model_dir``.
+    """
+    pf = _cut(ranking_pairs(Tables(spark, data_dir)))
+    weights = fit_ranker(pf.where(F.col("side") == "train"))
+    ranked = _cut(ranker.rank_queries(pf.where(F.col("side") == "test"), weights))
     model_dir = model_dir or new_work_dir(spark, "ranker")
-    spark.createDataFrame([(json.dumps({"features": ranker.RANK_FEATURES, "weights": weights}),)], "meta string") \
-        .coalesce(1).write.mode("overwrite").text(os.path.join(model_dir, "ranker"))
+    save_ranker(spark, weights, model_dir)
     ranker.ranked_metrics(ranked).write.mode("overwrite").json(os.path.join(model_dir, "test_metrics"))
     return ranked.select(F.col("query_id").cast("string").alias("query_id"), "product_id", "label", "score", "rank")
 
@@ -244,22 +311,20 @@ def product_ranker_train(spark: SparkSession, data_dir: str, model_dir: str | No
 def ranker_tuning(spark: SparkSession, data_dir: str, trials: int = 8, seed: int = 42) -> DataFrame:
     t = Tables(spark, data_dir)
     pf = _cut(ranking_pairs(t))
-    train = pf.where(F.col("side") == "train").withColumn(
-        "_fold", encoding.split_side(F.col("query_id").cast("string"), seed + 1, 25))
-    fit_part, val_part = train.where(F.col("_fold") == "train"), train.where(F.col("_fold") == "test")
+    train = pf.where(F.col("side") == "train")
+    fit_part, val_part = _validation_parts(train, seed)
+
     def trial(numbered):
         i, params = numbered
-        w = ranker.fit(fit_part, **params)
-        m = ranker.ranked_metrics(ranker.rank_queries(val_part, w)).where("k = 5").first()
-        return f"trial_{i + 1}", json.dumps(params, sort_keys=True), float(m["ndcg"]) if m else 0.0
+        return f"trial_{i + 1}", json.dumps(params, sort_keys=True), ranker.ndcg(val_part, ranker.fit(fit_part, **params))
 
     rows = run_trials(trial, list(enumerate(ranker.ranker_grid(trials, seed))))
     best = max(rows, key=lambda r: (r[2], -int(r[0].split("_")[1])))
     w_best = ranker.fit(train, **json.loads(best[1]))
-    m = ranker.ranked_metrics(ranker.rank_queries(pf.where(F.col("side") == "test"), w_best)).where("k = 5").first()
+    test_ndcg = ranker.ndcg(pf.where(F.col("side") == "test"), w_best)
     df = spark.createDataFrame(rows, "trial string, params string, validation_ndcg5 double")
     return df.withColumn("is_best", F.col("trial") == best[0]).withColumn(
-        "test_ndcg5", F.when(F.col("is_best"), F.lit(float(m["ndcg"]) if m else None)))
+        "test_ndcg5", F.when(F.col("is_best"), F.lit(test_ndcg)))
 
 
 # --- scoring ---------------------------------------------------------------------------------------------------
@@ -271,29 +336,46 @@ COLD_STRATEGY = "demographic_popularity"
 
 @dataclass
 class Scorer:
-    """Everything needed to score customers: fitted models plus the catalogue they rank."""
-    prepared: Prepared
-    model: PipelineModel
+    """Stored models and the tables of the customers to score."""
+
+    tables: Tables
+    category: CategoryModel
     weights: list
     catalog: DataFrame
 
+    @property
+    def history(self) -> DataFrame:
+        return history_of(self.tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, model_dir: str) -> Scorer:
+        weights = json.loads(spark.read.text(os.path.join(model_dir, "ranker")).first()[0])["weights"]
+        return cls(Tables(spark, data_dir), CategoryModel.load(spark, model_dir), weights,
+                   spark.read.parquet(os.path.join(model_dir, "catalog")))
+
 
-def fit_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+def save_ranker(spark: SparkSession, weights: list, model_dir: str) -> None:
+    spark.createDataFrame([(json.dumps({"features": ranker.RANK_FEATURES, "weights": weights}),)], "facts string") \
+        .coalesce(1).write.text(os.path.join(model_dir, "ranker"))
+
+
+def train_scorer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
+    """Fit the category model and the ranker and store them with the catalogue; returns their folder."""
+    model_dir = model_dir or new_work_dir(spark, "models")
     p = prepare(spark, data_dir)
-    model = cat_model.fit(p.train)
+    p.model(cat_model.fit(p.train)).save(model_dir)
     pf = _cut(ranking_pairs(p.tables))
-    weights = ranker.fit(pf.where(F.col("side") == "train"))
-    return Scorer(p, model, weights, _cut(catalog.product_catalog(p.history)))
+    save_ranker(spark, fit_ranker(pf.where(F.col("side") == "train")), model_dir)
+    catalog.product_catalog(p.history).write.parquet(os.path.join(model_dir, "catalog"))
+    return model_dir
 
 
 def _warm_features(s: Scorer, state: DataFrame) -> DataFrame:
     """Latest-state rows of warm customers, imputed and encoded like the training rows; the raw brand
     preference and average price ride along for the ranker."""
-    p = s.prepared
-    rows = state.select("customer_id", *features.NUMERIC_FEATURES, *features.CATEGORICAL_FEATURES,
-                        F.col("most_frequent_brand_so_far").alias("_brand_pref"),
-                        F.col("cum_avg_price_so_far").alias("_avg_price"))
-    return cat_model.with_codes(encoding.impute(rows, p.medians), p.codes, label=False)
+    return s.category.encode(state.select("customer_id", *features.NUMERIC_FEATURES, *features.CATEGORICAL_FEATURES,
+                                          F.col("most_frequent_brand_so_far").alias("_brand_pref"),
+                                          F.col("cum_avg_price_so_far").alias("_avg_price")))
 
 
 def ranked_products(s: Scorer, cust: DataFrame, n: int) -> DataFrame:
@@ -341,15 +423,12 @@ def drawn_products(s: Scorer, cust: DataFrame, draws: int = 5) -> DataFrame:
 
 
 def score_warm(s: Scorer, state: DataFrame) -> DataFrame:
-    p = s.prepared
-    feats = _warm_features(s, state)
-    return cat_model.score(s.model, feats, p.classes, p.trained, ["customer_id", "_brand_pref", "_avg_price"]) \
+    return s.category.score(_warm_features(s, state), ["customer_id", "_brand_pref", "_avg_price"]) \
         .withColumnRenamed("predicted_category", "predicted_next_category")
 
 
 def batch_scores(s: Scorer, state: DataFrame) -> DataFrame:
     """Prediction rows for every customer of ``state``: model + ranker for warm, demographic popularity for cold."""
-    p = s.prepared
     warm_state = state.where(F.col("cum_orders_so_far") > 0)
     cold_state = state.where(F.col("cum_orders_so_far") == 0)
     scored = score_warm(s, warm_state)
@@ -361,8 +440,8 @@ def batch_scores(s: Scorer, state: DataFrame) -> DataFrame:
         F.col("product_id").alias("recommended_product_id"), F.col("product_name").alias("recommended_product_name"),
         F.col("brand").alias("product_brand"), F.round("price", 2).alias("product_price"),
         F.round("rank_score", 4).alias("rank_score"), F.lit(None).cast("string").alias("cold_start_strategy"))
-    recs = coldstart.cold_start_recommend(cold_state, coldstart.demo_popularity(p.history),
-                                          catalog.product_stats_by_name(p.history), 1)
+    recs = coldstart.cold_start_recommend(cold_state, coldstart.demo_popularity(s.history),
+                                          catalog.product_stats_by_name(s.history), 1)
     first = recs.groupBy("customer_id").agg(F.min_by(F.struct("predicted_category", "recommended_product"),
                                                      "position").alias("_c"))
     empty_top3 = F.array().cast(warm.schema["top3_categories"].dataType)
@@ -382,28 +461,39 @@ def append_predictions(rows: DataFrame, path: str, run_time: dt.datetime, model_
         .withColumn("model_version", F.lit(model_version)).write.mode("append").parquet(path)
 
 
+def recent_customers(spark: SparkSession, log: DataFrame, path: str, run_time: dt.datetime) -> DataFrame:
+    """Customers predicted in the 24 hours before ``run_time``, by the prediction log or by the runs stored under ``path``."""
+    columns = "customer_id string, predicted_at timestamp_ntz"
+    spark.createDataFrame([], columns).write.mode("ignore").parquet(os.path.join(path, "run=none"))
+    stored = log.select("customer_id", "predicted_at").unionByName(
+        spark.read.schema(columns).parquet(path).select("customer_id", "predicted_at"))
+    since, until = (F.lit(t).cast("timestamp_ntz") for t in (run_time - dt.timedelta(hours=24), run_time))
+    return stored.where(F.col("predicted_at").between(since, until)).select("customer_id")
+
+
 def batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None, skip_recent: bool = False,
-                  as_of: dt.datetime | None = None) -> DataFrame:
-    """Score every customer (no caps); the rows are appended to the prediction output and returned."""
-    s = fit_scorer(spark, data_dir)
-    state = features.latest_state(s.prepared.history, hot_of(s.prepared.tables))
-    run_time = as_of or dt.datetime(2025, 1, 1)
+                  as_of: dt.datetime | None = None, model_dir: str | None = None) -> DataFrame:
+    """Score every customer (no caps); the rows are added to the predictions in ``out_dir`` and returned.
+
+    The models are those stored in ``model_dir`` (see ``train_scorer``); without it, new ones are trained first.
+    """
+    s = Scorer.load(spark, data_dir, model_dir or train_scorer(spark, data_dir))
+    state = features.latest_state(s.history, hot_of(s.tables))
+    run_time = as_of or dt.datetime.now()
+    stored = os.path.join(out_dir or new_work_dir(spark, "batch-predict"), "predictions")
     if skip_recent:
-        recent = s.prepared.tables.prediction_log.where(
-            F.col("predicted_at") >= F.lit(run_time - dt.timedelta(hours=24)).cast("timestamp_ntz")).select("customer_id")
-        state = state.join(recent, "customer_id", "left_anti")
-    out_dir = out_dir or new_work_dir(spark, "batch-predict")
-    path = new_run_dir(os.path.join(out_dir, "predictions"))
+        state = state.join(recent_customers(spark, s.tables.prediction_log, stored, run_time), "customer_id", "left_anti")
+    path = new_run_dir(stored)
     append_predictions(batch_scores(s, state), path, run_time)
     return spark.read.parquet(path).select(*BATCH_COLUMNS)
 
 
 def predict_customers(spark: SparkSession, data_dir: str, ids: DataFrame | None = None, top_n: int = 5,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """On-demand scoring of requested ids: one status row per distinct id; ok rows are stored, and
-    segments are built when more than one id was scored."""
-    s = fit_scorer(spark, data_dir)
-    t, hist = s.prepared.tables, s.prepared.history
+    segments are built when more than one id was scored.  The models are found as in ``batch_predict``."""
+    s = Scorer.load(spark, data_dir, model_dir or train_scorer(spark, data_dir))
+    t, hist = s.tables, s.history
     requested = ids if ids is not None else coldstart.default_requested_ids(t.shopper_dim, t.shopper_events)
     routes = coldstart.route_customers(requested, hist)
     product_t = "array<struct<product_id:string,product_name:string,rank_score:double>>"
@@ -433,45 +523,50 @@ def predict_customers(spark: SparkSession, data_dir: str, ids: DataFrame | None
         F.lit(False).alias("is_cold_start"), "predicted_next_category", F.col("confidence").alias("category_confidence"),
         F.transform(F.coalesce("_l", F.array().cast("array<struct<rank:int,product_id:string,product_name:string,rank_score:double>>")),
                     lambda x: F.struct(x["product_id"].alias("product_id"), x["product_name"].alias("product_name"),
-                                       x["rank_score"].alias("rank_score"))).alias("top_products"))
-    result = not_found.unionByName(cold).unionByName(warm)
+                                       x["rank_score"].alias("rank_score"))).alias("top_products"),
+        F.col("top3").alias("top3_categories"))
+    result = not_found.unionByName(cold, allowMissingColumns=True).unionByName(warm, allowMissingColumns=True)
     out_dir = out_dir or new_work_dir(spark, "predict-customers")
     stored = os.path.join(out_dir, "result")
     result.write.mode("overwrite").parquet(stored)
     result = spark.read.parquet(stored)
     ok = result.where(F.col("status") == "ok")
-    records = ok.select("customer_id", "is_cold_start", "predicted_next_category", "category_confidence",
+    records = ok.select("customer_id", "is_cold_start", "predicted_next_category", "category_confidence", "top3_categories",
                         F.element_at("top_products", 1)["product_id"].alias("recommended_product_id"),
                         F.element_at("top_products", 1)["product_name"].alias("recommended_product_name"),
                         F.element_at("top_products", 1)["rank_score"].alias("rank_score"),
                         F.col("top_products").alias("top5_products"))
-    run_dir = new_run_dir(os.path.join(out_dir, "predictions"))
-    append_predictions(records, run_dir, dt.datetime.now().replace(microsecond=0))
+    run_dir, now = new_run_dir(os.path.join(out_dir, "predictions")), dt.datetime.now().replace(microsecond=0)
+    append_predictions(records, run_dir, now)
     if ok.limit(2).count() > 1:
-        stored_preds = spark.read.parquet(run_dir)
-        warm_rows = stored_preds.where(~F.col("is_cold_start"))
-        segments.category_segments(warm_rows).write.mode("append").parquet(os.path.join(out_dir, "segments"))
-    return result
+        store = TableStore(spark, data_dir, os.path.join(out_dir, "tables"))
+        found = segment_records(segments.category_segments(spark.read.parquet(run_dir).where(~F.col("is_cold_start"))), MODEL_VERSION, now)
+        store.append("segment_log", with_new_ids(found, store.read("segment_log"), "segment_id"))
+    return result.drop("top3_categories")
+
+
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 def model_save_load(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit, persist every artifact, load them back and check the loaded model scores the test rows identically."""
-    p = prepare(spark, data_dir)
-    model = cat_model.fit(p.train)
+    """Store both models with all that belongs to them, load them back and check that each part is what it was."""
     model_dir = model_dir or new_work_dir(spark, "models")
-    save_category_artifacts(p, model, model_dir)
-    s_cat = _cut(catalog.product_catalog(p.history))
-    s_cat.write.mode("overwrite").parquet(os.path.join(model_dir, "catalog"))
-    loaded, codes, meta = load_category_artifacts(spark, model_dir)
-    keep = ["customer_id", "order_item_id", "session_id", "next_category"]
-    before = cat_model.score(model, p.test, p.classes, p.trained, keep)
-    after = cat_model.score(loaded, p.test, meta["classes"], meta["trained_classes"], keep)
-    key = ["order_item_id", "session_id"]
-    diff = before.alias("a").join(after.alias("b"), [before[k].eqNullSafe(after[k]) for k in key]) \
-        .where(F.col("a.predicted_category") != F.col("b.predicted_category")).count()
-    rows = [("category_model", os.path.join(model_dir, "category_model"), len(meta["model_features"]), diff == 0),
-            ("label_codes", os.path.join(model_dir, "label_codes"), codes.count(), True),
-            ("medians", os.path.join(model_dir, "metadata"), len(meta["medians"]), True),
-            ("catalog", os.path.join(model_dir, "catalog"), spark.read.parquet(os.path.join(model_dir, "catalog")).count(), True)]
-    return spark.createDataFrame(rows, "artifact string, path string, n_items bigint, reproduces boolean") \
-        .withColumn("model_version", F.lit(meta["model_version"]))
+    p = prepare(spark, data_dir)
+    model = p.model(cat_model.fit(p.train))
+    weights = fit_ranker(_cut(ranking_pairs(p.tables)).where(F.col("side") == "train"))
+    products = _cut(catalog.product_catalog(p.history))
+    model.save(model_dir)
+    save_ranker(spark, weights, model_dir)
+    products.write.parquet(os.path.join(model_dir, "catalog"))
+    s = Scorer.load(spark, data_dir, model_dir)
+    keep = ["order_item_id", "session_id"]
+    parts = [("category_model", "category_model", len(features.MODEL_FEATURES),
+              _same_rows(model.score(p.test, keep), s.category.score(p.test, keep))),
+             ("label_codes", "label_codes", p.codes.count(), _same_rows(p.codes, s.category.codes)),
+             ("medians", "metadata", len(p.medians), p.medians == s.category.medians),
+             ("ranker", "ranker", len(weights), weights == s.weights),
+             ("catalog", "catalog", products.count(), _same_rows(products, s.catalog))]
+    return spark.createDataFrame([(name, os.path.join(model_dir, path), n, same) for name, path, n, same in parts],
+                                 "artifact string, path string, n_items bigint, reproduces boolean") \
+        .withColumn("model_version", F.lit(s.category.version))

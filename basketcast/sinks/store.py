@@ -15,6 +15,12 @@ from basketcast.sources.schemas import SCHEMAS
 from basketcast.sources.tables import read_table
 
 
+def with_new_ids(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """``rows`` with unique ids above all existing ones (not contiguous; store them before using them twice)."""
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("top")).first()["top"]
+    return rows.withColumn(key, F.lit(top) + 1 + F.monotonically_increasing_id())
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, base_dir: str, delta_dir: str):
         self.spark, self.base_dir, self.delta_dir = spark, base_dir, delta_dir

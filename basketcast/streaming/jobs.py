@@ -13,12 +13,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketcast.operators import events as ev
-from basketcast.session import new_work_dir
+from basketcast.session import materialize, new_work_dir
 from basketcast.sources import Tables
 from basketcast.sources.tables import table_path
-from basketcast.streaming.sessions import session_updates
+from basketcast.streaming import sessions
 from basketcast.streaming.source import BATCH_COLUMN, event_stream, read_batches, write_batch
 
 STREAM_TABLES = ["event_log", "new_customers", "sessions", "orders", "order_items"]
@@ -70,27 +71,23 @@ def stream_event_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 # --- sessions and orders ---------------------------------------------------------------------------------------
 def run_session_stream(spark: SparkSession, source: str, orders: DataFrame, out_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
-    sessions_dir, orders_dir = os.path.join(out_dir, "session_updates"), os.path.join(out_dir, "orders")
+    """Add the stream's events to the sessions and orders in ``out_dir``; events must arrive in the order of their ids."""
+    counts_dir, parts_dir, orders_dir = (os.path.join(out_dir, n) for n in ("purchase_counts", "session_parts", "orders"))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        write_batch(df.where(F.col("kind") == "session").drop("kind", "event_id", "purchase_date", "purchase_number",
-                                                              "traffic_source"), sessions_dir, batch_id)
-        write_batch(df.where(F.col("kind") == "order").select(
-            "event_id", "customer_id", "purchase_date", "purchase_number", "traffic_source",
-            F.lit(None).cast("decimal(12,2)").alias("total_amount"),
-            ev.order_id_for_event("event_id").alias("order_id")), orders_dir, batch_id)
-        df.unpersist()
+        counted = read_batches(spark, counts_dir, StructType.fromDDL(sessions.PURCHASE_COUNTS))
+        numbered = materialize(sessions.numbered_batch(df, counted.where(F.col(BATCH_COLUMN) < batch_id)), "numbered-events")
+        write_batch(sessions.purchase_counts(numbered), counts_dir, batch_id)
+        write_batch(ev.sessions_from_numbered(numbered), parts_dir, batch_id)
+        write_batch(sessions.orders_of(numbered, orders), orders_dir, batch_id)
 
-    updates = session_updates(event_stream(spark, source, max_files_per_trigger), orders)
-    _run(updates.writeStream.outputMode("update").foreachBatch(write), os.path.join(out_dir, "_checkpoints", "sessions"))
+    _run(event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write),
+         os.path.join(out_dir, "_checkpoints", "sessions"))
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final session table: the latest snapshot of every (customer, session), closed or still open."""
-    latest = _latest(spark.read.parquet(os.path.join(out_dir, "session_updates")), ["customer_id", "session_no"])
-    return latest.withColumn("interaction_score", ev.session_score(F.col("pages_viewed"), F.col("wishlist_items"),
-                                                                   F.col("cart_items"))).select(*ev.SESSION_COLUMNS)
+    """The session table as it stands, closed and open sessions."""
+    return sessions.whole_sessions(spark.read.parquet(os.path.join(out_dir, "session_parts")))
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -98,12 +95,12 @@ def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_work_dir(spark, "stream-sessions")
     t = Tables(spark, data_dir)
     run_session_stream(spark, table_path(data_dir, "shopper_events"), t.order_facts, out_dir, max_files_per_trigger)
-    return read_sessions(spark, out_dir)
+    return read_sessions(spark, out_dir).select(*ev.SESSION_COLUMNS)
 
 
 # --- end to end ------------------------------------------------------------------------------------------------
 def run_event_processing(spark: SparkSession, data_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Event log, new customers and order items (stateless per batch) plus sessions and orders (stateful)."""
+    """Event log, new customers and order items (stateless per batch) plus sessions and orders."""
     t = Tables(spark, data_dir)
     source = table_path(data_dir, "shopper_events")
     log_dir, cust_dir, items_dir = (os.path.join(out_dir, n) for n in ("event_log", "new_customers", "order_items"))

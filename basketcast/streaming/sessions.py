@@ -1,112 +1,47 @@
-"""Per-customer session state across micro-batches.
+"""Sessions and orders of a click-event stream, one micro-batch at a time.
 
-A customer's state is the number of the session the next event belongs to, that session's partial
-counters while it is open, and how many purchases the customer made so far.  Each micro-batch hands
-the customer's new events (any number, in any batch split) to ``advance``; it emits every session the
-batch touched (closed ones are final, the open one is a snapshot) and one order row per purchase.
-The per-group work is vectorised with pandas; Spark partitions customers across tasks and keeps the
-state in its fault-tolerant state store.
+The only state is how many purchases each customer made in each earlier batch: it says which session the batch's events belong to
+and which number its orders get.  A batch stores what it adds to every session that it touches, and a session is the sum of
+its parts.  All events of a batch are counted by aggregates and in chunks, so a busy customer is spread over many tasks.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
 
-from basketcast.operators.events import PURCHASE, VIEW_TYPES
+from basketcast.operators import events as ev
+
+PURCHASE_COUNTS = "customer_id string, n_purchases long"
 
-STATE_SCHEMA = StructType([
-    StructField("next_session_no", IntegerType()), StructField("is_open", BooleanType()),
-    StructField("first_event_id", LongType()), StructField("started_at", TimestampNTZType()),
-    StructField("views", IntegerType()), StructField("wishlist", IntegerType()), StructField("cart", IntegerType()),
-    StructField("purchases", IntegerType()),
-])
 
-OUTPUT_SCHEMA = StructType([
-    StructField("kind", StringType()), StructField("customer_id", StringType()),
-    StructField("session_no", IntegerType()), StructField("first_event_id", LongType()),
-    StructField("started_at", TimestampNTZType()), StructField("pages_viewed", IntegerType()),
-    StructField("wishlist_items", IntegerType()), StructField("cart_items", IntegerType()),
-    StructField("closing_event_id", LongType()), StructField("session_date", TimestampNTZType()),
-    StructField("event_id", LongType()), StructField("purchase_date", DateType()),
-    StructField("purchase_number", IntegerType()), StructField("traffic_source", StringType()),
-])
+def numbered_batch(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch's events with their session numbers; ``earlier`` has the purchases of earlier batches, in any number of rows."""
+    before = earlier.join(events.select("customer_id").distinct(), "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.sum("n_purchases").alias("_earlier"))
+    return ev.with_session_numbers(events).join(before, "customer_id", "left").withColumn(
+        "session_no", (F.col("session_no") + F.coalesce("_earlier", F.lit(0))).cast("int"))
 
-INPUT_COLUMNS = ["customer_id", "event_id", "event_type", "created_at", "traffic_source", "_last_order_no"]
 
+def purchase_counts(numbered: DataFrame) -> DataFrame:
+    return numbered.where(F.col("event_type") == ev.PURCHASE).groupBy("customer_id").agg(F.count("*").alias("n_purchases"))
 
-def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    customer_id = key[0]
-    ev = pd.concat(list(batches), ignore_index=True).sort_values("event_id", kind="stable").reset_index(drop=True)
-    if state.exists:
-        next_no, is_open, first_id, started, views, wish, cart, purchases = state.get
-    else:
-        next_no, is_open, first_id, started, views, wish, cart, purchases = 1, False, None, None, 0, 0, 0, 0
-    etype = ev["event_type"]
-    is_p = (etype == PURCHASE).to_numpy()
-    before = np.concatenate([[0], np.cumsum(is_p)[:-1]]).astype(np.int64)
-    ev["session_no"] = next_no + before
-    ev["_v"] = etype.isin(VIEW_TYPES).astype(np.int64)
-    ev["_w"] = (etype == "wishlist").astype(np.int64)
-    ev["_c"] = (etype == "add_to_cart").astype(np.int64)
-    counts = ev.groupby("session_no", sort=True).agg(
-        pages_viewed=("_v", "sum"), wishlist_items=("_w", "sum"), cart_items=("_c", "sum")).reset_index()
-    # the session's first event row as it is (a missing event time stays missing)
-    firsts = ev.drop_duplicates("session_no", keep="first")[["session_no", "event_id", "created_at"]].rename(
-        columns={"event_id": "first_event_id", "created_at": "started_at"})
-    sess = counts.merge(firsts, on="session_no", how="left")
-    closers = ev.loc[is_p, ["session_no", "event_id", "created_at"]].rename(
-        columns={"event_id": "closing_event_id", "created_at": "session_date"})
-    sess = sess.merge(closers, on="session_no", how="left")
-    if is_open:
-        carried = sess["session_no"] == next_no
-        sess.loc[carried, "first_event_id"] = first_id
-        sess.loc[carried, "started_at"] = started
-        sess.loc[carried, "pages_viewed"] += views
-        sess.loc[carried, "wishlist_items"] += wish
-        sess.loc[carried, "cart_items"] += cart
-    last = sess.iloc[-1]
-    open_now = pd.isna(last["closing_event_id"])
-    n_p = int(is_p.sum())
-    if open_now:
-        state.update((int(last["session_no"]), True, int(last["first_event_id"]),
-                      None if pd.isna(last["started_at"]) else pd.Timestamp(last["started_at"]).to_pydatetime(),
-                      int(last["pages_viewed"]), int(last["wishlist_items"]), int(last["cart_items"]), purchases + n_p))
-    else:
-        state.update((int(last["session_no"]) + 1, False, None, None, 0, 0, 0, purchases + n_p))
-    sess["kind"] = "session"
-    sess["customer_id"] = customer_id
-    orders = ev.loc[is_p, ["event_id", "created_at", "traffic_source", "_last_order_no"]].copy()
-    last_no = orders["_last_order_no"].fillna(0).astype(np.int64)
-    orders["purchase_number"] = last_no + purchases + np.arange(1, len(orders) + 1)
-    orders["purchase_date"] = pd.to_datetime(orders["created_at"]).dt.date
-    orders["kind"] = "order"
-    orders["customer_id"] = customer_id
-    out = pd.concat([sess, orders.drop(columns=["created_at", "_last_order_no"])], ignore_index=True)
-    for c in OUTPUT_SCHEMA.fieldNames():
-        if c not in out.columns:
-            out[c] = None
-    yield out[OUTPUT_SCHEMA.fieldNames()]
 
+def orders_of(numbered: DataFrame, orders: DataFrame) -> DataFrame:
+    """One order per purchase; every purchase closes a session, so its place among the customer's purchases is the session's number."""
+    bought = numbered.where(F.col("event_type") == ev.PURCHASE)
+    return bought.join(ev.last_purchase_numbers(orders), "customer_id", "left").select(
+        "event_id", "customer_id", F.to_date("created_at").alias("purchase_date"),
+        (F.coalesce("_last", F.lit(0)) + F.col("session_no")).cast("int").alias("purchase_number"), "traffic_source",
+        F.lit(None).cast("decimal(12,2)").alias("total_amount"), ev.order_id_for_event("event_id").alias("order_id"))
 
-def session_updates(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Stateful per-customer replay of a click-event stream into session snapshots and order rows.
 
-    ``orders`` (static) supplies each customer's largest stored purchase number; a stream-static join
-    attaches it to the events before the state step.  The state function is shipped by value, so
-    executors need only pandas and numpy, not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    last = orders.groupBy("customer_id").agg(F.max("purchase_number").alias("_last_order_no"))
-    keyed = events.join(last, "customer_id", "left").select(*INPUT_COLUMNS)
-    return keyed.groupBy("customer_id").applyInPandasWithState(
-        advance, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def whole_sessions(parts: DataFrame) -> DataFrame:
+    """Sessions from the parts that the batches stored; closed ones have the id of the order that closed them."""
+    sums = ["pages_viewed", "wishlist_items", "cart_items"]
+    sessions = parts.groupBy("customer_id", "session_no").agg(
+        F.min("first_event_id").alias("first_event_id"), F.min_by("started_at", "first_event_id").alias("started_at"),
+        *[F.sum(c).cast("int").alias(c) for c in sums], F.max("closing_event_id").alias("closing_event_id"),
+        F.max_by("session_date", "closing_event_id").alias("session_date"))
+    return sessions.withColumn("interaction_score", ev.session_score(*[F.col(c) for c in sums])).select(
+        *ev.SESSION_COLUMNS, ev.order_id_for_event("closing_event_id").alias("order_id"))

@@ -8,7 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.skew import prefix_count
-from basketcast.operators import events
+from basketcast.operators import event_purchases, events, features
+from basketcast.plans import events as jobs
+from basketcast.plans.history import history_of
+from basketcast.sources import Tables
 
 EVENT_SCHEMA = ("event_id bigint, customer_id string, event_type string, product_id string, quantity int, "
                 "session_id string, device string, traffic_source string, search_keyword string, metadata string, "
@@ -43,9 +46,6 @@ def test_prefix_count_splits_hot_keys_exactly(spark):
 def test_purchases_in_the_log_count_as_history(spark, sf001):
     # made-up events: a customer with stored orders buys one catalogue product and one unknown one, a new customer buys once,
     # and a third only looks
-    from basketcast.operators import event_purchases, features
-    from basketcast.plans.history import history_of
-    from basketcast.sources import Tables
     t = Tables(spark, sf001)
     before = features.snapshot_features(history_of(t)).where("cum_orders_so_far > 3").orderBy("customer_id").first()
     product = t.product_dim.orderBy("product_id").first()
@@ -64,7 +64,6 @@ def test_purchases_in_the_log_count_as_history(spark, sf001):
 
 
 def test_second_run_stores_no_event_purchase_again(spark, sf001, scratch):
-    from basketcast.plans import events as jobs
     sizes = []
     for _ in range(2):
         orders = jobs.event_orders(spark, sf001, out_dir=scratch).count()

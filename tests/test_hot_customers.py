@@ -10,7 +10,7 @@ from basketcast.plans.history import history_of
 from basketcast.sources import Tables
 
 COLUMNS = ["customer_id", "order_item_id", "session_id", "_pos", "prev_purchase_date", "next_category",
-           "next_subcategory", "next_product_name", "next_product_id"] + features.FEATURE_COLUMNS
+           "next_subcategory", "next_product_name", "next_product_id", "next_purchase_date"] + features.FEATURE_COLUMNS
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -5,10 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from decimal import Decimal
 
-from basketcast.operators import segments
-from basketcast.plans import loads
+import pytest
+from pyspark.sql import functions as F
+
+from basketcast.operators import etl, segments
+from basketcast.operators.purchases import receipts
+from basketcast.plans import analytics, loads
+from basketcast.plans import etl as load_jobs
+from basketcast.plans import events as event_jobs
+from basketcast.sinks.store import TableStore
 from basketcast.sources import Tables
+from basketcast.sources.export import BROKEN_LINE, read_export_csv, with_dates, write_export_csv
+from basketcast.sources.schemas import SCHEMAS
 
 
 def test_star_load_is_idempotent(spark, sf001, scratch):
@@ -45,17 +55,15 @@ def test_prediction_sink_json_round_trips(spark, sf001, scratch):
 
 
 def test_segments_append_stamped_and_pending(spark, sf001, scratch):
-    from basketcast.plans import analytics
-    path = os.path.join(scratch, "segments")
-    segs = analytics.store_customer_segments(spark, sf001, path, "v-test", dt.datetime(2025, 1, 2))
-    stored = spark.read.parquet(path)
-    assert stored.count() == segs.count()
-    assert stored.where("campaign_dispatched or model_version != 'v-test'").count() == 0
+    segs = analytics.customer_segments(spark, sf001, scratch, dt.datetime(2025, 1, 2))
+    stored = spark.read.parquet(os.path.join(scratch, "tables", "segment_log"))
+    assert stored.count() == segs.count() == stored.select("segment_id").distinct().count()
+    assert stored.where("campaign_dispatched or model_version is null or created_at <> timestamp_ntz '2025-01-02'").count() == 0
+    known = Tables(spark, sf001).segment_log
+    assert stored.join(known, "segment_id").count() == 0
 
 
 def test_export_csv_strict_and_lenient(spark, scratch):
-    from basketcast.sources.export import read_export_csv, with_parsed_dates
-    from basketcast.sources.schemas import SCHEMAS
     header = ",".join(SCHEMAS["purchase_export"].fieldNames())
     # made-up export rows: one valid date, one impossible calendar date
     blank = "," * (len(SCHEMAS["purchase_export"].fieldNames()) - 8)
@@ -64,15 +72,13 @@ def test_export_csv_strict_and_lenient(spark, scratch):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
     df = read_export_csv(spark, path)
-    lenient = {r["order_id"]: r["purchase_day"] for r in with_parsed_dates(df, strict=False).collect()}
+    lenient = {r["order_id"]: r["purchase_date"] for r in with_dates(df).collect()}
     assert lenient["O1"] == dt.date(2024, 2, 28) and lenient["O2"] is None
-    import pytest
     with pytest.raises(Exception):
-        with_parsed_dates(df, strict=True).collect()
+        with_dates(df, strict=True).collect()
 
 
 def test_auto_created_customers_rerun_adds_nothing(spark, sf001, scratch):
-    from basketcast.plans import events as event_jobs
     first = event_jobs.auto_created_customers(spark, sf001, scratch).count()
     again = event_jobs.auto_created_customers(spark, sf001, scratch).count()
     assert first > 0 and again == 0
@@ -100,9 +106,6 @@ def test_recorded_purchases_are_stored_once(spark, sf001, scratch):
 
 def test_receipts_of_conflicts_repeats_and_first_records(spark):
     # made-up records: a known line again, the known order by another customer, a new line for it, then a new order named by two customers
-    from decimal import Decimal
-    from basketcast.operators.purchases import receipts
-    from basketcast.sources.schemas import SCHEMAS
 
     def frame(table, *rows):
         names = SCHEMAS[table].fieldNames()
@@ -115,7 +118,6 @@ def test_receipts_of_conflicts_repeats_and_first_records(spark):
     records = frame("purchase_export", record("A", "O1", "P1", 1), record("B", "O1", "P2", 1), record("A", "O1", "P3", 1, "S1"),
                     record("B", "O2", "P1", 2, "S2"), record("C", "O2", "P1", 3, "S3"), record("B", "O2", "P2", 4, "S2"))
     known = {"order_id": "O1", "product_id": "P1", "quantity": 1, "unit_price": Decimal("5.00"), "discount_pct": Decimal("0.00")}
-    from pyspark.sql import functions as F
     decided = receipts(records.withColumn("record", F.monotonically_increasing_id()), frame("shopper_dim", {"customer_id": "A"}),
                        frame("order_facts", {"order_id": "O1", "customer_id": "A"}), frame("order_line_facts", known), frame("session_facts"))
     got = {(r.customer_id, r.order_id, r.product_id): (r.status, r.new_customer, r.new_order, r.new_session) for r in decided.collect()}
@@ -125,15 +127,12 @@ def test_receipts_of_conflicts_repeats_and_first_records(spark):
 
 
 def test_campaign_cycle_leaves_no_segment_waiting(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-    from basketcast.operators import segments
-    from basketcast.plans import analytics
     sent = loads.campaign_cycle(spark, sf001, out_dir=scratch)
     table = spark.read.parquet(f"{scratch}/segment_log/version=2")
     assert segments.waiting(table).count() == 0
     assert table.select("segment_id").distinct().count() == table.count()
     assert sent.where("is_new").count() == analytics.segment_summary(spark, sf001).first().total_customers
-    before = loads.Tables(spark, sf001).segment_log
+    before = Tables(spark, sf001).segment_log
     dispatched = before.where("campaign_dispatched")
     assert dispatched.join(table, [dispatched[c].eqNullSafe(table[c]) for c in before.columns], "left_anti").count() == 0
     members = segments.waiting(before).select(F.sum(F.size(F.array_distinct("customer_ids")))).first()[0]
@@ -146,10 +145,7 @@ def test_campaign_cycle_leaves_no_segment_waiting(spark, sf001, scratch):
 
 def test_sends_are_known_by_the_name_of_their_campaign(spark, sf001, scratch):
     # made-up send, stored under the second of two campaigns that share a name: the load must not store it again
-    from pyspark.sql import functions as F
-    from basketcast.operators import etl
-    from basketcast.sinks.store import TableStore
-    t = loads.Tables(spark, sf001)
+    t = Tables(spark, sf001)
     shared = t.campaign_dim.groupBy("campaign_name").agg(F.count("*").alias("n"), F.max("campaign_id").alias("campaign_id")).where("n > 1")
     send = etl.load_campaign_interactions(etl.valid_export(t.purchase_export)).join(shared, "campaign_name").orderBy("customer_id", "sent_at").limit(1)
     plain = {r.table_name: r.rows_inserted for r in loads.star_load(spark, sf001, out_dir=f"{scratch}/plain").collect()}
@@ -157,3 +153,40 @@ def test_sends_are_known_by_the_name_of_their_campaign(spark, sf001, scratch):
         "interaction_id": F.lit(-1).cast("long"), "created_at": F.col("sent_at")}))
     known = {r.table_name: r.rows_inserted for r in loads.star_load(spark, sf001, out_dir=f"{scratch}/known").collect()}
     assert known["campaign_interactions"] < plain["campaign_interactions"]
+
+
+def test_csv_files_keep_every_text(spark, scratch):
+    # made-up texts that a plain CSV file would change
+    texts = ['a, "b"', "back\\slash\\", "line\nbreak\r\n", "  spaces  ", "null", "NaN", "Ñandú 日本", '"', "\\\"", "", None, "'", "a\tb", ","]
+    rows = [(f"C{i}", text, 0.1 + i, None if i % 2 else float("nan")) for i, text in enumerate(texts)]
+    small = spark.createDataFrame(rows, "customer_id string, product_name string, price double, discount double")
+    export = small.select(*[(F.col(f.name) if f.name in small.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                            for f in SCHEMAS["purchase_export"]])
+    write_export_csv(export, f"{scratch}/csv")
+    back = read_export_csv(spark, f"{scratch}/csv")
+    found = back.collect()
+    assert all(r[BROKEN_LINE] is None for r in found)
+    got = {r.customer_id: (r.product_name, r.price, str(r.discount)) for r in found}
+    assert got == {c: (text or None, price, str(discount)) for c, text, price, discount in rows}
+
+
+def test_load_takes_csv_files_and_sets_broken_lines_aside(spark, sf001, scratch):
+    write_export_csv(Tables(spark, sf001).purchase_export, f"{scratch}/csv")
+    names = SCHEMAS["purchase_export"].fieldNames()
+    with open(f"{scratch}/csv/more.csv", "w", encoding="utf-8") as file:  # a made-up line whose age is no number
+        file.write(",".join(names) + "\nC1,old" + "," * (len(names) - 2) + "\n")
+    from_files = loads.star_load(spark, sf001, f"{scratch}/a", csv_path=f"{scratch}/csv").collect()
+    assert from_files == loads.star_load(spark, sf001, f"{scratch}/b").collect()
+    assert [r[0][:6] for r in spark.read.parquet(f"{scratch}/a/broken_lines").collect()] == ["C1,old"]
+
+
+@pytest.mark.parametrize("job, table", [
+    (load_jobs.load_dim_customers, "shopper_dim"), (load_jobs.load_dim_products, "product_dim"), (load_jobs.load_dim_campaigns, "campaign_dim"),
+    (load_jobs.load_fact_orders, "order_facts"), (load_jobs.load_order_items, "order_line_facts"), (load_jobs.load_sessions, "session_facts"),
+    (load_jobs.load_campaign_interactions, "campaign_touches")])
+def test_load_jobs_append_once(spark, sf001, scratch, job, table):
+    first = job(spark, sf001, scratch)
+    stored = spark.read.parquet(f"{scratch}/tables/{table}").count()
+    assert stored == first.where("inserted").count() if "inserted" in first.columns else stored > 0
+    job(spark, sf001, scratch)
+    assert spark.read.parquet(f"{scratch}/tables/{table}").count() == stored

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.modeling import ranker
+from basketcast.modeling import category, ranker
 from basketcast.plans import analytics, modeling
+from basketcast.sources.schemas import SCHEMAS
+from basketcast.streaming import rescoring
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +33,6 @@ def test_category_model_laws(spark, sf001, prepared, scratch):
 
 def test_probabilities_sum_to_one(prepared):
     from pyspark.ml.functions import vector_to_array
-    from basketcast.modeling import category
     model = category.fit(prepared.train)
     sums = model.transform(prepared.test).select(F.aggregate(vector_to_array("probability"), F.lit(0.0),
                                                              lambda a, x: a + x).alias("s"))
@@ -75,3 +78,57 @@ def test_batch_predict_covers_every_customer(spark, sf001, scratch):
     assert warm.where(F.col("predicted_next_category").isNull()).count() == 0
     cold = out.where(F.col("is_cold_start"))
     assert cold.where(F.col("cold_start_strategy") != "demographic_popularity").count() == 0
+
+
+def test_scoring_fits_nothing_when_models_are_stored(spark, sf001, scratch, monkeypatch):
+    model_dir = modeling.train_scorer(spark, sf001, f"{scratch}/models")
+
+    def no_fit(*args, **kwargs):
+        raise AssertionError("a model was fitted")
+
+    monkeypatch.setattr(category, "fit", no_fit)
+    monkeypatch.setattr(ranker, "fit", no_fit)
+    run_time = dt.datetime(2025, 3, 1, 12)
+    first = modeling.batch_predict(spark, sf001, f"{scratch}/out", as_of=run_time, model_dir=model_dir)
+    assert first.count() > 0
+    soon = modeling.batch_predict(spark, sf001, f"{scratch}/out", True, run_time + dt.timedelta(hours=23), model_dir)
+    assert soon.count() == 0
+    later = modeling.batch_predict(spark, sf001, f"{scratch}/out", True, run_time + dt.timedelta(hours=25), model_dir)
+    assert later.count() == first.count()
+    asked = modeling.predict_customers(spark, sf001, first.select("customer_id").limit(5), out_dir=f"{scratch}/asked", model_dir=model_dir)
+    assert asked.where("status = 'ok'").count() == 5
+    segments = spark.read.parquet(f"{scratch}/asked/tables/segment_log")
+    assert segments.count() > 0 and segments.where("segment_id is null").count() == 0
+
+    # made-up events: one customer buys a catalogue product, another only looks at one
+    rescored = [r.customer_id for r in first.orderBy("customer_id").limit(2).collect()]
+    product = modeling.Tables(spark, sf001).product_dim.first().product_id
+    names = SCHEMAS["shopper_events"].fieldNames()
+    events = [{"event_id": i, "customer_id": c, "event_type": t, "product_id": product, "created_at": run_time}
+              for i, (c, t) in enumerate(zip(rescored, ("purchase", "product_view")))]
+    spark.createDataFrame([tuple(e.get(n) for n in names) for e in events], SCHEMAS["shopper_events"]).write.parquet(f"{scratch}/events")
+    scorer = modeling.Scorer.load(spark, sf001, model_dir)
+    stored = rescoring.rescore_on_purchase(spark, scorer, f"{scratch}/events", f"{scratch}/stream")
+    assert [(r.customer_id, r.predicted_at) for r in spark.read.parquet(stored).collect()] == [(rescored[0], run_time)]
+
+
+def test_retrained_model_sees_no_later_purchase(spark, sf001, scratch):
+    months = modeling.retraining_run(spark, sf001, model_dir=scratch).orderBy("month").collect()
+    assert not months[0]["retrain"] and all(0 <= r["top1_accuracy"] <= r["top3_accuracy"] <= 1 for r in months)
+    assert [r["retrain"] for r in months] == [months[0]["top1_accuracy"] - r["top1_accuracy"] > 0.05 for r in months]
+    rows = spark.createDataFrame([("C1", "2024-05-01", "2024-06-30"), ("C2", "2024-06-30", "2024-07-01"), ("C3", "2023-06-30", "2023-08-01"),
+                                  ("C4", "2023-07-01", "2023-08-01")], "customer_id string, purchase_date string, next_purchase_date string")
+    dated = rows.withColumns({c: F.col(c).cast("date") for c in ("purchase_date", "next_purchase_date")})
+    assert {r.customer_id for r in modeling.training_window(dated, "2024-07-01").collect()} == {"C1", "C4"}
+    stored = category.CategoryModel.load(spark, f"{scratch}/until-2024-07-01")
+    assert all((stored.codes.where(F.col("column_name") == c).where("value = 'Unknown'").count() == 1) for c in ("city", "search_keyword"))
+
+
+def test_ranker_rounds_gain_on_validation_queries(spark):
+    # made-up queries whose positive is told by its rating; popularity speaks against it
+    rows = [(q, f"P{k}", int(k == 0), float(5 - k), float(k)) for q in range(60) for k in range(5)]
+    few = spark.createDataFrame(rows, "query_id long, product_id string, label int, avg_rating double, popularity double")
+    pairs = few.select("*", *[F.lit(0.0).alias(c) for c in ranker.RANK_FEATURES if c not in few.columns])
+    found, weights = ranker.fit_for_ndcg(pairs.where("query_id < 40"), pairs.where("query_id >= 40"))
+    assert found == 1.0 > ranker.ndcg(pairs, ranker.popularity_weights())
+    assert ranker.ndcg(pairs, weights) == 1.0

@@ -52,7 +52,7 @@ def test_exact_medians_match_a_sort(spark):
     # made-up values: many ties, an even and an odd count, one all-null column
     rows = [(float(rng.randint(0, 50)), rng.random() * 1000 if i < 999 else None, None) for i in range(1000)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    got = exact_medians(df, ["a", "b", "c"], accuracy=50)
+    got = exact_medians(df, ["a", "b", "c"], parts=7)
     for name, idx in [("a", 0), ("b", 1)]:
         vals = sorted(r[idx] for r in rows if r[idx] is not None)
         n = len(vals)

@@ -49,6 +49,9 @@ def test_sessions_any_split_and_restart(spark, sf001, scratch):
     got = jobs.stream_sessions(spark, data, out, max_files_per_trigger=1)
     want = batch.event_sessions(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    closed = jobs.read_sessions(spark, out).where("closing_event_id is not null")
+    orders = spark.read.parquet(os.path.join(out, "orders"))
+    assert closed.join(orders, ["order_id", "customer_id"]).count() == closed.count() == orders.count()
 
 
 def test_event_processing_matches_batch(spark, sf001, scratch):
