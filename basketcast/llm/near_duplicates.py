@@ -7,9 +7,9 @@ alike form a region; the regions of longer common prefixes lie inside those of s
 document is compared with one common partner, and those with the most regions in common come first.  Documents
 that are already connected need no further comparison, so a region of very many near copies takes about one
 comparison per document.  Small regions then have all their unconnected pairs compared; large ones see a few rounds
-with other partners.  Where a region stays crowded, as with documents that share one long passage, its documents are
-sorted anew by longer prefixes, which part them, in so many more trees that similar documents still meet.  Only what is
-crowded and unconnected at the greatest depth is compared block by block.
+with other partners.  Where a region stays crowded, as with documents that share one long passage, it is sorted anew in many more orders
+whose common prefixes are longer, and longer again where that still leaves a crowd.  Those neighbours of different components whose
+signatures agree well enough are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.components import connect
+from basketcast.llm.vectors import search_places
 from basketcast.llm.words import MIXERS, Words, scramble, shingles, split_words
 from basketcast.session import materialize
 
@@ -31,13 +32,16 @@ SHARED_PERCENT = 80
 TREES = 16
 DEPTHS = (4, 8)
 HASHES = TREES * DEPTHS[0]
-DEEPER = (8, 12, 16)
+DEEPER = (8, 16)  # lengths of the prefixes in crowded regions, in steps of eight
 MISSED = 0.0002  # chance that two documents at SHARED_PERCENT share no region
 ROUNDS = 3
 SALTS = 3
 SMALL_REGION = 16
 BLOCK = 500
-COLUMNS = 8192
+MARKS = 128  # values of a signature that tells neighbours in crowded regions, a byte each
+AGREEING = 86  # of these agree for all but about one in 6000 pairs at SHARED_PERCENT
+CROWD = 500
+AT_ONCE = 20_000
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -160,92 +164,80 @@ def _all_unconnected(crowds: DataFrame) -> DataFrame:
             .select("doc", "partner").distinct())
 
 
-def _deeper_regions(crowds: DataFrame, texts: DataFrame, depth: int, size: int) -> DataFrame:
-    """Members (region, doc) of the regions in which the documents of ``crowds`` have signatures with ``depth`` equal first values.
+def _orders(depth: int) -> int:
+    """Sorted orders it takes to miss a link no more than ``MISSED`` when neighbours must have ``depth`` equal first values."""
+    return ceil(log(MISSED) / log(1 - (SHARED_PERCENT / 100) ** depth))
 
-    Longer prefixes are equal less often, so there are as many trees as it takes to miss similar documents no more than ``MISSED``.
-    """
-    trees = ceil(log(MISSED) / log(1 - (SHARED_PERCENT / 100) ** depth))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                values = signatures(shingle_sets(split_words(part.column(1), lower=True), size), trees * depth).reshape(-1, trees, depth)
-                keys = np.broadcast_to(np.arange(trees, dtype=np.uint64) + np.uint64(100_000 * depth), values.shape[:2])
-                for k in range(depth):
-                    keys = scramble(keys + values[:, :, k])
-                yield pa.RecordBatch.from_pydict({
-                    "region": keys.ravel().view(np.int64), "doc": np.repeat(part.column(0).to_numpy(), trees)})
-
-    members = materialize(texts.join(crowds.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                          .select("doc_id", "text").mapInArrow(place, "region long, doc long"), "deeper-regions")
-    return members.join(members.groupBy("region").count().where("count > 1").select("region"), "region")
-
-
-def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Number of common elements of every set on the left with every set on the right."""
-    known = np.intersect1d(np.concatenate(left), np.concatenate(right))
-    places = [[np.searchsorted(known, s[np.isin(s, known, assume_unique=True)]) for s in side] for side in (left, right)]
-    total = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(known), COLUMNS):
-        tables = []
-        for side in places:
-            table = np.zeros((len(side), COLUMNS), np.float32)
-            for row, at in zip(table, side):
-                row[at[(at >= start) & (at < start + COLUMNS)] - start] = 1
-            tables.append(table)
-        total += tables[0] @ tables[1].T
-    return total.astype(np.int64)
-
-
-def _compare_crowds(crowds: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Links (a, b) between documents of large regions that are not connected yet.
-
-    Regions with common documents form one crowd.  Its documents outside the largest component are held in blocks of about
-    ``BLOCK``, and all documents of the crowd pass by each block.  Of a document's links within a block only as many are
-    returned as connect the same documents.
+def neighbours(marks: np.ndarray, roots: np.ndarray, crowd: int = CROWD) -> set[tuple[int, int]]:
+    """Pairs of rows of ``marks`` (a signature each) from different components that agree well enough to be a link.
+
+    Rows are sorted by ever other values of their signatures.  In each order those with a common prefix are neighbours; where more
+    than ``crowd`` rows have one, only longer prefixes count.
     """
-    heads = crowds.groupBy("region").agg(F.min("doc").alias("head"))
-    joined = connect(crowds.join(heads, "region").select(F.col("doc").alias("a"), F.col("head").alias("b")))
-    members = (crowds.select("doc", "root").distinct().join(joined.select(F.col("node").alias("doc"), F.col("root").alias("crowd")), "doc"))
-    members = materialize(members, "crowds")
-    main = members.groupBy("crowd", "root").count().groupBy("crowd").agg(
-        F.max_by("root", F.struct("count", "root")).alias("main"), F.sum("count").alias("n"))
-    minor = members.join(main, "crowd").where("root <> main")
-    blocks = minor.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
-    held = minor.join(blocks, "crowd").select("crowd", F.pmod(F.xxhash64("doc"), "n_blocks").alias("block"), F.lit(0).alias("role"), "doc")
-    passing = members.join(blocks, "crowd").select(
-        "crowd", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block"), F.lit(1).alias("role"), "doc")
-    rows = (held.unionByName(passing).withColumnRenamed("doc", "doc_id").join(texts, "doc_id")
-            .select("crowd", "block", "role", "doc_id", "text")
-            .repartition("crowd", "block").sortWithinPartitions("crowd", "block", "role"))
+    draw, found = np.random.default_rng(4), set()
+
+    def compare(rows: np.ndarray) -> None:
+        """Compare the rows outside the largest component with all others."""
+        names, own, counts = np.unique(roots[rows], return_inverse=True, return_counts=True)
+        for row in rows[own != counts.argmax()] if len(names) > 1 else ():
+            near = rows[((marks[rows] == marks[row]).sum(axis=1) >= AGREEING) & (roots[rows] != roots[row])]
+            found.update((min(row, other), max(row, other)) for other in near.tolist())
+
+    open_rows = np.arange(len(marks))
+    for depth in (0, *DEEPER):
+        crowded = []
+        for _ in range(_orders(depth) if depth else 1):
+            prefix = np.ascontiguousarray(marks[open_rows][:, draw.permutation(MARKS)[:depth]])
+            group = np.unique(prefix.view(np.uint64), axis=0, return_inverse=True)[1] if depth else np.zeros(len(open_rows), int)
+            order = np.argsort(group, kind="stable")
+            for part in np.split(open_rows[order], np.flatnonzero(np.diff(group[order])) + 1):
+                if len(part) > crowd and depth != DEEPER[-1]:
+                    crowded.append(part)
+                elif len(part) > 1:
+                    compare(part)
+        if not crowded:
+            break
+        open_rows = np.unique(np.concatenate(crowded))
+    return found
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sets = None, [], []
+
+def _in_crowds(crowds: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Pairs (doc, partner) to compare in regions that stay crowded."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(start, BLOCK)
-                own = shingle_sets(split_words(part.column("text"), lower=True), size)
-                crowd, block, role, doc = (part.column(name).to_numpy() for name in ("crowd", "block", "role", "doc_id"))
-                edges = np.flatnonzero((np.diff(crowd) != 0) | (np.diff(block) != 0) | (np.diff(role) != 0)) + 1
-                links = set()
-                for low, high in zip([0, *edges], [*edges, len(doc)]):
-                    if role[low] == 0:
-                        if group != (crowd[low], block[low]):
-                            group, ids, sets = (crowd[low], block[low]), [], []
-                        ids += doc[low:high].tolist()
-                        sets += own[low:high]
-                        continue
-                    shared = _shared_counts(own[low:high], sets)
-                    sizes = np.array([len(s) for s in own[low:high]])[:, None] + np.array([len(s) for s in sets])
-                    for row, similar in zip(doc[low:high].tolist(), 100 * shared >= SHARED_PERCENT * (sizes - shared)):
-                        chain = [row, *(ids[k] for k in np.flatnonzero(similar))]
-                        links.update((a, b) for a, b in zip(chain, chain[1:]) if a != b)
-                yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()),
-                                                  "b": pa.array([b for _, b in links], pa.int64())})
+            for start in range(0, batch.num_rows, 2000):
+                part = batch.slice(start, 2000)
+                values = signatures(shingle_sets(split_words(part.column(1), lower=True), size), MARKS)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([row.tobytes() for row in scramble(values).astype(np.uint8)],
+                                                                           pa.binary())], names=["doc", "marks"])
 
-    return rows.mapInArrow(compare, "a long, b long")
+    def search(rows: pa.Table, others: pa.Table) -> pa.Table:
+        both = pa.concat_tables([rows, others])
+        docs, first = np.unique(both.column("vec_id").to_numpy(), return_index=True)
+        marks = np.frombuffer(b"".join(both.column("marks").to_pylist()), np.uint8).reshape(-1, MARKS)[first]
+        found = np.array(sorted(neighbours(marks, both.column("root").to_numpy()[first])), int).reshape(-1, 2)
+        return pa.table({"doc": docs[found[:, 0]], "partner": docs[found[:, 1]]})
+
+    marked = texts.join(crowds.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
+        "doc_id", "text").mapInArrow(mark, "doc long, marks binary")
+    rows = materialize(crowds.join(marked, "doc").select(F.col("region").alias("place"), F.col("doc").alias("vec_id"), "root", "marks"),
+                       "crowded-regions")
+    return search_places(rows, rows, AT_ONCE, search, "doc long, partner long", AT_ONCE).distinct()
+
+
+def _join_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (node, root) after new ``links`` (a, b): only the components that they touch are connected anew."""
+    def root_of(end: str) -> DataFrame:
+        return roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
+
+    named = links.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left").select(
+        F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    joined = connect(named)
+    moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left").select(
+        "node", F.coalesce("new", "root").alias("root"))
+    return materialize(moved.unionByName(joined.join(roots, "node", "left_anti")), "components")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
@@ -267,25 +259,17 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
         .join(crowds.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
         "compared-texts")
 
-    links = None
     roots = crowds.select(F.col("doc").alias("node"), F.col("doc").alias("root")).limit(0)
-    for turn in range(ROUNDS + len(DEEPER) + 1):
+    for turn in range(ROUNDS + 1):
         crowds = materialize(_unconnected(crowds, roots), "open-regions")
-        if ROUNDS <= turn < ROUNDS + len(DEEPER) and not crowds.isEmpty():
-            crowds = materialize(_unconnected(_deeper_regions(crowds, texts, DEEPER[turn - ROUNDS], size), roots), "open-regions")
         if crowds.isEmpty():
             break
-        if turn < ROUNDS + len(DEEPER):
-            pairs = _with_common_partner(crowds if turn == 0 else crowds.where("not small"), turn)
-            if turn > 0:
-                pairs = pairs.unionByName(_all_unconnected(crowds.where("small"))).distinct()
-                crowds = crowds.where("not small")
-            found = materialize(_confirm(materialize(pairs, "compared-pairs"), texts, size), "links")
-        else:
-            found = materialize(_compare_crowds(crowds, texts, size), "links")
-        links = found if links is None else links.unionByName(found)
-        roots = connect(links)
-        crowds = crowds.select("region", "doc")
+        large = crowds if turn == 0 else crowds.where("not small")
+        pairs = _with_common_partner(large, turn) if turn < ROUNDS else _in_crowds(large, texts, size)
+        if turn > 0:
+            pairs = pairs.unionByName(_all_unconnected(crowds.where("small"))).distinct()
+        roots = _join_components(roots, materialize(_confirm(materialize(pairs, "compared-pairs"), texts, size), "links"))
+        crowds = large.select("region", "doc")
 
     by_digest = firsts.join(roots.withColumnRenamed("node", "first"), "first", "left").select(
         "digest", F.coalesce("root", "first").alias("component_id"))

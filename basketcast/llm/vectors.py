@@ -45,7 +45,7 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def search_places(rows: DataFrame, queries: DataFrame, at_once: int, search: Callable[[pa.Table, pa.Table], pa.Table],
-                  schema: str) -> DataFrame:
+                  schema: str, queries_at_once: int = QUERIES_AT_ONCE) -> DataFrame:
     """Union of ``search(rows, queries)`` over the groups of all places.
 
     Both tables have the columns ``place`` and ``vec_id``.  Each query meets each row of its place exactly once.
@@ -56,7 +56,7 @@ def search_places(rows: DataFrame, queries: DataFrame, at_once: int, search: Cal
     def parts(table: DataFrame, most: int, name: str) -> DataFrame:
         return table.groupBy("place").agg(F.ceil(F.count("*") / most).alias(name))
 
-    grid = parts(rows, at_once, "row_parts").join(parts(queries, QUERIES_AT_ONCE, "query_parts"), "place")
+    grid = parts(rows, at_once, "row_parts").join(parts(queries, queries_at_once, "query_parts"), "place")
 
     def deal(table: DataFrame, own: str, other: str) -> DataFrame:
         copies: Column = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1))

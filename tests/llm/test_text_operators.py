@@ -16,7 +16,7 @@ import pytest
 from basketcast.llm.decontamination import find_passages
 from basketcast.llm.main_text import MARKED, MARKED_WEIGHT, extract_texts, page_text
 from basketcast.llm.mixing import mix_summary, mixed_documents, split_quotas
-from basketcast.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from basketcast.llm.near_duplicates import MARKS, drop_near_duplicates, near_duplicates, neighbours
 from basketcast.llm.personal_data import labeler_likelihoods, personal_data_report
 from basketcast.llm.quality import judge_documents
 from basketcast.llm.repeated_passages import exact_copies, repeat_report
@@ -251,3 +251,16 @@ def test_addresses_follow_lists_and_mined_rules(spark):
 @pytest.mark.parametrize("run", [repeat_report, near_duplicates, mix_summary, mixed_documents, personal_data_report])
 def test_empty_tables_give_empty_results(docs, run):
     assert run(docs.limit(0)).collect() == []
+
+
+def test_neighbours_in_a_crowd_are_those_that_agree():
+    # made-up signatures: all share half of their values, and every fourth follows the one before it closely
+    draw = np.random.default_rng(9)
+    marks = np.where(np.arange(MARKS) < MARKS // 2, 7, draw.integers(0, 256, (600, MARKS))).astype(np.uint8)
+    for row in range(3, 600, 4):
+        marks[row] = np.where(draw.random(MARKS) < 0.1, marks[row], marks[row - 1])
+    roots = np.arange(600)
+    roots[3] = roots[2]
+    found = neighbours(marks, roots, crowd=50)
+    assert found == {(row - 1, row) for row in range(7, 600, 4)}
+    assert found == neighbours(marks, roots, crowd=1000)
