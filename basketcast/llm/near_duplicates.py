@@ -214,7 +214,7 @@ def _in_crowds(crowds: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                                                                            pa.binary())], names=["doc", "marks"])
 
     def search(rows: pa.Table, others: pa.Table) -> pa.Table:
-        both = pa.concat_tables([rows, others])
+        both = pa.concat_tables([rows, others.select(rows.column_names)])
         docs, first = np.unique(both.column("vec_id").to_numpy(), return_index=True)
         marks = np.frombuffer(b"".join(both.column("marks").to_pylist()), np.uint8).reshape(-1, MARKS)[first]
         found = np.array(sorted(neighbours(marks, both.column("root").to_numpy()[first])), int).reshape(-1, 2)

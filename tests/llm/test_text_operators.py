@@ -264,3 +264,16 @@ def test_neighbours_in_a_crowd_are_those_that_agree():
     found = neighbours(marks, roots, crowd=50)
     assert found == {(row - 1, row) for row in range(7, 600, 4)}
     assert found == neighbours(marks, roots, crowd=1000)
+
+
+def test_documents_that_share_a_passage_are_told_apart(spark, monkeypatch):
+    # made-up texts: all share one long passage, pairs of them nearly everything; no region counts as small
+    monkeypatch.setattr("basketcast.llm.near_duplicates.SMALL_REGION", 1)
+    draw = random.Random(2)
+    passage = " ".join(f"shared{k}" for k in range(120))
+    texts = []
+    for k in range(80):
+        own = " ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(60))
+        texts += [f"{passage} {own}", f"{passage} {own} end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {k: k - k % 2 for k in range(160)}
