@@ -38,8 +38,8 @@ ROUNDS = 3
 SALTS = 3
 SMALL_REGION = 16
 BLOCK = 500
-MARKS = 128  # values of a signature that tells neighbours in crowded regions, a byte each
-AGREEING = 86  # of these agree for all but about one in 6000 pairs at SHARED_PERCENT
+MARKS = 512  # values of a signature that tells neighbours in crowded regions, a byte each
+AGREEING = 377  # of these agree for all but about one in 6000 pairs at SHARED_PERCENT
 CROWD = 500
 AT_ONCE = 20_000
 
@@ -169,20 +169,22 @@ def _orders(depth: int) -> int:
     return ceil(log(MISSED) / log(1 - (SHARED_PERCENT / 100) ** depth))
 
 
-def neighbours(marks: np.ndarray, roots: np.ndarray, crowd: int = CROWD) -> set[tuple[int, int]]:
-    """Pairs of rows of ``marks`` (a signature each) from different components that agree well enough to be a link.
+def neighbours(marks: np.ndarray, roots: np.ndarray, crowd: int = CROWD) -> dict[tuple[int, int], int]:
+    """Pairs of rows of ``marks`` (a signature each) from different components that agree well enough to be a link, with
+    the number of values that agree.
 
     Rows are sorted by ever other values of their signatures.  In each order those with a common prefix are neighbours; where more
     than ``crowd`` rows have one, only longer prefixes count.
     """
-    draw, found = np.random.default_rng(4), set()
+    draw, found = np.random.default_rng(4), {}
 
     def compare(rows: np.ndarray) -> None:
         """Compare the rows outside the largest component with all others."""
         names, own, counts = np.unique(roots[rows], return_inverse=True, return_counts=True)
         for row in rows[own != counts.argmax()] if len(names) > 1 else ():
-            near = rows[((marks[rows] == marks[row]).sum(axis=1) >= AGREEING) & (roots[rows] != roots[row])]
-            found.update((min(row, other), max(row, other)) for other in near.tolist())
+            agreeing = (marks[rows] == marks[row]).sum(axis=1)
+            near = (agreeing >= AGREEING) & (roots[rows] != roots[row])
+            found.update(((min(row, other), max(row, other)), n) for other, n in zip(rows[near].tolist(), agreeing[near].tolist()))
 
     open_rows = np.arange(len(marks))
     for depth in (0, *DEEPER):
@@ -203,7 +205,7 @@ def neighbours(marks: np.ndarray, roots: np.ndarray, crowd: int = CROWD) -> set[
 
 
 def _in_crowds(crowds: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Pairs (doc, partner) to compare in regions that stay crowded."""
+    """Pairs (doc, partner, agreeing) to compare in regions that stay crowded."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,14 +219,29 @@ def _in_crowds(crowds: DataFrame, texts: DataFrame, size: int) -> DataFrame:
         both = pa.concat_tables([rows, others.select(rows.column_names)])
         docs, first = np.unique(both.column("vec_id").to_numpy(), return_index=True)
         marks = np.frombuffer(b"".join(both.column("marks").to_pylist()), np.uint8).reshape(-1, MARKS)[first]
-        found = np.array(sorted(neighbours(marks, both.column("root").to_numpy()[first])), int).reshape(-1, 2)
-        return pa.table({"doc": docs[found[:, 0]], "partner": docs[found[:, 1]]})
+        found = neighbours(marks, both.column("root").to_numpy()[first])
+        ends = np.array(list(found), int).reshape(-1, 2)
+        return pa.table({"doc": docs[ends[:, 0]], "partner": docs[ends[:, 1]], "agreeing": pa.array(found.values(), pa.int64())})
 
     marked = texts.join(crowds.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
         "doc_id", "text").mapInArrow(mark, "doc long, marks binary")
     rows = materialize(crowds.join(marked, "doc").select(F.col("region").alias("place"), F.col("doc").alias("vec_id"), "root", "marks"),
                        "crowded-regions")
-    return search_places(rows, rows, AT_ONCE, search, "doc long, partner long", AT_ONCE).distinct()
+    return search_places(rows, rows, AT_ONCE, search, "doc long, partner long, agreeing long", AT_ONCE).distinct()
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """Of all pairs of each document only the one that agrees best: most documents find their component through it."""
+    both = pairs.unionByName(pairs.select(F.col("partner").alias("doc"), F.col("doc").alias("partner"), "agreeing"))
+    best = both.groupBy("doc").agg(F.max_by("partner", F.struct("agreeing", "partner")).alias("partner"))
+    return best.select(F.least("doc", "partner").alias("doc"), F.greatest("doc", "partner").alias("partner")).distinct()
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (doc, partner) whose ends are not connected yet."""
+    for end in ("doc", "partner"):
+        pairs = pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    return pairs.where(F.coalesce("doc_root", "doc") != F.coalesce("partner_root", "partner")).select("doc", "partner")
 
 
 def _join_components(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -260,15 +277,24 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
         "compared-texts")
 
     roots = crowds.select(F.col("doc").alias("node"), F.col("doc").alias("root")).limit(0)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """``roots`` after those of ``pairs`` that are similar enough were connected."""
+        return _join_components(roots, materialize(_confirm(materialize(pairs, "compared-pairs"), texts, size), "links"))
+
     for turn in range(ROUNDS + 1):
         crowds = materialize(_unconnected(crowds, roots), "open-regions")
         if crowds.isEmpty():
             break
         large = crowds if turn == 0 else crowds.where("not small")
-        pairs = _with_common_partner(large, turn) if turn < ROUNDS else _in_crowds(large, texts, size)
-        if turn > 0:
-            pairs = pairs.unionByName(_all_unconnected(crowds.where("small"))).distinct()
-        roots = _join_components(roots, materialize(_confirm(materialize(pairs, "compared-pairs"), texts, size), "links"))
+        pairs = _all_unconnected(crowds.where("small") if turn > 0 else crowds.limit(0))
+        if turn < ROUNDS:
+            pairs = pairs.unionByName(_with_common_partner(large, turn)).distinct()
+        else:
+            crowded = materialize(_in_crowds(large, texts, size), "crowded-pairs")
+            roots = linked(_closest(crowded))
+            pairs = pairs.unionByName(_apart(crowded, roots)).distinct()
+        roots = linked(pairs)
         crowds = large.select("region", "doc")
 
     by_digest = firsts.join(roots.withColumnRenamed("node", "first"), "first", "left").select(

@@ -262,7 +262,7 @@ def test_neighbours_in_a_crowd_are_those_that_agree():
     roots = np.arange(600)
     roots[3] = roots[2]
     found = neighbours(marks, roots, crowd=50)
-    assert found == {(row - 1, row) for row in range(7, 600, 4)}
+    assert set(found) == {(row - 1, row) for row in range(7, 600, 4)}
     assert found == neighbours(marks, roots, crowd=1000)
 
 
