@@ -205,7 +205,10 @@ def neighbours(marks: np.ndarray, roots: np.ndarray, crowd: int = CROWD) -> dict
 
 
 def _in_crowds(crowds: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Pairs (doc, partner, agreeing) to compare in regions that stay crowded."""
+    """Pairs (doc, partner, agreeing) to compare in regions that stay crowded.
+
+    Documents of one crowd mostly share many regions; a pair comes from the first region that both are in, and from no other.
+    """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,14 +222,17 @@ def _in_crowds(crowds: DataFrame, texts: DataFrame, size: int) -> DataFrame:
         both = pa.concat_tables([rows, others.select(rows.column_names)])
         docs, first = np.unique(both.column("vec_id").to_numpy(), return_index=True)
         marks = np.frombuffer(b"".join(both.column("marks").to_pylist()), np.uint8).reshape(-1, MARKS)[first]
-        found = neighbours(marks, both.column("root").to_numpy()[first])
+        place, own = both.column("place")[0].as_py(), [set(regions) for regions in both.column("regions").take(first).to_pylist()]
+        found = {(a, b): n for (a, b), n in neighbours(marks, both.column("root").to_numpy()[first]).items()
+                 if min(own[a] & own[b]) == place}
         ends = np.array(list(found), int).reshape(-1, 2)
         return pa.table({"doc": docs[ends[:, 0]], "partner": docs[ends[:, 1]], "agreeing": pa.array(found.values(), pa.int64())})
 
     marked = texts.join(crowds.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
         "doc_id", "text").mapInArrow(mark, "doc long, marks binary")
-    rows = materialize(crowds.join(marked, "doc").select(F.col("region").alias("place"), F.col("doc").alias("vec_id"), "root", "marks"),
-                       "crowded-regions")
+    regions = crowds.groupBy("doc").agg(F.collect_set("region").alias("regions"))  # at most one per tree and depth
+    rows = materialize(crowds.join(marked.join(regions, "doc"), "doc").select(
+        F.col("region").alias("place"), F.col("doc").alias("vec_id"), "root", "marks", "regions"), "crowded-regions")
     return search_places(rows, rows, AT_ONCE, search, "doc long, partner long, agreeing long", AT_ONCE).distinct()
 
 
