@@ -3,8 +3,8 @@
 A page is read as a sequence of words and tags.  Words score positive and tags negative; how much a tag costs is learned
 from pages whose text is known: a tag that mostly stands outside the text costs much, one inside it little.  One scan
 finds the stretch with the largest sum.  Elements that never hold an article's text, such as menus, forms, adverts or reader
-comments, are passed over wherever they stand.  An element that is only named like one in part, or that holds nearly all words of
-the page, stays and costs its stretch some words.
+comments, are passed over wherever they stand.  A form around most of the page only loses its fields.  An element that is only named
+like one in part, or that holds nearly all words of the page, stays; its first words do not count.
 """
 
 from __future__ import annotations
@@ -30,8 +30,11 @@ NAMES = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?
          r"newsletter|subscribe|signup|login|search|copyright|complementary|contentinfo|navigation)")
 BOILERPLATE = re.compile(rf"(?:^|\s){NAMES}(?:$|\s)", re.I)
 PARTLY = re.compile(rf"(?:^|[\s_-]){NAMES}(?:$|[\s_-])", re.I)
-MARKED, MARKED_WEIGHT = "!marked", -10.0
+MARKED, MARKED_WEIGHT, MOST_MARKS = "!marked", -1.0, 10
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADING_NAMES = re.compile(r"(?:^|\s)(?:header|masthead|banner)(?=$|\s)", re.I)  # on a heading these name the heading itself
 WRAPPER_PERCENT = 80
+FORM_PERCENT = 50
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", MARKED}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -49,14 +52,19 @@ def _after_raw(page: str, at: int, name: str) -> int:
     return close.end() if close else len(page)
 
 
-def _element(page: str, at: int, name: str) -> tuple[int, int]:
-    """Where the element ``name`` ends whose content starts at ``at``, and its number of words; without a name, the whole rest."""
+def _element(page: str, at: int, name: str, most: int | None = None) -> tuple[int, int]:
+    """Where the element ``name`` ends whose content starts at ``at``, and its number of words; without a name, the whole rest.
+
+    With ``most``, reading stops once that many words are found.
+    """
     depth, words = 1, 0
     enders, scopes = ENDED_BY.get(name, ((), ()))
     for found in MARKUP.finditer(page, at):
         if found.start() < at:
             continue
         words += len(page[at:found.start()].split())
+        if most is not None and words >= most:
+            return found.start(), words
         at, tag, closes = found.end(), (found[2] or "").lower(), bool(found[1])
         if tag in RAW and tag != name and not closes:
             at = _after_raw(page, at, tag)
@@ -90,14 +98,17 @@ def read_page(page: str) -> Iterator[tuple[str, str]]:
             continue
         if not found[1] and name not in EMPTY and name not in ("html", "body", "main", "article"):
             marks = " ".join(a or b or c for a, b, c in ATTRIBUTES.findall(found[3]))
+            if name in HEADINGS:
+                marks = HEADING_NAMES.sub("", marks)
             if name in PASSED_OVER or BOILERPLATE.search(marks):
                 end, inside = _element(page, at, name)
                 n_words = _element(page, 0, "")[1] if n_words is None else n_words
-                if name in PASSED_OVER or 100 * inside < WRAPPER_PERCENT * n_words:
+                least = FORM_PERCENT if name == "form" else WRAPPER_PERCENT
+                if name in PASSED_OVER - {"form"} or 100 * inside < least * n_words:
                     at = end
                     continue
             if PARTLY.search(marks):
-                yield MARKED, ""
+                yield from [(MARKED, "")] * min(MOST_MARKS, _element(page, at, name, MOST_MARKS)[1])
         yield f"{found[1]}{name}", ""
     if at < len(page):
         yield "", html.unescape(page[at:])
