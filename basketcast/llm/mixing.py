@@ -10,6 +10,8 @@ if all blocks had been shuffled and cut.  Everything random is a hash of ids and
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ MOST_REPEATS = 2
 BLOCKS = 4096
 BLOCK_DOCUMENTS = 100
 CLOSING_DOCUMENTS = 4
-SHARD_LEVELS = 5
+SHARD_LEVELS = 5  # at least; a shard is to have no more than about SHARD_WORDS
+SHARD_WORDS = 50_000_000
+SHARD_BLOCKS = 16
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -101,22 +105,25 @@ def split_quotas(quotas: DataFrame, levels: int = SHARD_LEVELS, seed: int = 0) -
         "shard", "q.source_no", "q.blocks")
 
 
-def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 0, row_key: Column | None = None) -> DataFrame:
     """Draw a mix from ``docs`` (doc_id, text, source): one row per row of ``docs``.
 
-    Returns doc_id, source, size (words of the text, null: 0), source_size, target (words that the source has to
-    supply) and shards: the output shard of every copy of the document that the mix takes, at most
+    Returns row_key (as given), doc_id, source, size (words of the text, null: 0), source_size, target (words that the source has
+    to supply) and shards: the output shard of every copy of the document that the mix takes, at most
     ``MOST_REPEATS``.  A text without words is taken with its block but adds nothing.  Rows that repeat a doc_id
     are drawn each for themselves.
     """
     key = F.xxhash64(F.lit(seed), "doc_id", "size")
     sizes = materialize(docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"),
+        F.col("doc_id").cast("long"), F.col("source").cast("string"), (F.lit(None).cast("string") if row_key is None else row_key).alias("row_key"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
         "document-sizes")
     targets = materialize(source_targets(sizes), "source-targets")
+    wanted_words = targets.agg(F.sum("target")).first()[0] or 1
+    levels = max(SHARD_LEVELS, ceil(log2(max(1, wanted_words / SHARD_WORDS))))
+    all_blocks = max(BLOCKS, SHARD_BLOCKS << levels)
     share = F.col("source_size") / F.greatest(F.sum("source_size").over(Window.partitionBy()), F.lit(1))
-    sources = targets.withColumn("n_blocks", F.ceil(F.least(BLOCKS * share, F.col("n_documents") / BLOCK_DOCUMENTS) + 0.5))
+    sources = targets.withColumn("n_blocks", F.ceil(F.least(all_blocks * share, F.col("n_documents") / BLOCK_DOCUMENTS) + 0.5))
     placed = (sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"])
               .withColumn("key", key).withColumn("block", F.pmod("key", "n_blocks")))
 
@@ -135,7 +142,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
         "copy < passes + if(wanted > 0, 1L, 0L)")
     permuted = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "source_no", "block", "copy"), "block", "copy")
     numbered = copies.withColumn("number", F.row_number().over(permuted).cast("long"))
-    quotas = split_quotas(copies.groupBy("source_no").agg(F.count("*").alias("blocks")), seed=seed)
+    quotas = split_quotas(copies.groupBy("source_no").agg(F.count("*").alias("blocks")), levels, seed)
     up_to = F.sum("blocks").over(Window.partitionBy("source_no").orderBy("shard"))
     seats = quotas.withColumn("last", up_to).select(
         "source_no", "shard", F.explode(F.expr("sequence(last - blocks + 1, last)")).alias("number"))
@@ -157,7 +164,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     last = last.withColumn("shards", F.when(F.col("taken"), F.col("shards"))
                            .otherwise(F.expr("slice(shards, 1, cast(passes as int))")))
     rest = placed.join(drawn.where("not (wanted > 0 and not whole)"), ["source_no", "block"])
-    columns = ["doc_id", "source", "size", "source_size", "target",
+    columns = ["row_key", "doc_id", "source", "size", "source_size", "target",
                F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards")]
     return rest.select(*columns).unionByName(last.select(*columns))
 
@@ -165,15 +172,15 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``.
 
-    Rows come shard by shard, in an order shuffled within the shard.
+    Rows come shard by shard, in an order shuffled within the shard.  Rows that repeat a doc_id, or have none, are taken each for
+    itself.
     """
-    mixed = mix_sources(docs, seed).select("doc_id", F.explode("shards").alias("_shard"))
-    per_id = mixed.groupBy("doc_id").agg(F.collect_list("_shard").alias("_shards"))
-    rows = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
-    return (docs.withColumn("_row", F.row_number().over(rows)).where("_row = 1").join(per_id, "doc_id")
-            .select(*docs.columns, F.posexplode("_shards").alias("_copy", "_shard"))
-            .repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "doc_id", "_copy"))
-            .select(*docs.columns))
+    key = F.concat_ws("-", F.col("doc_id").cast("string"), F.hex(F.xxhash64(*docs.columns)))  # equal for equal rows only
+    drawn = mix_sources(docs, seed, key).select(F.col("row_key").alias("key"), F.posexplode("shards").alias("copy", "shard"))
+    equal = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc")).withColumn("equal", equal).where("equal = 1")
+    return (rows.join(drawn, "key").repartition("shard")
+            .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "key", "copy")).select("doc.*"))
 
 
 def mix_summary(docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pytest
 from basketcast.llm.decontamination import find_passages
 from basketcast.llm.main_text import MARKED, MARKED_WEIGHT, extract_texts, page_text
 from basketcast.llm.mixing import mix_summary, mixed_documents, split_quotas
-from basketcast.llm.near_duplicates import MARKS, drop_near_duplicates, near_duplicates, neighbours
+from basketcast.llm.near_duplicates import MARKS, _confirm, drop_near_duplicates, near_duplicates, neighbours
 from basketcast.llm.personal_data import labeler_likelihoods, personal_data_report
 from basketcast.llm.quality import judge_documents
 from basketcast.llm.repeated_passages import exact_copies, repeat_report
@@ -97,15 +97,19 @@ def test_near_duplicates_match_all_pairs(docs, rows, size):
 
 def test_documents_with_a_common_passage_are_parted_by_longer_prefixes(spark, monkeypatch):
     # invented texts: all share half of their words, and each has one near copy
-    def compare_all(crowds, texts, size):
-        raise AssertionError("a crowd is compared with itself")
+    compared = []
 
-    monkeypatch.setattr("basketcast.llm.near_duplicates._compare_crowds", compare_all)
+    def count(pairs, texts, size):
+        compared.append(pairs.count())
+        return _confirm(pairs, texts, size)
+
+    monkeypatch.setattr("basketcast.llm.near_duplicates._confirm", count)
     draw = random.Random(11)
     passage = " ".join(f"p{k}" for k in range(60))
     texts = [f"{passage} {' '.join(f'w{draw.randrange(10**6)}' for _ in range(60))}" for _ in range(400)]
     docs = spark.createDataFrame([(k, texts[k % 400] + " end" * (k // 400)) for k in range(800)], "doc_id int, text string")
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {k: k % 400 for k in range(800)}
+    assert sum(compared) < 20 * 800  # of 319,600 pairs
 
 
 def test_token_files_round_trip(docs, rows, scratch):
@@ -237,6 +241,30 @@ def test_marked_elements_do_not_swallow_the_article(page):
     assert page_text(page.format(text), weights) == "\n".join([text.strip()] * 2)
 
 
+@pytest.mark.parametrize("page, lines", [
+    ("<body><nav>Home</nav><form action='/page.aspx'><input name=state><select><option>Pick</select><h1>Title</h1><p>{0}</p></form>",
+     ["Title", "{0}"]),
+    ("<h2 class=header>A heading</h2><p>{0}</p><h3 class='header'>Another one</h3><p>{0}</p>", ["A heading", "{0}", "Another one", "{0}"]),
+    ("<h1>Three word title</h1><div class='article-header-image'><img src=a></div><p>{0}</p>", ["Three word title", "{0}"]),
+    ("<p>{0}</p><div class='share-box'></div><p>The end.</p>", ["{0}", "The end."]),
+    ("<p>{0}</p><form><p>Get our letter</p><input name=mail></form>", ["{0}"]),
+    ("<p>{0}</p><div class='share-box'>Send to friends</div>", ["{0}"])])
+def test_short_parts_of_an_article_stay(page, lines):
+    text = "words of an article that is long enough to be found " * 3
+    weights = {"": -0.2, MARKED: MARKED_WEIGHT}
+    assert page_text(page.format(text), weights) == "\n".join(lines).format(text.strip())
+
+
+def test_mix_keeps_repeated_ids_and_clashing_columns(spark):
+    rows = [(k % 40 if k % 5 else None, f"text {k} " * 20, "web", k, k) for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copy int, shard int")
+    taken = mix_summary(docs)
+    mixed = mixed_documents(docs).collect()
+    assert {r.text for r in mixed} == {r[1] for r in rows}  # one and a half times all words: every text at least once
+    assert sum(len(words(r.text)) for r in mixed) == sum(r.taken for r in taken.collect())
+    assert all(r.text == f"text {r.shard} " * 20 and r._copy == r.shard for r in mixed)
+
+
 def test_addresses_follow_lists_and_mined_rules(spark):
     labelled = [(f"http://{'bad' if k % 2 else 'good'}.org/{'spam' if k % 2 else 'news'}/{k}", bool(k % 2)) for k in range(200)]
     pages = [(1, "https://WWW.Example.com/en/1"), (2, "http://a.example.com/en/"), (3, "http://x.net/es/?q#f"), (4, "http://bad.org/spam/7"),
