@@ -42,3 +42,12 @@ def test_snapshot_by_aggregation_equals_window(spark, sf001, odd_dir):
         a = features._snapshot_by_aggregation(h)
         w = features._snapshot_by_window(h)
         assert a.exceptAll(w).count() == 0 and w.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("job", [history_jobs.pit_features])
+def test_large_histories_are_dealt_into_tasks_of_bounded_size(spark, sf001, monkeypatch, job):
+    plain = job(spark, sf001)
+    monkeypatch.setattr(chunked_features, "ROWS_PER_TASK", 20)
+    dealt = job(spark, sf001)
+    assert dealt.rdd.getNumPartitions() >= Tables(spark, sf001).order_line_facts.count() // 20
+    assert dealt.exceptAll(plain).count() == 0 and plain.exceptAll(dealt).count() == 0
