@@ -6,31 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import net_amount
-from basketcast.operators.etl import export_order
 
 RECEIPT_COLUMNS = ["customer_id", "order_id", "product_id", "session_id", "quantity", "unit_price", "discount_pct", "net_amount",
                    "status", "new_customer", "new_order", "new_session"]
+DECIDING = ["record", "customer_id", "order_id", "product_id", "session_id", "quantity", "price", "discount"]
 LINE = ["order_id", "product_id", "quantity", "unit_price", "discount_pct"]
 
 
 def _first_of_missing(accepted: DataFrame, existing: DataFrame, key: str, flag: str) -> DataFrame:
     """Numbers of the records that are the first to name a ``key`` which ``existing`` lacks."""
     missing = accepted.where(F.col(key).isNotNull()).join(existing.select(key), key, "left_anti")
-    return missing.groupBy(key).agg(F.min_by("record", "place").alias("record")).select("record", F.lit(True).alias(flag))
+    return missing.groupBy(key).agg(F.min("record").alias("record")).select("record", F.lit(True).alias(flag))
 
 
 def receipts(records: DataFrame, customers: DataFrame, orders: DataFrame, lines: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Decide every row of ``records`` (valid export rows with a unique number in ``record``); keeps their columns.
+    """Decide every row of ``records`` (valid export rows, numbered in export order in ``record``) by its ``DECIDING`` columns.
 
     An order belongs to the customer that it is stored for, or else to that of its first record; a record that names another
     customer is a conflict.  A record whose order line is stored already is a repeat.  All others are to be stored, lines of
     known orders too.  The first record, conflicts aside, of a customer, order or session that is not stored yet says so.
     """
-    place = export_order(records.drop("record"))
-    priced = records.withColumn("place", place).withColumns({
+    priced = records.select(*DECIDING).withColumns({
         "bought": F.coalesce("quantity", F.lit(1)).cast("int"), "unit_price": F.col("price").try_cast("decimal(12,2)"),
         "discount_pct": F.coalesce(F.col("discount").try_cast("decimal(5,2)"), F.lit(0).cast("decimal(5,2)"))})
-    owners = priced.groupBy("order_id").agg(F.min_by("customer_id", "place").alias("first_owner")).join(
+    owners = priced.groupBy("order_id").agg(F.min_by("customer_id", "record").alias("first_owner")).join(
         orders.select("order_id", F.col("customer_id").alias("stored_owner")), "order_id", "left").select(
         "order_id", F.coalesce("stored_owner", "first_owner").alias("owner"))
     known = lines.select(*LINE).distinct().select(*[F.col(c).alias(f"line_{c}") for c in LINE], F.lit(True).alias("known"))
@@ -38,14 +37,16 @@ def receipts(records: DataFrame, customers: DataFrame, orders: DataFrame, lines:
     for mine, stored in (("product_id", "line_product_id"), ("bought", "line_quantity"), ("unit_price", "line_unit_price"),
                          ("discount_pct", "line_discount_pct")):
         same_line &= F.col(mine).eqNullSafe(F.col(stored))
-    decided = priced.join(owners, "order_id").join(known, same_line, "left").withColumn(
-        "status", F.when(F.col("customer_id") != F.col("owner"), "conflict").when(F.col("known"), "repeat").otherwise("stored"))
-    accepted = decided.where(F.col("status") != "conflict")
+    conflict = F.coalesce(F.col("customer_id") != F.col("owner"), F.lit(False))
+    owned = priced.join(owners, "order_id")
+    accepted = owned.where(~conflict)
+    decided = owned.join(known, same_line, "left").withColumn(
+        "status", F.when(conflict, "conflict").when(F.col("known"), "repeat").otherwise("stored"))
     flags = [("new_customer", customers, "customer_id"), ("new_order", orders, "order_id"), ("new_session", sessions, "session_id")]
     for flag, existing, key in flags:
         decided = decided.join(_first_of_missing(accepted, existing, key, flag), "record", "left")
     return decided.withColumns({flag: F.coalesce(flag, F.lit(False)) for flag, _, _ in flags}).withColumn(
-        "net_amount", net_amount(quantity="bought")).drop("place", "owner", "known", *[f"line_{c}" for c in LINE])
+        "net_amount", net_amount(quantity="bought")).drop("owner", "known", *[f"line_{c}" for c in LINE])
 
 
 def receipt_rows(decided: DataFrame) -> DataFrame:

@@ -83,11 +83,10 @@ def record_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or new_work_dir(spark, "purchases")
     now = F.lit(run_time or dt.datetime.now()).cast("timestamp_ntz")
     store = TableStore(spark, data_dir, os.path.join(out_dir, "tables"))
-    records = materialize(etl.valid_export(Tables(spark, data_dir).purchase_export).withColumn(
-        "record", F.monotonically_increasing_id()), "purchase-records")
+    records = materialize(etl.numbered_export(Tables(spark, data_dir).purchase_export), "purchase-records")
     decided = materialize(purchases.receipts(records, *[store.read(name) for name in (
         "shopper_dim", "order_facts", "order_line_facts", "session_facts")]), "purchase-receipts")
-    accepted = decided.where("status <> 'conflict'").select(*records.columns).drop("record")
+    accepted = records.join(decided.where("status = 'conflict'").select("record"), "record", "left_anti")
     new = {"shopper_dim": etl.load_dim_customers(accepted, store.read("shopper_dim")).withColumn("updated_at", now),
            "order_facts": etl.load_fact_orders(accepted, store.read("order_facts")),
            "session_facts": etl.load_sessions(accepted, store.read("session_facts"))}

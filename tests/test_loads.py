@@ -104,6 +104,14 @@ def test_recorded_purchases_are_stored_once(spark, sf001, scratch):
     assert again.where("status = 'conflict'").count() == sum(r.status == "conflict" for r in first)
 
 
+def test_purchases_are_numbered_in_export_order(spark, sf001):
+    export = Tables(spark, sf001).purchase_export
+    rows = etl.numbered_export(export).collect()
+    assert len({r.record for r in rows}) == len(rows) == etl.valid_export(export).count()
+    places = [(r.purchase_date, r.purchase_number or 0, r.order_id, r.product_id) for r in sorted(rows, key=lambda r: r.record)]
+    assert places == sorted(places)
+
+
 def test_receipts_of_conflicts_repeats_and_first_records(spark):
     # made-up records: a known line again, the known order by another customer, a new line for it, then a new order named by two customers
 
