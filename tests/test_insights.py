@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from basketcast.operators import event_cleaning
 from basketcast.operators.baskets import bought_together, cohort_retention
 from basketcast.operators.event_cleaning import clean_events
 from basketcast.operators.uplift import campaign_uplift
@@ -55,3 +56,13 @@ def test_events_are_cleaned_but_not_merged_by_spelling(spark):
     got = {r.event_id: tuple(r)[1:] for r in clean_events(events).collect()}
     assert got.pop(1) == got.pop(3) == ("add to cart", 1, None, "{}", True)
     assert got == {10 + k: ("view", 2, "red shoes", m, m in sound) for k, m in enumerate([*broken, *sound])}
+
+
+def test_large_event_logs_are_cleaned_in_tasks_of_bounded_size(spark, monkeypatch):
+    # made-up log in which every event was delivered twice
+    events = spark.createDataFrame([(k, f"type {k % 200}", 1, None, "{}") for k in range(400)],
+                                   "event_id long, event_type string, quantity int, search_keyword string, metadata string")
+    monkeypatch.setattr(event_cleaning, "ROWS_PER_TASK", 20)
+    cleaned = clean_events(events)
+    assert cleaned.rdd.getNumPartitions() == 20
+    assert sorted(r.event_id for r in cleaned.collect()) == list(range(200))
