@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from basketcast.operators import events as ev
 
 PURCHASE_COUNTS = "customer_id string, n_purchases long"
+PARTS = 32  # a customer's events meet its earlier purchases in so many places at most
 
 
 def numbered_batch(events: DataFrame, earlier: DataFrame) -> DataFrame:
     """The batch's events with their session numbers; ``earlier`` has the purchases of earlier batches, in any number of rows."""
     before = earlier.join(events.select("customer_id").distinct(), "customer_id", "left_semi").groupBy("customer_id").agg(
-        F.sum("n_purchases").alias("_earlier"))
-    return ev.with_session_numbers(events).join(before, "customer_id", "left").withColumn(
+        F.sum("n_purchases").alias("_earlier")).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    numbered = ev.with_session_numbers(events).withColumn("_part", F.pmod(F.xxhash64("event_id"), F.lit(PARTS)).cast("int"))
+    return numbered.join(before, ["customer_id", "_part"], "left").drop("_part").withColumn(
         "session_no", (F.col("session_no") + F.coalesce("_earlier", F.lit(0))).cast("int"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketcast.plans import events as batch
 from basketcast.sources import Tables
-from basketcast.streaming import jobs
+from basketcast.streaming import jobs, sessions
 
 
 def _split_copy(spark, src_dir, dst_dir, parts):
@@ -80,3 +80,20 @@ def test_event_log_restart_keeps_each_event_once(spark, sf001, scratch):
     n = Tables(spark, sf001).shopper_events.count()
     assert log.count() == n and log.select("event_id").distinct().count() == n
     assert log.where(F.col("quantity").isNull() | F.col("metadata").isNull()).count() == 0
+
+
+def test_events_of_a_busy_customer_are_spread_over_tasks(spark):
+    # made-up batch: one customer with 1,000 events, every tenth of them a purchase, and 5 purchases in earlier batches
+    events = spark.range(1000).selectExpr("id AS event_id", "'A' AS customer_id", "IF(id % 10 = 9, 'purchase', 'product_view') AS event_type")
+    earlier = spark.createDataFrame([("A", 2), ("A", 3)], sessions.PURCHASE_COUNTS)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = sessions.numbered_batch(events, earlier).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.event_id: r.session_no for r in rows} == {k: 6 + k // 10 for k in range(1000)}
+    assert len({r.task for r in rows}) > 4
