@@ -44,7 +44,7 @@ def test_snapshot_by_aggregation_equals_window(spark, sf001, odd_dir):
         assert a.exceptAll(w).count() == 0 and w.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("job", [history_jobs.pit_features, history_jobs.latest_state])
+@pytest.mark.parametrize("job", [history_jobs.pit_features, history_jobs.latest_state, history_jobs.snapshot_features])
 def test_large_histories_are_dealt_into_tasks_of_bounded_size(spark, sf001, monkeypatch, job):
     plain = job(spark, sf001)
     monkeypatch.setattr(chunked_features, "ROWS_PER_TASK", 20)
