@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketcast.operators import chunked_features, features
-from basketcast.plans import modeling
+from basketcast.plans import events, modeling
 from basketcast.plans import history as history_jobs
 from basketcast.plans.history import history_of
 from basketcast.sources import Tables
@@ -45,7 +45,8 @@ def test_snapshot_by_aggregation_equals_window(spark, sf001, odd_dir):
         assert a.exceptAll(w).count() == 0 and w.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("job", [history_jobs.pit_features, history_jobs.latest_state, history_jobs.snapshot_features, modeling.impute_features])
+@pytest.mark.parametrize("job", [history_jobs.pit_features, history_jobs.latest_state, history_jobs.snapshot_features,
+                                 modeling.impute_features, events.features_after_events])
 def test_large_histories_are_dealt_into_tasks_of_bounded_size(spark, sf001, monkeypatch, job):
     plain = job(spark, sf001)
     monkeypatch.setattr(chunked_features, "ROWS_PER_TASK", 20)
