@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from basketcast.operators import chunked_features, features
+from basketcast.operators import chunked_features, features, history
 from basketcast.plans import events, modeling
 from basketcast.plans import history as history_jobs
 from basketcast.plans.history import history_of
@@ -53,3 +55,19 @@ def test_large_histories_are_dealt_into_tasks_of_bounded_size(spark, sf001, monk
     dealt = job(spark, sf001)
     assert dealt.rdd.getNumPartitions() >= Tables(spark, sf001).order_line_facts.count() // 20
     assert dealt.exceptAll(plain).count() == 0 and plain.exceptAll(dealt).count() == 0
+
+
+def test_many_lines_meet_their_orders_in_tasks_of_bounded_size(spark, sf001, monkeypatch, capsys):
+    t = Tables(spark, sf001)
+    plain = history_of(t)
+    monkeypatch.setattr(history, "LINES_PER_TASK", 100)
+    dealt = history_of(t)
+    assert dealt.exceptAll(plain).count() == 0 and plain.exceptAll(dealt).count() == 0
+    broadcast_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        history_of(t).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    tasks = re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", capsys.readouterr().out)
+    assert len(tasks) == 3 and set(tasks) == {str(t.order_line_facts.count() // 100)}
