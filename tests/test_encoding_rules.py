@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from basketcast.operators import encoding
 from basketcast.operators.encoding import encode_with, label_codes, split_side
 
 
@@ -27,3 +30,11 @@ def test_split_is_by_customer_and_repeatable(spark):
     a = [r[0] for r in df.select(split_side("customer_id")).collect()]
     b = [r[0] for r in df.select(split_side("customer_id")).collect()]
     assert a == b and 0.15 < a.count("test") / len(a) < 0.25
+
+
+@pytest.mark.parametrize("first_range", [encoding.AROUND_THE_MIDDLE, [0.1, 0.2], [0.7, 0.9]])
+def test_medians_are_exact_wherever_the_search_begins(spark, monkeypatch, first_range):
+    monkeypatch.setattr(encoding, "AROUND_THE_MIDDLE", first_range)
+    rows = spark.range(1000).selectExpr("id * id AS spread", "id % 3 AS tied", "IF(id < 2, id, NULL) AS rare", "CAST(NULL AS int) AS empty")
+    assert encoding.exact_medians(rows, rows.columns) == {"spread": (499 ** 2 + 500 ** 2) / 2, "tied": 1.0, "rare": 0.5, "empty": None}
+    assert encoding.exact_medians(rows, ["empty"]) == {"empty": None}
