@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketcast.operators import events as ev
-from basketcast.session import materialize, new_work_dir
+from basketcast.session import new_work_dir
 from basketcast.sources import Tables
 from basketcast.sources.tables import table_path
 from basketcast.streaming import sessions
@@ -71,15 +71,22 @@ def stream_event_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 # --- sessions and orders ---------------------------------------------------------------------------------------
 def run_session_stream(spark: SparkSession, source: str, orders: DataFrame, out_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
-    """Add the stream's events to the sessions and orders in ``out_dir``; events must arrive in the order of their ids."""
+    """Add the stream's events to the sessions and orders in ``out_dir``; events must arrive in the order of their ids.
+
+    Spark reads the source anew for each use of a micro-batch, so the few columns that sessions need are kept while it is worked on.
+    """
     counts_dir, parts_dir, orders_dir = (os.path.join(out_dir, n) for n in ("purchase_counts", "session_parts", "orders"))
 
     def write(df: DataFrame, batch_id: int) -> None:
+        events = df.select(*sessions.EVENT_COLUMNS).persist()
         counted = read_batches(spark, counts_dir, StructType.fromDDL(sessions.PURCHASE_COUNTS))
-        numbered = materialize(sessions.numbered_batch(df, counted.where(F.col(BATCH_COLUMN) < batch_id)), "numbered-events")
+        numbered = sessions.numbered_batch(events, counted.where(F.col(BATCH_COLUMN) < batch_id)) \
+            .select(*sessions.EVENT_COLUMNS, "session_no").persist()
         write_batch(sessions.purchase_counts(numbered), counts_dir, batch_id)
         write_batch(ev.sessions_from_numbered(numbered), parts_dir, batch_id)
         write_batch(sessions.orders_of(numbered, orders), orders_dir, batch_id)
+        numbered.unpersist()
+        events.unpersist()
 
     _run(event_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write),
          os.path.join(out_dir, "_checkpoints", "sessions"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators import events as ev
 
+EVENT_COLUMNS = ["event_id", "customer_id", "event_type", "created_at", "traffic_source"]  # all that sessions and orders need
 PURCHASE_COUNTS = "customer_id string, n_purchases long"
 PARTS = 32  # a customer's events meet its earlier purchases in so many places at most
 

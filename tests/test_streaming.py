@@ -97,3 +97,33 @@ def test_events_of_a_busy_customer_are_spread_over_tasks(spark):
             spark.conf.set(name, value)
     assert {r.event_id: r.session_no for r in rows} == {k: 6 + k // 10 for k in range(1000)}
     assert len({r.task for r in rows}) > 4
+
+
+def test_sessions_read_each_event_of_a_batch_once(spark, sf001, scratch, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(customer_id):
+        read.add(1)
+        return customer_id
+
+    stream = jobs.event_stream
+    monkeypatch.setattr(jobs, "event_stream", lambda *args: stream(*args).withColumn("customer_id", counted("customer_id")))
+    got = jobs.stream_sessions(spark, sf001, os.path.join(scratch, "out"))
+    assert got.exceptAll(batch.event_sessions(spark, sf001)).count() == 0
+    assert read.value == Tables(spark, sf001).shopper_events.count()
+
+
+def test_events_without_type_time_or_source_keep_their_sessions(spark, sf001, scratch):
+    data = os.path.join(scratch, "data")
+    _split_copy(spark, sf001, data, 1)
+    # made-up log: a purchase without time and source, and events without a type
+    rows = [(1, "A", None, None), (2, "A", "purchase", None), (3, "A", None, None), (4, "B", "purchase", "mail")]
+    log = spark.createDataFrame(rows, "event_id long, customer_id string, event_type string, traffic_source string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in Tables(spark, sf001).shopper_events.schema if f.name not in log.columns]
+    log.select("*", *missing).write.parquet(os.path.join(data, "shopper_events.parquet"))
+    out = os.path.join(scratch, "out")
+    got = jobs.stream_sessions(spark, data, out).select("customer_id", "session_no", "first_event_id", "closing_event_id").collect()
+    assert {tuple(r) for r in got} == {("A", 1, 1, 2), ("A", 2, 3, None), ("B", 1, 4, 4)}
+    orders = spark.read.parquet(os.path.join(out, "orders")).select("event_id", "purchase_date", "traffic_source").collect()
+    assert {tuple(r) for r in orders} == {(2, None, None), (4, None, "mail")}
