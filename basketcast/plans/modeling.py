ranker_training_table: take features only of customers who bought after a prediction

Symptom: the job shuffled 226 MB on 0.03 GB of tables; most of it was history that no row of the result is made from.
Evidence: the features of every customer's whole history were computed by customer (80 MB) and all of them dealt out again to find what followed each prediction (55 MB).
Fix: only purchases after a customer's first prediction can follow one. Customers without such an order are left out before the history is joined, and earlier purchases after the features are computed. The catalogue still counts every sale.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1247 -> 1201 s, shuffle 2.42 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.83 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4554 -> 3690 s, shuffle 14.01 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 4.87 GB, longest task 131 -> 138 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 2043 -> 1504 s, shuffle 5.58 -> 2.55 GB, spill 0.43 -> 0.25 GB, read 1.42 -> 1.19 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 2315 -> 2282 MB.

@@ -23,7 +23,8 @@ from basketcast.modeling import category as cat_model
 from basketcast.modeling import ranker
 from basketcast.modeling.category import CategoryModel
 from basketcast.operators import catalog, coldstart, encoding, features, pairs, predictions, segments
-from basketcast.operators.evaluation import evaluated_predictions
+from basketcast.operators.evaluation import buyers_after_prediction, evaluated_predictions
+from basketcast.operators.history import history_for_customers
 from basketcast.plans.history import customer_history, history_of
 from basketcast.session import materialize, new_run_dir, new_work_dir
 from basketcast.sinks.outputs import segment_records
@@ -263,8 +264,11 @@ def ranker_training_table(spark: SparkSession, data_dir: str, model_dir: str | N
     t = Tables(spark, data_dir)
     hist = history_of(t)
     own = features.NUMERIC_FEATURES + features.CATEGORICAL_FEATURES
-    qs = _cut(pairs.queries(evaluated_predictions(t.prediction_log, features.history_features(*customer_history(t)),
-                                                  ["product_id", "category", *own])))
+    buyers = _cut(buyers_after_prediction(t.prediction_log, t.order_facts))
+    whole, hot = customer_history(t)
+    later = features.history_features(history_for_customers(whole, buyers), hot).join(buyers, "customer_id").where(
+        F.col("purchase_date") > F.col("first_predicted"))
+    qs = _cut(pairs.queries(evaluated_predictions(t.prediction_log, later, ["product_id", "category", *own])))
     products = {c: f"prod_{c}" for c in CATALOG_NUMBERS + CATALOG_TEXTS}
     of_customer = qs.select("query_id", encoding.split_side("customer_id").alias("side"), *[F.col(f"outcome.{c}").alias(c) for c in own])
     rows = _cut(pairs.pair_features(qs, _cut(catalog.product_catalog(hist))).withColumnsRenamed(products).join(of_customer, "query_id"))

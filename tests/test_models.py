@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast.modeling import category, ranker
+from basketcast.operators import evaluation
 from basketcast.plans import analytics, modeling
+from basketcast.plans.history import history_of
+from basketcast.sources import Tables
 from basketcast.sources.schemas import SCHEMAS
 from basketcast.streaming import rescoring
 
@@ -132,3 +135,14 @@ def test_ranker_rounds_gain_on_validation_queries(spark):
     found, weights = ranker.fit_for_ndcg(pairs.where("query_id < 40"), pairs.where("query_id >= 40"))
     assert found == 1.0 > ranker.ndcg(pairs, ranker.popularity_weights())
     assert ranker.ndcg(pairs, weights) == 1.0
+
+
+def test_ranker_table_takes_features_only_of_customers_who_bought_after_a_prediction(spark, sf001, scratch, monkeypatch):
+    used, whole = [], modeling.features.history_features
+    monkeypatch.setattr(modeling.features, "history_features", lambda history, hot=None: used.append(history) or whole(history, hot))
+    table = modeling.ranker_training_table(spark, sf001, scratch)
+    t = Tables(spark, sf001)
+    asked = evaluation.evaluated_predictions(t.prediction_log, whole(history_of(t)))
+    assert {r[0] for r in table.select("query_id").distinct().collect()} == {r[0] for r in asked.select("prediction_id").collect()}
+    buyers = evaluation.buyers_after_prediction(t.prediction_log, t.order_facts).select("customer_id")
+    assert used[0].select("customer_id").exceptAll(history_of(t).join(buyers, "customer_id").select("customer_id")).count() == 0
