@@ -146,3 +146,29 @@ def test_ranker_table_takes_features_only_of_customers_who_bought_after_a_predic
     assert {r[0] for r in table.select("query_id").distinct().collect()} == {r[0] for r in asked.select("prediction_id").collect()}
     buyers = evaluation.buyers_after_prediction(t.prediction_log, t.order_facts).select("customer_id")
     assert used[0].select("customer_id").exceptAll(history_of(t).join(buyers, "customer_id").select("customer_id")).count() == 0
+
+
+def test_stored_imputation_computes_the_features_once_and_fills_odd_rows(spark, odd_dir, scratch, monkeypatch):
+    read, dealt_out = spark.sparkContext.accumulator(0), modeling.customer_history
+
+    @F.udf("string")
+    def counted(customer_id):
+        read.add(1)
+        return customer_id
+
+    def watched(tables):
+        history, hot = dealt_out(tables)
+        return history.withColumn("customer_id", counted("customer_id")), hot
+
+    monkeypatch.setattr(modeling, "customer_history", watched)
+    filled = modeling.impute_features(spark, odd_dir, scratch, store=True)
+    rows = filled.collect()
+    t = Tables(spark, odd_dir)
+    n_rows = history_of(t).count()
+    assert read.value == n_rows
+    modeling.encode_unseen(spark, odd_dir).collect()
+    assert read.value == 3 * n_rows  # once more for the codes and once for the snapshot
+    pit = modeling.features.pit_features(history_of(t))
+    expected = modeling.encoding.impute(pit, modeling.encoding.exact_medians(pit)).select(*modeling.IMPUTED_COLUMNS)
+    assert filled.columns == expected.columns and len(rows) == expected.count() > 0
+    assert filled.exceptAll(expected).count() == 0
